@@ -31,12 +31,24 @@ TRIGGER = "1 second"
 PREVIEW_ROWS = 10
 
 
+def stream_pattern(path: str) -> str:
+    """A glob naming exactly ``path``, whether it is one Parquet file or a folder of them.
+
+    The file stream source watches folders and globs; a glob whose last character is a class
+    (``name.parque[t]``) matches the same path and lets a single landed file be streamed too.
+    """
+    path = path.rstrip("/")
+    if path[-1] in "*?]}":
+        return path
+    return f"{path[:-1]}[{path[-1]}]"
+
+
 def read_line_stream(spark: SparkSession, source: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """A streaming DataFrame of log lines from the Parquet files under ``source``."""
+    """A streaming DataFrame of log lines from the Parquet files at ``source``."""
     reader = spark.readStream.schema(LOG_LINE_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(source)
+    return reader.parquet(stream_pattern(source))
 
 
 def contains_keyword(value: Column, keyword: str = "error") -> Column:
