@@ -12,17 +12,21 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-MDY_PATTERN = r"^([0-9]{1,2})-([0-9]{1,2})-([0-9]{4})$"
+MDY_BODY = r"[0-9]{1,2}-[0-9]{1,2}-[0-9]{4}"
+MDY_PATTERN = r"^([0-9]{1,2})-([0-9]{1,2})-([0-9]{4})\z"
 
 
 def mdy_date(text: Column) -> Column:
     """The date written by ``text`` as ``M-d-yyyy`` (with roll-over), or null."""
-    ok = text.rlike(MDY_PATTERN)
-    month = F.regexp_extract(text, MDY_PATTERN, 1).cast("int")
-    day = F.regexp_extract(text, MDY_PATTERN, 2).cast("int")
-    year = F.regexp_extract(text, MDY_PATTERN, 3).cast("int")
-    rolled = F.date_add(F.add_months(F.make_date(year, F.lit(1), F.lit(1)), month - 1), day - 1)
-    return F.when(ok, rolled)
+    return F.when(text.rlike(MDY_PATTERN), mdy_parts_date(text))
+
+
+def mdy_parts_date(text: Column) -> Column:
+    """The rolled-over date of text already known to match ``M-d-yyyy``."""
+    month = F.split_part(text, F.lit("-"), F.lit(1)).cast("int")
+    day = F.split_part(text, F.lit("-"), F.lit(2)).cast("int")
+    year = F.split_part(text, F.lit("-"), F.lit(3)).cast("int")
+    return F.date_add(F.add_months(F.make_date(year, F.lit(1), F.lit(1)), month - 1), day - 1)
 
 
 def mdy_text(date: Column) -> Column:

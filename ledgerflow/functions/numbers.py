@@ -12,12 +12,16 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# A finite decimal literal: optional sign, digits with an optional point (or a point and
-# digits), optional exponent. No surrounding blanks.
-DECIMAL_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+# A decimal literal: optional sign, digits with an optional point (or a point and digits),
+# optional exponent. DECIMAL_BODY is for use inside larger patterns.
+DECIMAL_BODY = r"[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?"
+DECIMAL_PATTERN = r"^" + DECIMAL_BODY + r"\z"
 
 # An optionally signed integer literal.
-INTEGER_PATTERN = r"^[+-]?[0-9]+$"
+INTEGER_BODY = r"[+-]?[0-9]+"
+INTEGER_PATTERN = r"^" + INTEGER_BODY + r"\z"
+
+_INFINITY = float("inf")
 
 _INT_MIN = -(2**31)
 _INT_MAX = 2**31 - 1
@@ -26,7 +30,12 @@ _INT_MAX = 2**31 - 1
 def decimal_or_null(text: Column) -> Column:
     """The double value of ``text`` when it is a finite decimal literal, else null."""
     value = F.when(text.rlike(DECIMAL_PATTERN), text.try_cast("double"))
-    return F.when(~F.isnan(value) & (F.abs(value) != F.lit(float("inf"))), value)
+    return F.when(F.abs(value) < F.lit(_INFINITY), value)
+
+
+def finite(value: Column) -> Column:
+    """True when a parsed double is finite (a decimal literal can still overflow to infinity)."""
+    return F.abs(value) < F.lit(_INFINITY)
 
 
 def int32_or_null(text: Column) -> Column:
@@ -82,6 +91,12 @@ def _shortest_scientific(x: Column) -> Column:
     return _scientific_text(digits, exponent, x < F.lit(0.0))
 
 
+def cast_is_java_text(x: Column) -> Column:
+    """True when Spark's own cast of ``x`` to string already is Java's shortest text."""
+    magnitude = F.abs(x)
+    return ((magnitude >= F.lit(1e-10)) & (magnitude < F.lit(1e16))) | (x == F.lit(0.0))
+
+
 def java_double_text(x: Column) -> Column:
     """Text of a double as Java's ``Double.toString`` specifies it (shortest round trip).
 

@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerflow.functions.dates import mdy_text
-from ledgerflow.functions.numbers import java_double_text
+from ledgerflow.functions.numbers import cast_is_java_text, java_double_text
 
 BILL_COLUMNS = ["due_date", "principal", "payment", "interest"]
 KEYED_BILL_COLUMNS = ["loan_id", "borrower", "period", *BILL_COLUMNS]
@@ -180,37 +180,52 @@ def with_schedule(loans: DataFrame, partitions: int | None = None) -> DataFrame:
     return spread(loans, partitions).withColumn("bills", bills)
 
 
-def pipe_text(bill: Column) -> Column:
+def pipe_text(bill: Column, number_text=java_double_text) -> Column:
     """``MM-dd-yyyy|principal|payment|interest`` for a bill struct or row."""
     return F.concat(
         mdy_text(bill["due_date"]), F.lit("|"),
-        java_double_text(bill["principal"]), F.lit("|"),
-        java_double_text(bill["payment"]), F.lit("|"),
-        java_double_text(bill["interest"]),
+        number_text(bill["principal"]), F.lit("|"),
+        number_text(bill["payment"]), F.lit("|"),
+        number_text(bill["interest"]),
     )
 
 
 def packed_text(bills: Column) -> Column:
-    """The packed schedule: every bill's pipe text followed by ``!``; empty without bills."""
-    return F.array_join(F.transform(bills, lambda b: F.concat(pipe_text(b), F.lit("!"))), "")
+    """The packed schedule: every bill's pipe text followed by ``!``; empty without bills.
+
+    Array functions run without generated code, so when every amount of a schedule lies where
+    Spark's plain cast already prints Java's text (checked once per loan), the cheaper cast is
+    used for the whole schedule.
+    """
+    def plain(x: Column) -> Column:
+        return x.cast("string")
+
+    all_plain = F.forall(bills, lambda b: cast_is_java_text(b["principal"]) & cast_is_java_text(b["payment"])
+                         & cast_is_java_text(b["interest"]))
+    fast = F.array_join(F.transform(bills, lambda b: F.concat(pipe_text(b, plain), F.lit("!"))), "")
+    exact = F.array_join(F.transform(bills, lambda b: F.concat(pipe_text(b), F.lit("!"))), "")
+    return F.when(all_plain, fast).otherwise(exact)
 
 
 def unpack_bills(packed: DataFrame, text_col: str = "bills", keep: list[str] | tuple[str, ...] = ("loan_id",)) -> DataFrame:
     """Packed schedule text back to one row per bill, with ``period`` from its position.
 
-    The empty tail after the last ``!`` gives no row, so an empty text gives none.
+    A bill's text is never empty, so the empty tail after the last ``!`` (and an empty text)
+    gives no row.
     """
-    parts = F.split(F.col(text_col), "!", -1)
-    rows = packed.select(*keep, F.size(parts).alias("_n"), F.posexplode(parts).alias("_pos", "_bill"))
-    rows = rows.where(~((F.col("_pos") == F.col("_n") - 1) & (F.col("_bill") == F.lit(""))))
-    fields = F.split(F.col("_bill"), r"\|", -1)
+    rows = packed.select(*keep, F.posexplode(F.split(F.col(text_col), "!", -1)).alias("_pos", "_bill"))
+    rows = rows.where(F.col("_bill") != F.lit(""))
+
+    def part(i: int) -> Column:
+        return F.split_part(F.col("_bill"), F.lit("|"), F.lit(i))
+
     return rows.select(
         *keep,
         (F.col("_pos") + F.lit(1)).cast("int").alias("period"),
-        F.to_date(F.get(fields, 0), "MM-dd-yyyy").alias("due_date"),
-        F.get(fields, 1).cast("double").alias("principal"),
-        F.get(fields, 2).cast("double").alias("payment"),
-        F.get(fields, 3).cast("double").alias("interest"),
+        F.to_date(part(1), "MM-dd-yyyy").alias("due_date"),
+        part(2).cast("double").alias("principal"),
+        part(3).cast("double").alias("payment"),
+        part(4).cast("double").alias("interest"),
     )
 
 

@@ -52,7 +52,7 @@ def tick_line_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def tick_late_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Ticks that arrived in a later day's file than their own trading day."""
-    parsed = parse_ticks(tick_lines(spark, tables_dir)).where(F.col("reject_reason").isNull())
+    parsed = parse_ticks(tick_lines(spark, tables_dir)).where(F.col("valid"))
     return ops.late_ticks(parsed)
 
 

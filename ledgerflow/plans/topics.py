@@ -2,16 +2,37 @@
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from ledgerflow.operators import topics as ops
-from ledgerflow.session import run_folder
+from ledgerflow.session import run_folder, shared_root
 from ledgerflow.plans.tables import read_table
 
 SETTINGS = ops.TopicSettings()
 
 
+def model_home(spark: SparkSession, tables_dir: str) -> str:
+    """Where the training job saves the model trained on ``tables_dir``'s posts.
+
+    One fixed folder per corpus under the shared folder, so inference finds the model the
+    training job saved; training again replaces it.
+    """
+    key = hashlib.sha1(tables_dir.rstrip("/").encode("utf-8")).hexdigest()[:16]
+    return f"{shared_root(spark)}/ledgerflow/topic_models/{key}"
+
+
+def saved_model(spark: SparkSession, tables_dir: str, settings: ops.TopicSettings = SETTINGS):
+    """The saved model of ``tables_dir``'s posts; runs the training job first if there is none."""
+    path = model_home(spark, tables_dir)
+    try:
+        return ops.load(path)
+    except Exception:
+        topic_train_job(spark, tables_dir, settings=settings)
+        return ops.load(path)
+
+
 def posts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The post corpus: ``doc_id, text``."""
     return read_table(spark, tables_dir, "posts").select("doc_id", "text")
@@ -37,18 +58,17 @@ def run_topic_train(spark: SparkSession, docs: DataFrame, model_out: str, dist_o
 
 def topic_train_job(spark: SparkSession, tables_dir: str, output: str | None = None,
                     settings: ops.TopicSettings = SETTINGS) -> DataFrame:
-    """Trains the 10-topic model and returns each training post's proportions as written."""
+    """Trains the 10-topic model, saves it in the corpus's model folder, and returns each
+    training post's proportions as written."""
     output = output or run_folder(spark, "topic_train_job")
-    run_topic_train(spark, posts(spark, tables_dir), f"{output}/model", f"{output}/topic_dist", settings)
+    run_topic_train(spark, posts(spark, tables_dir), model_home(spark, tables_dir), f"{output}/topic_dist",
+                    settings)
     return spark.read.parquet(f"{output}/topic_dist").select("doc_id", "topic_dist")
 
 
-def topic_top_terms(spark: SparkSession, tables_dir: str, output: str | None = None,
-                    settings: ops.TopicSettings = SETTINGS) -> DataFrame:
-    """Trains the model and describes every topic by its ten highest-weighted terms."""
-    output = output or run_folder(spark, "topic_top_terms")
-    run_topic_train(spark, posts(spark, tables_dir), f"{output}/model", f"{output}/topic_dist", settings)
-    return ops.top_terms(spark, ops.load(f"{output}/model"))
+def topic_top_terms(spark: SparkSession, tables_dir: str, settings: ops.TopicSettings = SETTINGS) -> DataFrame:
+    """Describes every topic of the saved model by its ten highest-weighted terms."""
+    return ops.top_terms(spark, saved_model(spark, tables_dir, settings))
 
 
 def run_topic_infer(spark: SparkSession, requests: DataFrame, model_path: str, out: str) -> None:
@@ -61,8 +81,9 @@ def run_topic_infer(spark: SparkSession, requests: DataFrame, model_path: str, o
 
 def topic_infer_job(spark: SparkSession, tables_dir: str, output: str | None = None,
                     settings: ops.TopicSettings = SETTINGS) -> DataFrame:
-    """Trains and saves the model from the posts, then infers theta for the requests from it."""
+    """Theta for the requests from the model the training job saved (trained first if absent)."""
     output = output or run_folder(spark, "topic_infer_job")
-    run_topic_train(spark, posts(spark, tables_dir), f"{output}/model", f"{output}/topic_dist", settings)
-    run_topic_infer(spark, read_table(spark, tables_dir, "infer_requests"), f"{output}/model", f"{output}/theta")
+    saved_model(spark, tables_dir, settings)
+    run_topic_infer(spark, read_table(spark, tables_dir, "infer_requests"), model_home(spark, tables_dir),
+                    f"{output}/theta")
     return spark.read.parquet(f"{output}/theta").select("req_id", "position", "theta")

@@ -8,57 +8,70 @@ Fields after the fifth are ignored. The amount and rate must be finite decimal l
 term an integer within 32 bits and the date ``M-d-yyyy`` (see :mod:`ledgerflow.functions.dates`).
 Every other line is rejected with a reason instead of failing the job, so a bad line never
 stops a run and never disappears silently: loans and rejects together hold every line once.
+
+Validity is one regular expression over the whole line plus two overflow checks, and fields are
+cut with ``split_part``; both are cheap enough that Spark may repeat them when it pushes the
+validity filter down to the scan. The detailed reason is computed for rejected lines only.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerflow.functions.dates import mdy_date
-from ledgerflow.functions.numbers import decimal_or_null, int32_or_null
-from ledgerflow.functions.text import split_fields
+from ledgerflow.functions.dates import MDY_BODY, mdy_date, mdy_parts_date
+from ledgerflow.functions.numbers import DECIMAL_BODY, INTEGER_BODY, decimal_or_null, finite, int32_or_null
 
+# A whole valid line: borrower (no space, may be empty), amount, rate, term, date, then
+# optionally more fields.
+LOAN_LINE_PATTERN = (
+    r"(?s)^[^ ]* " + DECIMAL_BODY + " " + DECIMAL_BODY + " " + INTEGER_BODY + " " + MDY_BODY + r"( .*)?\z"
+)
 
-def parse_loans(lines: DataFrame) -> DataFrame:
-    """Parse ``line_id, src_file, value`` lines; adds the loan columns and ``reject_reason``.
+LOAN_COLUMNS = ["loan_id", "borrower", "amount", "annual_rate_pct", "term_years", "start_date", "start_text"]
 
-    ``reject_reason`` is null for a valid loan. ``loan_id`` is the line id, since borrower names
-    repeat and repeated lines are separate loans.
-    """
-    fields = split_fields(F.col("value"), " ")
-    parsed = lines.select(
-        "line_id",
-        "src_file",
-        "value",
-        F.size(fields).alias("_n"),
-        F.get(fields, 0).alias("_borrower"),
-        F.get(fields, 1).alias("_amount"),
-        F.get(fields, 2).alias("_rate"),
-        F.get(fields, 3).alias("_term"),
-        F.get(fields, 4).alias("_date"),
+
+def _field(i: int) -> Column:
+    return F.split_part(F.col("value"), F.lit(" "), F.lit(i))
+
+
+def _valid() -> Column:
+    term = _field(4).try_cast("decimal(38,0)")
+    return (
+        F.col("value").rlike(LOAN_LINE_PATTERN)
+        & finite(_field(2).try_cast("double"))
+        & finite(_field(3).try_cast("double"))
+        & term.between(-(2**31), 2**31 - 1)
     )
-    typed = parsed.select(
+
+
+def _reason() -> Column:
+    fields = F.split(F.col("value"), " ", -1)
+    return (
+        F.when(F.size(fields) < 5, F.lit("too few fields"))
+        .when(decimal_or_null(F.get(fields, 1)).isNull(), F.lit("bad amount"))
+        .when(decimal_or_null(F.get(fields, 2)).isNull(), F.lit("bad rate"))
+        .when(int32_or_null(F.get(fields, 3)).isNull(), F.lit("bad term"))
+        .when(mdy_date(F.get(fields, 4)).isNull(), F.lit("bad date"))
+        .otherwise(F.lit("malformed line"))
+    )
+
+
+def parse_loans(lines: DataFrame) -> DataFrame:
+    """``line_id, src_file, value`` lines with a ``valid`` flag and the loan columns."""
+    return lines.select(
         "line_id",
         "src_file",
         "value",
-        "_n",
+        _valid().alias("valid"),
         F.col("line_id").alias("loan_id"),
-        F.col("_borrower").alias("borrower"),
-        decimal_or_null(F.col("_amount")).alias("amount"),
-        decimal_or_null(F.col("_rate")).alias("annual_rate_pct"),
-        int32_or_null(F.col("_term")).alias("term_years"),
-        mdy_date(F.col("_date")).alias("start_date"),
-        F.col("_date").alias("start_text"),
+        _field(1).alias("borrower"),
+        _field(2).try_cast("double").alias("amount"),
+        _field(3).try_cast("double").alias("annual_rate_pct"),
+        _field(4).try_cast("int").alias("term_years"),
+        mdy_parts_date(_field(5)).alias("start_date"),
+        _field(5).alias("start_text"),
     )
-    reason = (
-        F.when(F.col("_n") < 5, F.lit("too few fields"))
-        .when(F.col("amount").isNull(), F.lit("bad amount"))
-        .when(F.col("annual_rate_pct").isNull(), F.lit("bad rate"))
-        .when(F.col("term_years").isNull(), F.lit("bad term"))
-        .when(F.col("start_date").isNull(), F.lit("bad date"))
-    )
-    return typed.withColumn("reject_reason", reason).drop("_n")
 
 
 def loan_lines_to_loans(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -68,10 +81,8 @@ def loan_lines_to_loans(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     rejects: ``line_id, src_file, value, reason``.
     """
     parsed = parse_loans(lines)
-    loans = parsed.where(F.col("reject_reason").isNull()).select(
-        "loan_id", "borrower", "amount", "annual_rate_pct", "term_years", "start_date", "start_text"
-    )
-    rejects = parsed.where(F.col("reject_reason").isNotNull()).select(
-        "line_id", "src_file", "value", F.col("reject_reason").alias("reason")
+    loans = parsed.where(F.col("valid")).select(*LOAN_COLUMNS)
+    rejects = lines.where(~F.coalesce(_valid(), F.lit(False))).select(
+        "line_id", "src_file", "value", _reason().alias("reason")
     )
     return loans, rejects

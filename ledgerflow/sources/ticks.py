@@ -15,11 +15,16 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerflow.functions.numbers import decimal_or_null
-from ledgerflow.functions.text import split_fields
+from ledgerflow.functions.numbers import DECIMAL_BODY, decimal_or_null, finite
 
 HEADER_PREFIX = "STOCK_NAME"
 
+# A whole valid tick line: symbol (no comma), a timestamp of at least eight characters, five
+# numbers with optional surrounding spaces, then optionally more fields.
+TICK_LINE_PATTERN = r"(?s)^[^,]*,[^,]{8,}(, *" + DECIMAL_BODY + r" *){5}(,.*)?\z"
+
+NUMBER_COLUMNS = ["open_price", "trade_price", "price_change", "volume", "turnover"]
+
 TICK_COLUMNS = [
     "line_id",
     "symbol",
@@ -38,56 +43,55 @@ def is_header(value: Column) -> Column:
     return value.startswith(HEADER_PREFIX)
 
 
-def parse_ticks(lines: DataFrame) -> DataFrame:
-    """Parse non-header ``line_id, src_file, value`` lines into ticks plus ``reject_reason``.
+def _field(i: int) -> Column:
+    return F.split_part(F.col("value"), F.lit(","), F.lit(i))
 
-    Header lines are removed here. ``reject_reason`` is null for a valid tick.
-    """
-    body = lines.where(~is_header(F.col("value")))
-    fields = split_fields(F.col("value"), ",")
-    parsed = body.select(
-        "line_id",
-        "src_file",
-        "value",
-        F.size(fields).alias("_n"),
-        F.get(fields, 0).alias("symbol"),
-        F.get(fields, 1).alias("ts_text"),
-        *[decimal_or_null(F.trim(F.get(fields, i))).alias(name) for i, name in
-          [(2, "open_price"), (3, "trade_price"), (4, "price_change"), (5, "volume"), (6, "turnover")]],
-    )
-    reason = (
-        F.when(F.col("_n") < 7, F.lit("too few fields"))
-        .when(F.length("ts_text") < 8, F.lit("short timestamp"))
-        .when(
-            F.col("open_price").isNull()
-            | F.col("trade_price").isNull()
-            | F.col("price_change").isNull()
-            | F.col("volume").isNull()
-            | F.col("turnover").isNull(),
-            F.lit("bad number"),
-        )
+
+def _number(i: int) -> Column:
+    return F.trim(_field(i)).try_cast("double")
+
+
+def _valid() -> Column:
+    ok = F.col("value").rlike(TICK_LINE_PATTERN)
+    for i in range(3, 8):
+        ok = ok & finite(_number(i))
+    return ok
+
+
+def _reason() -> Column:
+    fields = F.split(F.col("value"), ",", -1)
+    bad_number = None
+    for i in range(2, 7):
+        term = decimal_or_null(F.trim(F.get(fields, i))).isNull()
+        bad_number = term if bad_number is None else (bad_number | term)
+    return (
+        F.when(F.size(fields) < 7, F.lit("too few fields"))
+        .when(F.length(F.get(fields, 1)) < 8, F.lit("short timestamp"))
+        .when(bad_number, F.lit("bad number"))
+        .otherwise(F.lit("malformed line"))
     )
-    return parsed.select(
+
+
+def parse_ticks(lines: DataFrame) -> DataFrame:
+    """Non-header ``line_id, src_file, value`` lines with a ``valid`` flag and the tick columns."""
+    body = lines.where(~is_header(F.col("value")))
+    return body.select(
         "line_id",
         "src_file",
         "value",
-        "symbol",
-        "ts_text",
-        F.substring("ts_text", 1, 8).alias("day"),
-        "open_price",
-        "trade_price",
-        "price_change",
-        "volume",
-        "turnover",
-        reason.alias("reject_reason"),
+        _valid().alias("valid"),
+        _field(1).alias("symbol"),
+        _field(2).alias("ts_text"),
+        F.substring(_field(2), 1, 8).alias("day"),
+        *[_number(i).alias(name) for i, name in zip(range(3, 8), NUMBER_COLUMNS)],
     )
 
 
 def tick_lines_to_ticks(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Split lines into ``(ticks, rejects)``; headers go to neither."""
-    parsed = parse_ticks(lines)
-    ticks = parsed.where(F.col("reject_reason").isNull()).select(*TICK_COLUMNS)
-    rejects = parsed.where(F.col("reject_reason").isNotNull()).select(
-        "line_id", "src_file", "value", F.col("reject_reason").alias("reason")
+    ticks = parse_ticks(lines).where(F.col("valid")).select(*TICK_COLUMNS)
+    body = lines.where(~is_header(F.col("value")))
+    rejects = body.where(~F.coalesce(_valid(), F.lit(False))).select(
+        "line_id", "src_file", "value", _reason().alias("reason")
     )
     return ticks, rejects

@@ -50,7 +50,7 @@ def test_odd_lines(spark):
 
 def test_late_ticks(spark):
     lines = lines_df(spark, TICKS, src_file="ticks/feed0/20180207-p00.csv")
-    parsed = parse_ticks(lines).where(F.col("reject_reason").isNull())
+    parsed = parse_ticks(lines).where(F.col("valid"))
     late = ops.late_ticks(parsed).collect()
     assert sorted(r["line_id"] for r in late) == [1, 2, 5]
     assert {r["file_day"] for r in late} == {"20180207"}
