@@ -240,6 +240,16 @@ def packed_loans(loans: DataFrame) -> DataFrame:
     )
 
 
+def loans_by_borrower(spark: SparkSession, tables_dir: str, borrower: str = "88000000") -> DataFrame:
+    """All loans of one borrower (exact name) with their whole schedules attached.
+
+    Lines not starting with ``borrower + ' '`` are skipped at the Parquet scan.
+    """
+    lines = loan_lines(spark, tables_dir).where(F.col("value").startswith(borrower + " "))
+    loans = loan_lines_to_loans(lines)[0].where(F.col("borrower") == F.lit(borrower))
+    return packed_loans(loans)
+
+
 def run_packed_schedule_job(lines: DataFrame, loans_out: str, rejects_out: str) -> DataFrame:
     """One JSON object per valid loan with its packed bills text; rejects quarantined.
 

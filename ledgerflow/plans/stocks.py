@@ -15,7 +15,7 @@ from ledgerflow.sinks.versioned import VersionedTable
 from ledgerflow.sinks.writers import write_json_records, write_text_lines
 from ledgerflow.sources.lines import read_line_table
 from ledgerflow.sources.records import read_bars_json
-from ledgerflow.sources.ticks import parse_ticks, tick_lines_to_ticks
+from ledgerflow.sources.ticks import is_header, parse_ticks, tick_lines_to_ticks
 from ledgerflow.plans.tables import table_path
 
 BAR_SCHEMA = T.StructType(
@@ -45,6 +45,11 @@ def tick_csv_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     return tick_lines_to_ticks(tick_lines(spark, tables_dir))[0]
 
 
+def tick_header_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The header lines dropped from the tick files, wherever they occur."""
+    return tick_lines(spark, tables_dir).where(is_header(F.col("value")))
+
+
 def tick_line_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Lines that are neither headers nor valid ticks, unchanged, with a reason."""
     return tick_lines_to_ticks(tick_lines(spark, tables_dir))[1]

@@ -53,3 +53,5 @@ STOCK_BARS_FOR_SYMBOL_SQL = STOCK_BAR_JOB_SQL + " WHERE symbol = 'K00001'"
 TICK_LATE_LINES_SQL = "WITH " + TICKS_CTE + """
 SELECT line_id, src_file, symbol, day, regexp_extract(src_file, '(^|[^0-9])([0-9]{8})([^0-9]|$)', 2) AS file_day
 FROM ticks WHERE day <> regexp_extract(src_file, '(^|[^0-9])([0-9]{8})([^0-9]|$)', 2)"""
+
+TICK_HEADER_LINES_SQL = "SELECT line_id, src_file, value FROM tick_lines WHERE starts_with(value, 'STOCK_NAME')"

@@ -187,3 +187,26 @@ def test_statement_files_sorted(spark, out):
     keys = [w.split("\t")[0] for w in written]
     assert keys == sorted(keys, key=lambda k: k.encode())
     assert len(written) == 48
+
+
+def test_text_files_end_to_end(spark, out):
+    from ledgerflow.sources.lines import read_text_lines
+    import os
+    os.makedirs(f"{out}/in", exist_ok=True)
+    with open(f"{out}/in/a.txt", "w", encoding="utf-8") as fh:
+        fh.write("a 400000 6.5 30 9-20-2015\n\nb 400000 4.5 20 2-10-2000\n")
+    with open(f"{out}/in/b.txt", "w", encoding="utf-8") as fh:
+        fh.write("c 400000 3.0 10 4-19-1990\nnot a loan\n")
+    lines = read_text_lines(spark, f"{out}/in")
+    assert lines.select("line_id").distinct().count() == 5
+    loans, rejects = loan_lines_to_loans(lines)
+    assert loans.count() == 3 and rejects.count() == 2
+    assert ops.amortize(loans).count() == 720
+
+
+def test_loans_by_borrower(spark, tables_small):
+    found = plans.loans_by_borrower(spark, tables_small, "88000000")
+    direct = plans.loan_text_ingest(spark, tables_small).where(F.col("borrower") == "88000000")
+    assert found.count() == direct.count() > 0
+    assert all(len(r["bills"]) == max(12 * r["term_years"], 0) for r in found.collect())
+    assert plans.loans_by_borrower(spark, tables_small, "8800000").count() == 0

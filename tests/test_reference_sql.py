@@ -35,6 +35,7 @@ CASES = {
     "stock_bars_for_symbol": (stocks.stock_bars_for_symbol, stocks_sql.STOCK_BARS_FOR_SYMBOL_SQL),
     "stock_bar_incremental_merge": (stocks.stock_bar_incremental_merge, stocks_sql.STOCK_BAR_JOB_SQL),
     "tick_late_lines": (stocks.tick_late_lines, stocks_sql.TICK_LATE_LINES_SQL),
+    "tick_header_lines": (stocks.tick_header_lines, stocks_sql.TICK_HEADER_LINES_SQL),
     "cell_totals_job": (cells.cell_totals_job, cells_sql.CELL_TOTALS_JOB_SQL),
     "cell_table_scan": (cells.cell_table_scan, cells_sql.CELL_TABLE_SCAN_SQL),
     "cell_qualifier_filter": (cells.cell_qualifier_filter, cells_sql.CELL_QUALIFIER_FILTER_SQL),
