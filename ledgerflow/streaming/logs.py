@@ -16,7 +16,6 @@ stream and a batch over the same lines give the same rows.
 
 from __future__ import annotations
 
-import logging
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -25,8 +24,6 @@ from pyspark.sql import Window
 
 from ledgerflow.schemas import LOG_LINE_SCHEMA
 
-log = logging.getLogger(__name__)
-
 TRIGGER = "1 second"
 PREVIEW_ROWS = 10
 
@@ -92,10 +89,14 @@ def run_line_ingest(spark: SparkSession, source: str, output: str, checkpoint: s
 
 
 def preview_batch(batch: DataFrame, batch_id: int, rows: int = PREVIEW_ROWS) -> list:
-    """The first ``rows`` matches of a micro-batch by ``line_id``, logged; returns them."""
+    """Print the first ``rows`` matches of a micro-batch by ``line_id``; returns them.
+
+    At most ``rows`` rows reach the driver, however large the batch.
+    """
     first = batch.orderBy("line_id").limit(rows).collect()
+    print(f"-------- batch {batch_id}: {len(first)} of the matches --------")
     for row in first:
-        log.info("batch %s: %s %s %s", batch_id, row["line_id"], row["host"], row["value"])
+        print(f"{row['line_id']}\t{row['host']}\t{row['recv_ts']}\t{row['value']}")
     return first
 
 
