@@ -11,7 +11,6 @@ from ledgerflow.operators import formats
 from ledgerflow.operators import stocks as ops
 from ledgerflow.schemas import BAR_COLUMNS, BAR_JSON_FIELDS, from_json_fields, to_json_fields
 from ledgerflow.session import run_folder
-from ledgerflow.sinks.versioned import VersionedTable
 from ledgerflow.sinks.writers import write_json_records, write_text_lines
 from ledgerflow.sources.lines import read_line_table
 from ledgerflow.sources.records import read_bars_json
@@ -34,6 +33,17 @@ MERGED_FILES_SCHEMA = T.StructType(
     [T.StructField("src_file", T.StringType()), T.StructField("version", T.LongType())]
 )
 
+MANIFEST_SCHEMA = T.StructType(
+    [T.StructField("day", T.StringType()), T.StructField("version", T.LongType())]
+)
+
+# Stored bars: the bar columns plus the version and day folder names, both typed here so that
+# folder names like day=20180206 stay text.
+STORED_BAR_SCHEMA = T.StructType(
+    [f for f in BAR_SCHEMA.fields if f.name != "day"]
+    + [T.StructField("version", T.LongType()), T.StructField("day", T.StringType())]
+)
+
 
 def tick_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The raw ``tick_lines`` table."""
@@ -115,54 +125,97 @@ def stock_day_search_job(spark: SparkSession, tables_dir: str, day: str = "20180
 
 
 class BarStore:
-    """Daily bars kept current as tick files arrive.
-
-    Bars live in a :class:`VersionedTable`; a log of merged files (``src_file, version``) sits
-    beside it. Merging a batch of files reads only files not merged before, aggregates their
-    ticks into partial bars, combines them with the stored bars of the same symbol and day
-    (minimum open, maximum price, added volume and turnover) and commits a new version.
-    The merged-file log is appended after the new bars are written and names the committed
-    version, so a merge that dies half-way is simply redone.
+    """Daily bars kept current as tick files arrive, rewriting only the days that change.
+
+    Layout under ``path``:
+
+    * ``bars/version=<n>/day=<d>/``: the bars of the days merge ``n`` touched (Parquet);
+    * ``manifest``: ``day, version`` rows, one per day a merge rewrote (appended);
+    * ``merged_files``: ``src_file, version`` rows naming the files each merge took in
+      (appended last, so it is the commit record).
+
+    The current bars of a day are those of the latest committed version that rewrote the day.
+    A merge reads only files not merged before, aggregates their ticks into partial bars,
+    combines them with the current bars of the same days (minimum open, maximum price, added
+    volume and turnover) and writes those days as a new version. A merge that dies before its
+    commit record is ignored and simply redone, so files are never counted twice.
     """
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path.rstrip("/")
-        self.bars = VersionedTable(spark, f"{self.path}/bars", BAR_SCHEMA)
+        self.bars_path = f"{self.path}/bars"
+        self.manifest_path = f"{self.path}/manifest"
         self.merged_path = f"{self.path}/merged_files"
 
-    def merged_files(self) -> DataFrame:
-        """Files merged so far, with the version that took them in."""
+    def _read(self, path: str, schema: T.StructType) -> DataFrame:
         try:
-            return self.spark.read.schema(MERGED_FILES_SCHEMA).parquet(self.merged_path)
+            return self.spark.read.schema(schema).parquet(path)
         except AnalysisException:
-            return self.spark.createDataFrame([], MERGED_FILES_SCHEMA)
+            return self.spark.createDataFrame([], schema)
 
-    def current(self) -> DataFrame:
-        """The stored bars of the latest committed version."""
-        return self.bars.read(self._committed_version())
+    def merged_files(self) -> DataFrame:
+        """Files merged so far, with the version that took them in."""
+        return self._read(self.merged_path, MERGED_FILES_SCHEMA)
 
-    def _committed_version(self) -> int | None:
+    def committed_version(self) -> int | None:
+        """The latest version whose merge completed."""
         return self.merged_files().agg(F.max("version").alias("v")).first()["v"]
 
+    def current(self, version: int | None = None) -> DataFrame:
+        """The current bars as of ``version`` (default: the latest committed one)."""
+        if version is None:
+            version = self.committed_version()
+        if version is None:
+            return self.spark.createDataFrame([], BAR_SCHEMA)
+        live = (
+            self._read(self.manifest_path, MANIFEST_SCHEMA)
+            .where(F.col("version") <= F.lit(version))
+            .groupBy("day").agg(F.max("version").alias("version"))
+        )
+        stored = self._read(self.bars_path, STORED_BAR_SCHEMA)
+        return stored.join(live, ["day", "version"], "left_semi").select(*BAR_COLUMNS)
+
+    def _commit(self, bars: DataFrame, files: DataFrame | None, base: int | None) -> int:
+        version = (base or 0) + 1
+        # One file per day: a day's bars are one row per symbol.
+        bars = bars.repartition("day").persist()
+        try:
+            bars.write.mode("overwrite").partitionBy("day").parquet(f"{self.bars_path}/version={version}")
+            bars.select("day").distinct().select("day", F.lit(version).cast("long").alias("version")) \
+                .write.mode("append").parquet(self.manifest_path)
+        finally:
+            bars.unpersist()
+        record = files if files is not None else self.spark.createDataFrame([], "src_file string")
+        record.select("src_file", F.lit(version).cast("long").alias("version")) \
+            .unionByName(self.spark.createDataFrame([(None, version)], MERGED_FILES_SCHEMA)) \
+            .write.mode("append").parquet(self.merged_path)
+        return version
+
     def merge(self, lines: DataFrame) -> int | None:
         """Merge the tick lines of files not merged before; returns the new version, if any."""
-        base = self._committed_version()
-        merged = self.merged_files().select("src_file")
-        new_lines = lines.join(merged, "src_file", "left_anti").persist()
+        base = self.committed_version()
+        done = self.merged_files().where(F.col("src_file").isNotNull()).select("src_file")
+        new_lines = lines.join(done, "src_file", "left_anti").persist()
         try:
             new_files = new_lines.select("src_file").distinct()
             if new_files.isEmpty():
                 return None
-            ticks = tick_lines_to_ticks(new_lines)[0]
-            combined = ops.combine_bars(self.bars.read(base).unionByName(ops.daily_bars(ticks)))
-            version = self.bars.commit(combined, base)
-            new_files.select("src_file", F.lit(version).cast("long").alias("version")) \
-                .write.mode("append").parquet(self.merged_path)
-            return version
+            delta = ops.daily_bars(tick_lines_to_ticks(new_lines)[0])
+            touched = delta.select("day").distinct()
+            stored = self.current(base).join(touched, "day", "left_semi")
+            combined = ops.combine_bars(stored.unionByName(delta))
+            return self._commit(combined, new_files, base)
         finally:
             new_lines.unpersist()
 
+    def compact(self) -> int | None:
+        """Rewrite every day's current bars as one new version, so reads list fewer folders."""
+        base = self.committed_version()
+        if base is None:
+            return None
+        return self._commit(self.current(base), None, base)
+
 
 def stock_bar_incremental_merge(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
     """Merges the tick files month by month of their file day, then one month again.
@@ -178,4 +231,5 @@ def stock_bar_incremental_merge(spark: SparkSession, tables_dir: str, output: st
         store.merge(lines.where(F.col("_month") == F.lit(month)).drop("_month"))
     if months:
         store.merge(lines.where(F.col("_month") == F.lit(months[0])).drop("_month"))
+    store.compact()
     return store.current()

@@ -86,3 +86,18 @@ def test_bar_job_and_day_search(spark, out):
     assert sorted(r["value"] for r in spark.read.text(f"{out}/found").collect()) == [
         "[AAA,20180206,9.5,10.5,0.0,300.0,3100.0]", "[BBB,20180206,20.0,19.0,0.0,5.0,95.0]"]
     assert plans.run_stock_day_search(spark, f"{out}/bars", "abc", f"{out}/none").count() == 0
+
+
+def test_bar_store_rewrites_only_touched_days(spark, out):
+    first = lines_df(spark, TICKS[:3], src_file="t/20180206-a.csv")
+    later = spark.createDataFrame([(20, "t/20180207-a.csv", "BBB,20180207093000,1.0,2.0,0,1,1")],
+                                  "line_id bigint, src_file string, value string")
+    store = plans.BarStore(spark, out)
+    store.merge(first)
+    store.merge(later)
+    manifest = store._read(store.manifest_path, plans.MANIFEST_SCHEMA)
+    assert sorted((r["day"], r["version"]) for r in manifest.collect()) == [("20180206", 1), ("20180207", 2)]
+    before = sorted(tuple(r) for r in store.current().collect())
+    assert store.compact() == 3
+    assert sorted(tuple(r) for r in store.current().collect()) == before
+    assert sorted(tuple(r) for r in store.current(1).collect()) == [("AAA", "20180206", 9.5, 10.5, 0.0, 300.0, 3100.0)]
