@@ -145,3 +145,31 @@ def test_extend_families(spark, families, out):
     assert first.count() == 4 and second.exceptAll(first).count() == 0 and first.exceptAll(second).count() == 0
     created = store.extend("demo:archive", ["people"])
     assert created.where(F.col("table_name") == "demo:archive").count() == 1
+
+
+def test_column_names_split_at_first_colon(spark):
+    df = spark.createDataFrame([("1", "people", "a:b", "v", None, T0), ("1", "people", "a", "w", None, T0)], SCHEMA)
+    got = ops.scan(df, ["people:a:b"]).collect()
+    assert [(r["family"], r["qualifier"]) for r in got] == [("people", "a:b")]
+    assert ops.parse_columns(["people:a:b", "acct:"]) == [("people", "a:b"), ("acct", "")]
+
+
+def test_totals_fail_on_overflow(spark, families, out):
+    big = spark.createDataFrame([("1", "people", "age", "9223372036854775807", None, T0),
+                                 ("2", "people", "age", "1", None, T0)], SCHEMA)
+    with pytest.raises(plans.TotalsError):
+        plans.run_cell_totals(spark, big, families, f"{out}/result")
+    from ledgerflow.sinks.versioned import VersionedTable
+    assert VersionedTable(spark, f"{out}/result", plans.CELL_SCHEMA).latest_version() is None
+
+
+def test_latest_put_wins_by_time_then_id(spark, cells, families):
+    t = dt.datetime(2018, 7, 1)
+    muts = spark.createDataFrame([
+        (5, "put", "3", "people", "age", "first", t),
+        (4, "put", "3", "people", "age", "second", t + dt.timedelta(seconds=1)),
+        (7, "put", "3", "people", "age", "third", t + dt.timedelta(seconds=1)),
+    ], MUT_SCHEMA)
+    valid = ops.valid_mutations(ops.classify_mutations(muts, families, "demo:people"))
+    got = ops.upsert(ops.latest_cells(cells), valid).where((F.col("row_key") == "3") & (F.col("qualifier") == "age"))
+    assert [r["value"] for r in got.collect()] == ["third"]

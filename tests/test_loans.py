@@ -210,3 +210,24 @@ def test_loans_by_borrower(spark, tables_small):
     assert found.count() == direct.count() > 0
     assert all(len(r["bills"]) == max(12 * r["term_years"], 0) for r in found.collect())
     assert plans.loans_by_borrower(spark, tables_small, "8800000").count() == 0
+
+
+def test_closed_form_matches_repeated_addition(spark):
+    loans, _ = loans_of(spark, SAMPLE[:1])
+    rows = sorted(ops.amortize(loans).collect(), key=lambda r: r["period"])
+    repaid = 0.0
+    for r in rows:
+        assert r["interest"] == pytest.approx((400000 - repaid) * 6.5 / 1200, abs=1e-6)
+        repaid += 400000 / 360
+
+
+def test_searches_bind_parameters(spark, out):
+    lines = lines_df(spark, ["o'neil 1200 12 1 1-31-2016", "x'OR'1'='1 1200 12 1 1-31-2016", "d 1200 12 1 1-31-2016"])
+    plans.run_loan_schedule_job(lines, f"{out}/bills", f"{out}/rej")
+    padded = plans.run_bill_due_search(spark, f"{out}/bills", "02-29-2016", f"{out}/f1").count()
+    unpadded = plans.run_bill_due_search(spark, f"{out}/bills", "2-29-2016", f"{out}/f2").count()
+    assert padded == unpadded == 3
+    plans.run_packed_schedule_job(lines, f"{out}/packed", f"{out}/rej2")
+    assert plans.run_borrower_report(spark, f"{out}/packed", "o'neil", f"{out}/r1").count() == 1
+    assert plans.run_borrower_report(spark, f"{out}/packed", "x'OR'1'='1", f"{out}/r2").count() == 1
+    assert plans.run_borrower_report(spark, f"{out}/packed", "'OR'1'='1", f"{out}/r3").count() == 0
