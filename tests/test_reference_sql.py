@@ -103,3 +103,33 @@ def test_query_matches_reference_sql(spark, duck, tables_small, name):
     assert len(got) == len(want)
     for g, w in zip(got, want):
         assert all(_same(x, y) for x, y in zip(g, w)), (g, w)
+
+
+ODD_CASES = [
+    "loan_text_ingest", "loan_line_rejects", "loan_date_normalize", "bills_due_on", "loan_balance_asof",
+    "tick_csv_ingest", "tick_line_rejects", "tick_late_lines", "stock_bar_job",
+    "cell_table_scan", "cell_row_page", "cell_mutation_apply_job", "cell_upsert", "cell_mutation_quarantine",
+    "cell_totals_job", "error_log_stream_job", "stream_batch_preview", "corpus_vocabulary", "infer_text_split",
+]
+
+
+@pytest.fixture(scope="module")
+def duck_odd(data_root):
+    con = duckdb.connect()
+    con.execute("SET TimeZone='UTC'")
+    for path in glob.glob(os.path.join(data_root, "odd", "*.parquet")):
+        name = os.path.basename(path)[: -len(".parquet")]
+        con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
+    return con
+
+
+@pytest.mark.parametrize("name", ODD_CASES)
+def test_query_matches_reference_sql_on_odd_rows(spark, duck_odd, data_root, name):
+    query, sql = CASES[name]
+    df = query(spark, os.path.join(data_root, "odd"))
+    keep = [i for i, c in enumerate(df.columns) if c not in FREE_TEXT]
+    got = sorted((tuple(_plain(r[i]) for i in keep) for r in df.collect()), key=_sort_key)
+    want = sorted((tuple(_plain(r[i]) for i in keep) for r in duck_odd.execute(sql).fetchall()), key=_sort_key)
+    assert len(got) == len(want)
+    for g, w in zip(got, want):
+        assert all(_same(x, y) for x, y in zip(g, w)), (g, w)
