@@ -121,8 +121,8 @@ def split_requests(requests: DataFrame, id_col: str = "req_id", payload_col: str
 
 
 def save(model: PipelineModel, path: str) -> None:
-    """Save the model (vocabulary and topics), replacing a previous one at ``path``."""
-    model.write().overwrite().save(path)
+    """Save the model (vocabulary and topics) into a new folder ``path``."""
+    model.write().save(path)
 
 
 def load(path: str) -> PipelineModel:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,7 +12,8 @@ from pyspark.sql import types as T
 from ledgerflow.operators import formats
 from ledgerflow.operators import stocks as ops
 from ledgerflow.schemas import BAR_COLUMNS, BAR_JSON_FIELDS, from_json_fields, to_json_fields
-from ledgerflow.session import run_folder
+from ledgerflow.session import epoch_millis, run_folder
+from ledgerflow.sinks.versioned import Published
 from ledgerflow.sinks.writers import write_json_records, write_text_lines
 from ledgerflow.sources.lines import read_line_table
 from ledgerflow.sources.records import read_bars_json
@@ -30,18 +33,25 @@ BAR_SCHEMA = T.StructType(
 )
 
 MERGED_FILES_SCHEMA = T.StructType(
-    [T.StructField("src_file", T.StringType()), T.StructField("version", T.LongType())]
+    [T.StructField("src_file", T.StringType()), T.StructField("version", T.LongType()),
+     T.StructField("tag", T.StringType())]
 )
 
 MANIFEST_SCHEMA = T.StructType(
-    [T.StructField("day", T.StringType()), T.StructField("version", T.LongType())]
+    [T.StructField("day", T.StringType()), T.StructField("version", T.LongType()),
+     T.StructField("tag", T.StringType())]
+)
+
+STORE_COMMIT_SCHEMA = T.StructType(
+    [T.StructField("version", T.LongType()), T.StructField("tag", T.StringType()),
+     T.StructField("committed_ms", T.LongType())]
 )
 
-# Stored bars: the bar columns plus the version and day folder names, both typed here so that
+# Stored bars: the bar columns plus the version tag and day folder names, typed here so that
 # folder names like day=20180206 stay text.
 STORED_BAR_SCHEMA = T.StructType(
     [f for f in BAR_SCHEMA.fields if f.name != "day"]
-    + [T.StructField("version", T.LongType()), T.StructField("day", T.StringType())]
+    + [T.StructField("version", T.StringType()), T.StructField("day", T.StringType())]
 )
 
 
@@ -87,16 +97,30 @@ def bars_json(bars: DataFrame) -> DataFrame:
     return to_json_fields(bars, BAR_JSON_FIELDS)
 
 
-def run_stock_bar_job(lines: DataFrame, bars_out: str, rejects_out: str) -> None:
-    """Tick lines to daily bar JSON lines, replacing the previous output; rejects quarantined."""
+def run_stock_bar_job(lines: DataFrame, bars_out: str, rejects_out: str) -> int:
+    """Tick lines to daily bar JSON lines that replace the previous output; rejects quarantined.
+
+    Each run publishes a new version under ``bars_out`` (and ``rejects_out``); readers take the
+    latest, so the old bars stop being read without being deleted. Returns the bar version.
+    """
+    spark = lines.sparkSession
     ticks, rejects = tick_lines_to_ticks(lines)
-    write_json_records(bars_json(ops.daily_bars(ticks)), bars_out, mode="overwrite")
-    write_json_records(rejects, rejects_out, mode="overwrite")
+    Published(spark, rejects_out).publish(lambda folder: write_json_records(rejects, folder))
+    bars = bars_json(ops.daily_bars(ticks))
+    return Published(spark, bars_out).publish(lambda folder: write_json_records(bars, folder))
+
+
+def current_bars_folder(spark: SparkSession, bars_dir: str) -> str:
+    """The folder of the bar JSON lines currently published under ``bars_dir``."""
+    folder = Published(spark, bars_dir).folder()
+    if folder is None:
+        raise FileNotFoundError(f"no bars have been published under {bars_dir}")
+    return folder
 
 
 def read_written_bars(spark: SparkSession, bars_dir: str) -> DataFrame:
-    """Bar JSON lines back to bar columns."""
-    return from_json_fields(read_bars_json(spark, bars_dir), BAR_JSON_FIELDS)
+    """The currently published bar JSON lines back to bar columns."""
+    return from_json_fields(read_bars_json(spark, current_bars_folder(spark, bars_dir)), BAR_JSON_FIELDS)
 
 
 def stock_bar_job(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
@@ -108,7 +132,7 @@ def stock_bar_job(spark: SparkSession, tables_dir: str, output: str | None = Non
 
 def run_stock_day_search(spark: SparkSession, bars_dir: str, day: str, out: str) -> DataFrame:
     """Bars of one day from the bar folder, written as bracketed lines; the day is bound text."""
-    bars = read_bars_json(spark, bars_dir)
+    bars = read_bars_json(spark, current_bars_folder(spark, bars_dir))
     found = spark.sql("SELECT * FROM {bars} WHERE `timestamp` = :day", args={"day": day}, bars=bars)
     found = from_json_fields(found, BAR_JSON_FIELDS)
     line = formats.bar_bracket_line(*[F.col(c) for c in BAR_COLUMNS])
@@ -127,18 +151,18 @@ def stock_day_search_job(spark: SparkSession, tables_dir: str, day: str = "20180
 class BarStore:
     """Daily bars kept current as tick files arrive, rewriting only the days that change.
 
-    Layout under ``path``:
+    Layout under ``path`` (nothing is ever overwritten or deleted):
 
-    * ``bars/version=<n>/day=<d>/``: the bars of the days merge ``n`` touched (Parquet);
-    * ``manifest``: ``day, version`` rows, one per day a merge rewrote (appended);
-    * ``merged_files``: ``src_file, version`` rows naming the files each merge took in
-      (appended last, so it is the commit record).
+    * ``bars/version=<tag>/day=<d>/``: the bars of the days one merge rewrote (Parquet);
+    * ``manifest``: ``day, version, tag`` rows, one per day a merge rewrote;
+    * ``merged_files``: ``src_file, version, tag`` rows naming the files a merge took in;
+    * ``commits``: ``version, tag`` rows, appended last: a merge counts once its row is there.
 
     The current bars of a day are those of the latest committed version that rewrote the day.
     A merge reads only files not merged before, aggregates their ticks into partial bars,
     combines them with the current bars of the same days (minimum open, maximum price, added
-    volume and turnover) and writes those days as a new version. A merge that dies before its
-    commit record is ignored and simply redone, so files are never counted twice.
+    volume and turnover) and writes those days under a new tag. A merge that dies before its
+    commit row leaves rows and folders that no reader takes, and is simply redone.
     """
 
     def __init__(self, spark: SparkSession, path: str):
@@ -147,6 +171,7 @@ class BarStore:
         self.bars_path = f"{self.path}/bars"
         self.manifest_path = f"{self.path}/manifest"
         self.merged_path = f"{self.path}/merged_files"
+        self.commits_path = f"{self.path}/commits"
 
     def _read(self, path: str, schema: T.StructType) -> DataFrame:
         try:
@@ -154,49 +179,54 @@ class BarStore:
         except AnalysisException:
             return self.spark.createDataFrame([], schema)
 
+    def _committed(self, version: int | None = None) -> DataFrame:
+        commits = self._read(self.commits_path, STORE_COMMIT_SCHEMA)
+        if version is not None:
+            commits = commits.where(F.col("version") <= F.lit(version))
+        return commits.groupBy("version").agg(F.min_by("tag", "committed_ms").alias("tag"))
+
     def merged_files(self) -> DataFrame:
         """Files merged so far, with the version that took them in."""
-        return self._read(self.merged_path, MERGED_FILES_SCHEMA)
+        merged = self._read(self.merged_path, MERGED_FILES_SCHEMA)
+        return merged.join(self._committed(), ["version", "tag"], "left_semi").select("src_file", "version")
 
     def committed_version(self) -> int | None:
         """The latest version whose merge completed."""
-        return self.merged_files().agg(F.max("version").alias("v")).first()["v"]
+        return self._committed().agg(F.max("version").alias("v")).first()["v"]
 
     def current(self, version: int | None = None) -> DataFrame:
         """The current bars as of ``version`` (default: the latest committed one)."""
-        if version is None:
-            version = self.committed_version()
-        if version is None:
-            return self.spark.createDataFrame([], BAR_SCHEMA)
         live = (
             self._read(self.manifest_path, MANIFEST_SCHEMA)
-            .where(F.col("version") <= F.lit(version))
-            .groupBy("day").agg(F.max("version").alias("version"))
+            .join(self._committed(version), ["version", "tag"], "left_semi")
+            .groupBy("day").agg(F.max_by("tag", "version").alias("version"))
         )
         stored = self._read(self.bars_path, STORED_BAR_SCHEMA)
         return stored.join(live, ["day", "version"], "left_semi").select(*BAR_COLUMNS)
 
     def _commit(self, bars: DataFrame, files: DataFrame | None, base: int | None) -> int:
         version = (base or 0) + 1
+        tag = f"{version:06d}-{uuid.uuid4().hex[:12]}"
         # One file per day: a day's bars are one row per symbol.
         bars = bars.repartition("day").persist()
         try:
-            bars.write.mode("overwrite").partitionBy("day").parquet(f"{self.bars_path}/version={version}")
-            bars.select("day").distinct().select("day", F.lit(version).cast("long").alias("version")) \
-                .write.mode("append").parquet(self.manifest_path)
+            bars.write.mode("errorifexists").partitionBy("day").parquet(f"{self.bars_path}/version={tag}")
+            bars.select("day").distinct().select(
+                "day", F.lit(version).cast("long").alias("version"), F.lit(tag).alias("tag")
+            ).write.mode("append").parquet(self.manifest_path)
         finally:
             bars.unpersist()
-        record = files if files is not None else self.spark.createDataFrame([], "src_file string")
-        record.select("src_file", F.lit(version).cast("long").alias("version")) \
-            .unionByName(self.spark.createDataFrame([(None, version)], MERGED_FILES_SCHEMA)) \
-            .write.mode("append").parquet(self.merged_path)
+        if files is not None:
+            files.select("src_file", F.lit(version).cast("long").alias("version"), F.lit(tag).alias("tag")) \
+                .write.mode("append").parquet(self.merged_path)
+        self.spark.createDataFrame([(version, tag, epoch_millis())], STORE_COMMIT_SCHEMA) \
+            .coalesce(1).write.mode("append").parquet(self.commits_path)
         return version
 
     def merge(self, lines: DataFrame) -> int | None:
         """Merge the tick lines of files not merged before; returns the new version, if any."""
         base = self.committed_version()
-        done = self.merged_files().where(F.col("src_file").isNotNull()).select("src_file")
-        new_lines = lines.join(done, "src_file", "left_anti").persist()
+        new_lines = lines.join(self.merged_files().select("src_file"), "src_file", "left_anti").persist()
         try:
             new_files = new_lines.select("src_file").distinct()
             if new_files.isEmpty():
@@ -210,7 +240,7 @@ class BarStore:
             new_lines.unpersist()
 
     def compact(self) -> int | None:
-        """Rewrite every day's current bars as one new version, so reads list fewer folders."""
+        """Rewrite every day's current bars under one new version, so reads list fewer folders."""
         base = self.committed_version()
         if base is None:
             return None

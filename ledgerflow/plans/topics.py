@@ -8,29 +8,33 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgerflow.operators import topics as ops
 from ledgerflow.session import run_folder, shared_root
+from ledgerflow.sinks.versioned import Published
 from ledgerflow.plans.tables import read_table
 
 SETTINGS = ops.TopicSettings()
 
 
 def model_home(spark: SparkSession, tables_dir: str) -> str:
-    """Where the training job saves the model trained on ``tables_dir``'s posts.
+    """Where the training job publishes the models trained on ``tables_dir``'s posts.
 
-    One fixed folder per corpus under the shared folder, so inference finds the model the
-    training job saved; training again replaces it.
+    One fixed place per corpus under the shared folder, so inference finds the model the
+    training job saved. Each training publishes a new version there; the latest one is used.
     """
     key = hashlib.sha1(tables_dir.rstrip("/").encode("utf-8")).hexdigest()[:16]
     return f"{shared_root(spark)}/ledgerflow/topic_models/{key}"
 
 
+def latest_model_path(spark: SparkSession, home: str) -> str | None:
+    """Folder of the latest model published under ``home``, or None."""
+    return Published(spark, home).folder()
+
+
 def saved_model(spark: SparkSession, tables_dir: str, settings: ops.TopicSettings = SETTINGS):
     """The saved model of ``tables_dir``'s posts; runs the training job first if there is none."""
-    path = model_home(spark, tables_dir)
-    try:
-        return ops.load(path)
-    except Exception:
+    home = model_home(spark, tables_dir)
+    if latest_model_path(spark, home) is None:
         topic_train_job(spark, tables_dir, settings=settings)
-        return ops.load(path)
+    return ops.load(latest_model_path(spark, home))
 
 
 def posts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -48,12 +52,15 @@ def infer_text_split(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ops.split_requests(read_table(spark, tables_dir, "infer_requests"))
 
 
-def run_topic_train(spark: SparkSession, docs: DataFrame, model_out: str, dist_out: str,
-                    settings: ops.TopicSettings = SETTINGS) -> None:
-    """Train on ``docs``, save the model (replacing an old one) and write per-post proportions."""
+def run_topic_train(spark: SparkSession, docs: DataFrame, model_home_dir: str, dist_out: str,
+                    settings: ops.TopicSettings = SETTINGS) -> str:
+    """Train on ``docs``, publish the model as the new latest under ``model_home_dir`` and write
+    the per-post proportions to ``dist_out`` (which must not exist). Returns the model folder."""
     model = ops.train(docs, settings)
-    ops.save(model, model_out)
-    ops.topic_proportions(model, docs, ["doc_id"]).write.mode("overwrite").parquet(dist_out)
+    published = Published(spark, model_home_dir)
+    published.publish(lambda folder: ops.save(model, folder))
+    ops.topic_proportions(model, docs, ["doc_id"]).write.mode("errorifexists").parquet(dist_out)
+    return published.folder()
 
 
 def topic_train_job(spark: SparkSession, tables_dir: str, output: str | None = None,
@@ -76,7 +83,7 @@ def run_topic_infer(spark: SparkSession, requests: DataFrame, model_path: str, o
     model = ops.load(model_path)
     segments = ops.split_requests(requests)
     theta = ops.topic_proportions(model, segments, ["req_id", "position"])
-    theta.withColumnRenamed("topic_dist", "theta").write.mode("overwrite").parquet(out)
+    theta.withColumnRenamed("topic_dist", "theta").write.mode("errorifexists").parquet(out)
 
 
 def topic_infer_job(spark: SparkSession, tables_dir: str, output: str | None = None,
@@ -84,6 +91,6 @@ def topic_infer_job(spark: SparkSession, tables_dir: str, output: str | None = N
     """Theta for the requests from the model the training job saved (trained first if absent)."""
     output = output or run_folder(spark, "topic_infer_job")
     saved_model(spark, tables_dir, settings)
-    run_topic_infer(spark, read_table(spark, tables_dir, "infer_requests"), model_home(spark, tables_dir),
-                    f"{output}/theta")
+    model_path = latest_model_path(spark, model_home(spark, tables_dir))
+    run_topic_infer(spark, read_table(spark, tables_dir, "infer_requests"), model_path, f"{output}/theta")
     return spark.read.parquet(f"{output}/theta").select("req_id", "position", "theta")

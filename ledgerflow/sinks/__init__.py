@@ -6,6 +6,6 @@ from ledgerflow.sinks.writers import (
     write_json_records,
     write_text_lines,
 )
-from ledgerflow.sinks.versioned import VersionedTable
+from ledgerflow.sinks.versioned import Published, VersionedTable
 
-__all__ = ["SaveMode", "VersionedTable", "run_subfolder", "write_json_records", "write_text_lines"]
+__all__ = ["Published", "SaveMode", "VersionedTable", "run_subfolder", "write_json_records", "write_text_lines"]

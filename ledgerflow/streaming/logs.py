@@ -5,8 +5,8 @@ read with Spark's file stream source in one-second micro-batches. Progress is ke
 checkpoint folder, so a stopped job restarts where it left off. Outputs are exactly once:
 
 * plain ingest uses the file sink, whose own log makes each batch's files appear once;
-* the error watch writes each micro-batch into a folder named by its batch id, replacing it when
-  a batch is replayed after a failure, and previews at most ten matches of each batch;
+* the error watch writes each micro-batch into a new folder and logs it, so a batch replayed
+  after a failure adds nothing, and prints at most ten matches of each batch;
 * error counts per host and minute are kept in streaming state and written as updates; the
   latest update of a key is its count.
 
@@ -16,13 +16,16 @@ stream and a batch over the same lines give the same rows.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql import Window
+from pyspark.sql import types as T
 
 from ledgerflow.schemas import LOG_LINE_SCHEMA
+from ledgerflow.session import epoch_millis
 
 TRIGGER = "1 second"
 PREVIEW_ROWS = 10
@@ -100,20 +103,74 @@ def preview_batch(batch: DataFrame, batch_id: int, rows: int = PREVIEW_ROWS) ->
     return first
 
 
+BATCH_LOG_SCHEMA = T.StructType(
+    [
+        T.StructField("batch", T.LongType()),
+        T.StructField("attempt", T.StringType()),
+        T.StructField("logged_ms", T.LongType()),
+    ]
+)
+
+
+class BatchFolders:
+    """Exactly-once micro-batch output without overwriting anything.
+
+    Batch ``n`` is written to ``<output>/batch=<n>/attempt=<id>`` and then logged in
+    ``<output>/_batches``. A batch replayed after a restart finds its log row and writes nothing;
+    a batch whose writer died before logging is written again under a new attempt, and readers
+    only take logged attempts (the first logged one per batch).
+    """
+
+    def __init__(self, spark: SparkSession, output: str):
+        self.spark = spark
+        self.output = output.rstrip("/")
+        self.log_path = f"{self.output}/_batches"
+
+    def log(self) -> DataFrame:
+        try:
+            return self.spark.read.schema(BATCH_LOG_SCHEMA).parquet(self.log_path)
+        except AnalysisException:
+            return self.spark.createDataFrame([], BATCH_LOG_SCHEMA)
+
+    def is_logged(self, batch_id: int) -> bool:
+        return not self.log().where(F.col("batch") == F.lit(batch_id)).isEmpty()
+
+    def write(self, batch: DataFrame, batch_id: int) -> bool:
+        """Write and log one micro-batch unless it is logged already; True when written."""
+        if self.is_logged(batch_id):
+            return False
+        attempt = uuid.uuid4().hex[:12]
+        batch.write.mode("errorifexists").parquet(f"{self.output}/batch={batch_id}/attempt={attempt}")
+        self.spark.createDataFrame([(batch_id, attempt, epoch_millis())], BATCH_LOG_SCHEMA) \
+            .coalesce(1).write.mode("append").parquet(self.log_path)
+        return True
+
+    def read(self, schema: T.StructType) -> DataFrame:
+        """Rows of every logged attempt, with their ``batch`` number."""
+        full = T.StructType(list(schema.fields) + [
+            T.StructField("batch", T.LongType()), T.StructField("attempt", T.StringType())])
+        logged = self.log().groupBy("batch").agg(F.min_by("attempt", "logged_ms").alias("attempt"))
+        try:
+            rows = self.spark.read.schema(full).parquet(self.output)
+        except AnalysisException:
+            return self.spark.createDataFrame([], full).drop("attempt")
+        return rows.join(logged, ["batch", "attempt"], "left_semi").drop("attempt")
+
+
 def run_error_watch(spark: SparkSession, source: str, output: str, checkpoint: str,
                     keyword: str = "error", until_caught_up: bool = True,
                     max_files_per_trigger: int | None = None,
                     preview: Callable[[DataFrame, int], object] | None = preview_batch):
     """Keep the lines containing ``keyword``, append them to ``output``, preview each batch.
 
-    Each micro-batch is written to ``output/batch=<id>`` with overwrite, so a batch replayed
-    after a restart replaces its own files instead of adding copies.
+    Each micro-batch goes through :class:`BatchFolders`, so a batch replayed after a restart
+    adds nothing and no line is lost or repeated.
     """
     matches = matching(read_line_stream(spark, source, max_files_per_trigger), keyword)
+    folders = BatchFolders(spark, output)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{output}/batch={batch_id}")
-        if preview is not None:
+        if folders.write(batch, batch_id) and preview is not None:
             preview(batch, batch_id)
 
     query = (
@@ -129,7 +186,7 @@ def run_error_watch(spark: SparkSession, source: str, output: str, checkpoint: s
 
 def read_error_watch(spark: SparkSession, output: str) -> DataFrame:
     """The lines written by :func:`run_error_watch`."""
-    return spark.read.parquet(output).select("line_id", "host", "recv_ts", "value")
+    return BatchFolders(spark, output).read(LOG_LINE_SCHEMA).select("line_id", "host", "recv_ts", "value")
 
 
 def error_counts_by_host_minute(lines: DataFrame, keyword: str = "error",
@@ -146,23 +203,30 @@ def error_counts_by_host_minute(lines: DataFrame, keyword: str = "error",
     )
 
 
+COUNT_SCHEMA = T.StructType(
+    [
+        T.StructField("host", T.StringType()),
+        T.StructField("minute", T.TimestampType()),
+        T.StructField("error_lines", T.LongType()),
+    ]
+)
+
+
 def run_error_counts(spark: SparkSession, source: str, output: str, checkpoint: str,
                      keyword: str = "error", until_caught_up: bool = True,
                      max_files_per_trigger: int | None = None):
     """Maintain error counts per host and minute as batches arrive.
 
-    Every micro-batch writes the keys it changed, with their new counts, to
-    ``output/batch=<id>`` (replaced on replay). :func:`read_error_counts` takes the latest
-    update of each key. Counts live in checkpointed state, so a restart never counts a line twice.
+    Every micro-batch writes the keys it changed, with their new counts, through
+    :class:`BatchFolders`; :func:`read_error_counts` takes the latest update of each key.
+    Counts live in checkpointed state, so a restart never counts a line twice.
     """
     counts = error_counts_by_host_minute(read_line_stream(spark, source, max_files_per_trigger), keyword)
-
-    def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{output}/batch={batch_id}")
+    folders = BatchFolders(spark, output)
 
     query = (
         counts.writeStream.outputMode("update")
-        .foreachBatch(write_batch)
+        .foreachBatch(lambda batch, batch_id: folders.write(batch, batch_id))
         .option("checkpointLocation", checkpoint)
         .trigger(processingTime=TRIGGER)
         .start()
@@ -174,10 +238,8 @@ def run_error_counts(spark: SparkSession, source: str, output: str, checkpoint:
 
 def read_error_counts(spark: SparkSession, output: str) -> DataFrame:
     """The current count of every host and minute from the updates of :func:`run_error_counts`."""
-    updates = spark.read.parquet(output)
-    latest = updates.groupBy("host", "minute").agg(
-        F.max_by("error_lines", "batch").alias("error_lines")
-    )
+    updates = BatchFolders(spark, output).read(COUNT_SCHEMA)
+    latest = updates.groupBy("host", "minute").agg(F.max_by("error_lines", "batch").alias("error_lines"))
     return latest.select("host", "minute", F.col("error_lines").cast("bigint").alias("error_lines"))
 
 

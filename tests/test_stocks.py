@@ -79,7 +79,7 @@ def test_bar_job_and_day_search(spark, out):
     plans.run_stock_bar_job(lines, f"{out}/bars", f"{out}/rej")
     plans.run_stock_bar_job(lines, f"{out}/bars", f"{out}/rej")
     assert plans.read_written_bars(spark, f"{out}/bars").count() == 3
-    raw = spark.read.text(f"{out}/bars").first()["value"]
+    raw = spark.read.text(plans.current_bars_folder(spark, f"{out}/bars")).first()["value"]
     assert '"stockName"' in raw and '"volumn"' in raw and '"timestamp"' in raw
     found = plans.run_stock_day_search(spark, f"{out}/bars", "20180206", f"{out}/found")
     assert found.count() == 2
