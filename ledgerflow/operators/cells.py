@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ledgerflow.schemas import CELL_COLUMNS, CELL_KEY
+from ledgerflow.session import run_folder
 
 # Mutation operations a change log may carry.
 PUT, DELETE_COLUMN, DELETE_ROW = "put", "delete_column", "delete_row"
@@ -91,28 +92,58 @@ def with_qualifiers(cells: DataFrame, qualifiers: Iterable[str] = ("age", "heigh
     return cells.where(F.col("qualifier").isin(list(qualifiers)))
 
 
-def page(cells: DataFrame, offset: int, limit: int) -> DataFrame:
+def key_at(keys: DataFrame, position: int, scratch: str | None = None) -> str | None:
+    """The row key at 1-based ``position`` in byte order, found without a single-task sort.
+
+    The distinct keys are range-partitioned and written, sorted, to ``scratch`` (a fresh folder
+    in the shared checkpoint folder by default), which fixes the ranges and cuts the lineage.
+    One small aggregate gives each file's key count and first key; the running counts (one row
+    per file) point at the file holding the position, and only that file is read to find the
+    key. Returns None when there are fewer keys.
+    """
+    spark = keys.sparkSession
+    if scratch is None:
+        scratch = run_folder(spark, "row_keys")
+    parts = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    keys.select("row_key").repartitionByRange(parts, "row_key").sortWithinPartitions("row_key") \
+        .write.mode("errorifexists").parquet(scratch)
+    stored = spark.read.parquet(scratch).withColumn("_file", F.input_file_name())
+    files = stored.groupBy("_file").agg(F.count(F.lit(1)).alias("n"), F.min("row_key").alias("first"))
+    before = 0
+    for row in files.orderBy("first").collect():
+        if before + row["n"] >= position:
+            inside = spark.read.parquet(row["_file"]).orderBy("row_key")
+            return inside.offset(position - before - 1).limit(1).first()["row_key"]
+        before += row["n"]
+    return None
+
+
+def page(cells: DataFrame, offset: int, limit: int, scratch: str | None = None) -> DataFrame:
     """Cells of one page of rows, rows ordered by the bytes of their key.
 
     Skips ``offset`` rows (none when ``offset <= 0``) and keeps the next ``limit`` rows (all
-    the rest when ``limit <= 0``). With a limit, the page's keys come from a top-k that keeps at
-    most ``offset + limit`` keys per task. Without one, the key at position ``offset`` is found
-    the same way and the rest of the rows are kept by a range filter, with no single-task sort.
+    the rest when ``limit <= 0``). A small ``offset + limit`` is a top-k that keeps at most that
+    many keys per task; otherwise the key at position ``offset`` is found with :func:`key_at`
+    and the page starts after it, so no task ever gathers the skipped keys.
     """
     keys = cells.select("row_key").distinct()
     offset = max(int(offset), 0)
     limit = int(limit)
-    if limit > 0:
+    if limit > 0 and offset + limit <= BROADCAST_KEY_LIMIT:
         chosen = keys.orderBy("row_key").offset(offset).limit(limit)
-        if limit <= BROADCAST_KEY_LIMIT:
-            chosen = F.broadcast(chosen)
-        return cells.join(chosen, "row_key", "left_semi")
-    if offset == 0:
-        return cells
-    boundary = keys.orderBy("row_key").limit(offset).agg(F.max("row_key").alias("b")).first()["b"]
-    if boundary is None:
-        return cells
-    return cells.where(F.col("row_key") > F.lit(boundary))
+        return cells.join(F.broadcast(chosen), "row_key", "left_semi")
+    after = cells
+    if offset > 0:
+        boundary = key_at(keys, offset, scratch)
+        if boundary is None:
+            return cells.limit(0)
+        after = cells.where(F.col("row_key") > F.lit(boundary))
+    if limit <= 0:
+        return after
+    chosen = after.select("row_key").distinct().orderBy("row_key").limit(limit)
+    if limit <= BROADCAST_KEY_LIMIT:
+        chosen = F.broadcast(chosen)
+    return after.join(chosen, "row_key", "left_semi")
 
 
 def to_row_maps(cells: DataFrame) -> DataFrame:

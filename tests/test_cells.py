@@ -173,3 +173,24 @@ def test_latest_put_wins_by_time_then_id(spark, cells, families):
     valid = ops.valid_mutations(ops.classify_mutations(muts, families, "demo:people"))
     got = ops.upsert(ops.latest_cells(cells), valid).where((F.col("row_key") == "3") & (F.col("qualifier") == "age"))
     assert [r["value"] for r in got.collect()] == ["third"]
+
+
+def test_key_at_and_large_offsets(spark, out):
+    keys = spark.createDataFrame([(str(i),) for i in range(1, 1001)], "row_key string")
+    ordered = sorted(str(i) for i in range(1, 1001))
+    for pos in [1, 2, 500, 999, 1000]:
+        assert ops.key_at(keys, pos, f"{out}/k{pos}") == ordered[pos - 1]
+    assert ops.key_at(keys, 1001, f"{out}/k1001") is None
+    cells = keys.select("row_key", F.lit("people").alias("family"), F.lit("age").alias("qualifier"),
+                        F.lit("1").alias("value"), F.lit(None).cast("string").alias("tags"),
+                        F.lit(T0).alias("cell_ts"))
+    old_limit = ops.BROADCAST_KEY_LIMIT
+    ops.BROADCAST_KEY_LIMIT = 10
+    try:
+        rest = ops.page(cells, 990, 0, f"{out}/p1")
+        assert keys_of(rest) == sorted(ordered[990:])
+        window = ops.page(cells, 500, 20, f"{out}/p2")
+        assert keys_of(window) == sorted(ordered[500:520])
+        assert ops.page(cells, 5000, 0, f"{out}/p3").count() == 0
+    finally:
+        ops.BROADCAST_KEY_LIMIT = old_limit
