@@ -190,7 +190,7 @@ def run_cell_totals(spark: SparkSession, cells: DataFrame, declared: DataFrame,
     base = table.latest_version()
     current = table.read(base)
     puts = put_cells.select(
-        *CELL_KEY, F.lit(PUT_OP).alias("op"), "value",
+        *CELL_KEY, F.lit(ops.PUT).alias("op"), "value",
         F.current_timestamp().alias("mut_ts"), F.lit(0).cast("long").alias("mut_id"),
     )
     changed = puts.join(current.select(*CELL_KEY, F.col("value").alias("_old")), CELL_KEY, "left") \
@@ -200,8 +200,6 @@ def run_cell_totals(spark: SparkSession, cells: DataFrame, declared: DataFrame,
     return put_cells
 
 
-PUT_OP = ops.PUT
-
 
 def cell_totals_job(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
     """Runs the totals job against a result table in a new folder; returns the cells put."""
