@@ -117,11 +117,24 @@ def amortize(loans: DataFrame, keep: list[str] | tuple[str, ...] = ("loan_id", "
     return _expand(spread(loans, partitions), F.lit(1), _n(), list(keep))
 
 
+def _as_date(value: _dt.date | str) -> _dt.date:
+    return value if isinstance(value, _dt.date) else _dt.date.fromisoformat(str(value))
+
+
 def bills_due_between(loans: DataFrame, start: _dt.date | str, end: _dt.date | str,
-                      keep: list[str] | tuple[str, ...] = ("loan_id", "borrower")) -> DataFrame:
-    """Bills with ``start <= due_date <= end``, both inclusive, computed only for those periods."""
-    lo = F.lit(start).cast("date")
-    hi = F.lit(end).cast("date")
+                      keep: list[str] | tuple[str, ...] = ("loan_id", "borrower"),
+                      partitions: int | None = None) -> DataFrame:
+    """Bills with ``start <= due_date <= end``, both inclusive, computed only for those periods.
+
+    A range of more than two years can give each loan many bills, so the loans are spread
+    over tasks first (see :func:`spread`); shorter ranges expand in place.
+    """
+    lo_date, hi_date = _as_date(start), _as_date(end)
+    span = 12 * (hi_date.year - lo_date.year) + hi_date.month - lo_date.month + 1
+    if span > 24 or partitions:
+        loans = spread(loans, partitions)
+    lo = F.lit(lo_date)
+    hi = F.lit(hi_date)
     first = F.greatest(F.lit(1), month_index(lo))
     last = F.least(_n(), month_index(hi))
     bills = _expand(loans, first, last, list(keep))
