@@ -135,20 +135,30 @@ def bills_json_lines(bills: DataFrame) -> DataFrame:
     )
 
 
+# Folder level of the bill archive: bills are filed by the year they fall due, so a search for
+# one date reads only that year's files. The JSON objects themselves keep their four fields.
+DUE_YEAR = "due_year"
+
+
 def run_loan_schedule_job(lines: DataFrame, bills_out: str, rejects_out: str,
                           compression: str | None = None, partitions: int | None = None) -> None:
-    """Loan lines to bill JSON lines at ``bills_out``; rejected lines to ``rejects_out``.
+    """Loan lines to bill JSON lines under ``bills_out/due_year=<y>/``; rejects to ``rejects_out``.
 
-    Both folders must not exist: a rerun onto them fails and leaves them unchanged.
+    Each task writes its bills sorted into one file per due year, with no shuffle of the
+    bills. Both folders must not exist: a rerun onto them fails and leaves them unchanged.
     """
     loans, rejects = loan_lines_to_loans(lines)
     bills = ops.amortize(loans, keep=(), partitions=partitions)
-    write_json_records(bills_json_lines(bills), bills_out, mode="errorifexists", compression=compression)
+    records = bills_json_lines(bills).withColumn(DUE_YEAR, F.year(F.to_date("monthOnBill", "MM-dd-yyyy")))
+    writer = records.write.mode("errorifexists").partitionBy(DUE_YEAR)
+    if compression:
+        writer = writer.option("compression", compression)
+    writer.json(bills_out)
     write_json_records(rejects, rejects_out, mode="errorifexists")
 
 
 def read_written_bills(spark: SparkSession, bills_dir: str) -> DataFrame:
-    """Bill JSON lines parsed back to ``due_date, principal, payment, interest``."""
+    """Bill JSON lines (the whole archive) parsed back to ``due_date, principal, payment, interest``."""
     raw = read_bills_json(spark, bills_dir)
     return raw.select(
         F.to_date("monthOnBill", "MM-dd-yyyy").alias("due_date"),
@@ -168,11 +178,19 @@ def loan_schedule_job(spark: SparkSession, tables_dir: str, output: str | None =
 def _bills_on(spark: SparkSession, bills: DataFrame, day_text: str) -> DataFrame:
     """Bills whose ``monthOnBill`` is the same date as ``day_text`` (padding ignored).
 
-    The date is passed to the SQL text as a bound parameter, never spliced into it.
+    The date is passed to the SQL text as a bound parameter, never spliced into it. When the
+    archive is filed by due year, the year folder is chosen first (partition pruning).
     """
+    day = _mdy_param(spark, day_text)
+    if DUE_YEAR in bills.columns:
+        return spark.sql(
+            f"SELECT * FROM {{bills}} WHERE {DUE_YEAR} = :year AND to_date(monthOnBill, 'MM-dd-yyyy') = :day",
+            args={"day": day, "year": None if day is None else day.year},
+            bills=bills,
+        )
     return spark.sql(
         "SELECT * FROM {bills} WHERE to_date(monthOnBill, 'MM-dd-yyyy') = :day",
-        args={"day": _mdy_param(spark, day_text)},
+        args={"day": day},
         bills=bills,
     )
 
@@ -191,7 +209,7 @@ def run_bill_due_search(spark: SparkSession, bills_dir: str, day_text: str, out:
     comes from the data (from a sample of ``sampling_ratio`` of the lines).
     """
     bills = (read_bills_json_inferred(spark, bills_dir, sampling_ratio) if infer_schema
-             else read_bills_json(spark, bills_dir))
+             else read_bills_json(spark, bills_dir, with_folders=True))
     selected = _bills_on(spark, bills, day_text)
     line = formats.bracket_line(
         F.col("monthOnBill"),
