@@ -11,11 +11,11 @@ from ledgerflow.functions.dates import mdy_date, mdy_text
 from ledgerflow.functions.text import split_fields
 from ledgerflow.operators import formats
 from ledgerflow.operators import loans as ops
-from ledgerflow.schemas import BILL_JSON_FIELDS, PACKED_LOAN_JSON_FIELDS, to_json_fields
+from ledgerflow.schemas import PACKED_LOAN_JSON_FIELDS, to_json_fields
 from ledgerflow.session import run_folder
 from ledgerflow.sinks.writers import run_subfolder, write_json_records, write_text_lines
 from ledgerflow.sources.lines import read_line_table
-from ledgerflow.sources.loans import loan_lines_to_loans, parse_loans
+from ledgerflow.sources.loans import loan_lines_to_loans
 from ledgerflow.sources.records import read_bills_json, read_bills_json_inferred, read_packed_loans_json
 from ledgerflow.plans.tables import table_path
 

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from ledgerflow.functions.dates import MDY_BODY, mdy_date, mdy_parts_date
 from ledgerflow.functions.numbers import DECIMAL_BODY, INTEGER_BODY, decimal_or_null, finite, int32_or_null
+from ledgerflow.schemas import LOAN_COLUMNS
 
 # A whole valid line: borrower (no space, may be empty), amount, rate, term, date, then
 # optionally more fields.
@@ -28,8 +29,6 @@ LOAN_LINE_PATTERN = (
     r"(?s)^[^ ]* " + DECIMAL_BODY + " " + DECIMAL_BODY + " " + INTEGER_BODY + " " + MDY_BODY + r"( .*)?\z"
 )
 
-LOAN_COLUMNS = ["loan_id", "borrower", "amount", "annual_rate_pct", "term_years", "start_date", "start_text"]
-
 
 def _field(i: int) -> Column:
     return F.split_part(F.col("value"), F.lit(" "), F.lit(i))
