@@ -15,7 +15,7 @@ from ledgerflow.schemas import BAR_COLUMNS, BAR_JSON_FIELDS, from_json_fields, t
 from ledgerflow.session import epoch_millis, run_folder
 from ledgerflow.sinks.versioned import Published
 from ledgerflow.sinks.writers import write_json_records, write_text_lines
-from ledgerflow.sources.lines import read_line_table
+from ledgerflow.sources.lines import balanced, read_line_table
 from ledgerflow.sources.records import read_bars_json
 from ledgerflow.sources.ticks import is_header, parse_ticks, tick_lines_to_ticks
 from ledgerflow.plans.tables import table_path
@@ -56,8 +56,8 @@ STORED_BAR_SCHEMA = T.StructType(
 
 
 def tick_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The raw ``tick_lines`` table."""
-    return read_line_table(spark, table_path(tables_dir, "tick_lines"))
+    """The raw ``tick_lines`` table, spread over the cluster's cores when it is small."""
+    return balanced(read_line_table(spark, table_path(tables_dir, "tick_lines")))
 
 
 def tick_csv_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:

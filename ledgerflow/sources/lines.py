@@ -27,3 +27,17 @@ def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
         F.input_file_name().alias("src_file"),
         F.col("value"),
     )
+
+
+def balanced(lines: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Lines spread over at least ``min_partitions`` tasks (default: the cluster's cores).
+
+    A large input already arrives in many splits and is returned unchanged, without a shuffle.
+    A small one (a few files, a few row groups) would leave most cores idle while every line is
+    parsed, so it is spread round-robin first; the shuffle then moves only a small input.
+    """
+    spark = lines.sparkSession
+    wanted = min_partitions or spark.sparkContext.defaultParallelism
+    if lines.rdd.getNumPartitions() >= wanted:
+        return lines
+    return lines.repartition(wanted)
