@@ -186,30 +186,41 @@ def get_rows(cells: DataFrame, keys: Iterable[str] | DataFrame) -> DataFrame:
     return cells.where(F.col("row_key").isin(key_list))
 
 
+# Most declared families fetched to the driver to check puts with an IN list; a table declares
+# a handful of families, and beyond this bound the check becomes a broadcast join.
+FAMILY_LIST_LIMIT = 10_000
+
+
 def classify_mutations(mutations: DataFrame, families: DataFrame, table: str) -> DataFrame:
     """The change log once per ``mut_id``, with ``reason`` null for a valid mutation.
 
     Valid: ``op`` exactly put, delete_column or delete_row; a put needs family, qualifier and
     value, and its family declared for ``table``; a delete_column needs family and qualifier.
+    The declared families of a table are few, so they become an ``IN`` list rather than a join
+    on ``family``, a key with so few values that a shuffle join on it would put almost every
+    mutation into one task.
     """
     unique = mutations.dropDuplicates(["mut_id"])
-    declared = (
-        families.where(F.col("table_name") == F.lit(table))
-        .select(F.col("family").alias("_declared_family"))
-        .distinct()
-    )
-    joined = unique.join(declared, unique["family"] == declared["_declared_family"], "left")
+    declared_df = families.where(F.col("table_name") == F.lit(table)).select("family").distinct()
+    declared = declared_df.limit(FAMILY_LIST_LIMIT + 1).collect()
+    if len(declared) <= FAMILY_LIST_LIMIT:
+        names = [r["family"] for r in declared if r["family"] is not None]
+        is_declared = F.col("family").isin(names) if names else F.lit(False)
+        checked = unique.withColumn("_declared", is_declared)
+    else:
+        flags = declared_df.select(F.col("family").alias("_family"), F.lit(True).alias("_declared"))
+        checked = unique.join(F.broadcast(flags), unique["family"] == flags["_family"], "left").drop("_family")
     op = F.col("op")
     reason = (
         F.when(~op.isin(PUT, DELETE_COLUMN, DELETE_ROW), F.lit("unknown op"))
         .when((op == PUT) & F.col("family").isNull(), F.lit("put without family"))
         .when((op == PUT) & F.col("qualifier").isNull(), F.lit("put without qualifier"))
         .when((op == PUT) & F.col("value").isNull(), F.lit("put without value"))
-        .when((op == PUT) & F.col("_declared_family").isNull(), F.lit("family not declared"))
+        .when((op == PUT) & ~F.coalesce(F.col("_declared"), F.lit(False)), F.lit("family not declared"))
         .when((op == DELETE_COLUMN) & (F.col("family").isNull() | F.col("qualifier").isNull()),
               F.lit("delete_column without family or qualifier"))
     )
-    return joined.select(
+    return checked.select(
         "mut_id", "op", "row_key", "family", "qualifier", "value", "mut_ts", reason.alias("reason")
     )
 

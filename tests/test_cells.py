@@ -194,3 +194,20 @@ def test_key_at_and_large_offsets(spark, out):
         assert ops.page(cells, 5000, 0, f"{out}/p3").count() == 0
     finally:
         ops.BROADCAST_KEY_LIMIT = old_limit
+
+
+def test_family_check_same_with_join(spark, families):
+    t = dt.datetime(2018, 7, 1)
+    muts = spark.createDataFrame([
+        (1, "put", "1", "people", "age", "1", t), (2, "put", "1", "legacy", "x", "1", t),
+        (3, "put", "1", None, "x", "1", t), (4, "delete_row", "1", None, None, None, t),
+    ], MUT_SCHEMA)
+    listed = sorted(tuple(r) for r in ops.classify_mutations(muts, families, "demo:people").collect())
+    old = ops.FAMILY_LIST_LIMIT
+    ops.FAMILY_LIST_LIMIT = 0
+    try:
+        joined = sorted(tuple(r) for r in ops.classify_mutations(muts, families, "demo:people").collect())
+    finally:
+        ops.FAMILY_LIST_LIMIT = old
+    assert listed == joined
+    assert [r[-1] is None for r in listed] == [True, False, False, True]
