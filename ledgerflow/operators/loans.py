@@ -87,21 +87,30 @@ def _expand(loans: DataFrame, first: Column, last: Column, keep: list[str]) -> D
     )
 
 
+# Tasks per input split when loans are spread before expansion: every loan line becomes up
+# to hundreds of bills, so each input split's output is cut into this many tasks.
+SPREAD_PER_INPUT = 4
+
+
 def spread(loans: DataFrame, partitions: int | None = None) -> DataFrame:
     """Spread loans over many tasks before they are expanded into bills.
 
     Spark sizes tasks by input bytes, but every loan line becomes up to hundreds of bills, so a
     few kilobytes of loans would otherwise produce millions of rows in one task. Loans are
-    hashed on ``loan_id`` into ``partitions`` tasks (default: twice the cluster's cores, at
-    least ``spark.sql.shuffle.partitions``); 0 keeps the input partitioning. The shuffle moves
-    only the loans, a small fraction of the bills they produce.
+    hashed on ``loan_id`` into ``partitions`` tasks; by default at least twice the cluster's
+    cores, at least ``spark.sql.shuffle.partitions``, and ``SPREAD_PER_INPUT`` times the input
+    splits, so the task count grows with the data. 0 keeps the input partitioning. The shuffle
+    moves only the loans, a small fraction of the bills they produce.
     """
     if partitions == 0:
         return loans
     if partitions is None:
         spark = loans.sparkSession
-        partitions = max(2 * spark.sparkContext.defaultParallelism,
-                         int(spark.conf.get("spark.sql.shuffle.partitions")))
+        partitions = max(
+            2 * spark.sparkContext.defaultParallelism,
+            int(spark.conf.get("spark.sql.shuffle.partitions")),
+            SPREAD_PER_INPUT * loans.rdd.getNumPartitions(),
+        )
     if "loan_id" in loans.columns:
         return loans.repartition(partitions, "loan_id")
     return loans.repartition(partitions)
