@@ -179,26 +179,31 @@ class BarStore:
         except AnalysisException:
             return self.spark.createDataFrame([], schema)
 
-    def _committed(self, version: int | None = None) -> DataFrame:
-        commits = self._read(self.commits_path, STORE_COMMIT_SCHEMA)
-        if version is not None:
-            commits = commits.where(F.col("version") <= F.lit(version))
-        return commits.groupBy("version").agg(F.min_by("tag", "committed_ms").alias("tag"))
-
-    def merged_files(self) -> DataFrame:
+    def commits(self) -> dict[int, str]:
+        """Committed versions and their tags (one entry per completed merge, so a short list)."""
+        rows = self._read(self.commits_path, STORE_COMMIT_SCHEMA).orderBy("committed_ms").collect()
+        found: dict[int, str] = {}
+        for row in rows:
+            found.setdefault(row["version"], row["tag"])
+        return found
+
+    def merged_files(self, commits: dict[int, str] | None = None) -> DataFrame:
         """Files merged so far, with the version that took them in."""
+        tags = list((self.commits() if commits is None else commits).values())
         merged = self._read(self.merged_path, MERGED_FILES_SCHEMA)
-        return merged.join(self._committed(), ["version", "tag"], "left_semi").select("src_file", "version")
+        return merged.where(F.col("tag").isin(tags)).select("src_file", "version")
 
     def committed_version(self) -> int | None:
         """The latest version whose merge completed."""
-        return self._committed().agg(F.max("version").alias("v")).first()["v"]
+        return max(self.commits(), default=None)
 
-    def current(self, version: int | None = None) -> DataFrame:
+    def current(self, version: int | None = None, commits: dict[int, str] | None = None) -> DataFrame:
         """The current bars as of ``version`` (default: the latest committed one)."""
+        commits = self.commits() if commits is None else commits
+        tags = [tag for v, tag in commits.items() if version is None or v <= version]
         live = (
             self._read(self.manifest_path, MANIFEST_SCHEMA)
-            .join(self._committed(version), ["version", "tag"], "left_semi")
+            .where(F.col("tag").isin(tags))
             .groupBy("day").agg(F.max_by("tag", "version").alias("version"))
         )
         stored = self._read(self.bars_path, STORED_BAR_SCHEMA)
@@ -225,15 +230,16 @@ class BarStore:
 
     def merge(self, lines: DataFrame) -> int | None:
         """Merge the tick lines of files not merged before; returns the new version, if any."""
-        base = self.committed_version()
-        new_lines = lines.join(self.merged_files().select("src_file"), "src_file", "left_anti").persist()
+        commits = self.commits()
+        base = max(commits, default=None)
+        new_lines = lines.join(self.merged_files(commits).select("src_file"), "src_file", "left_anti").persist()
         try:
             new_files = new_lines.select("src_file").distinct()
             if new_files.isEmpty():
                 return None
             delta = ops.daily_bars(tick_lines_to_ticks(new_lines)[0])
             touched = delta.select("day").distinct()
-            stored = self.current(base).join(touched, "day", "left_semi")
+            stored = self.current(base, commits).join(touched, "day", "left_semi")
             combined = ops.combine_bars(stored.unionByName(delta))
             return self._commit(combined, new_files, base)
         finally:
@@ -241,10 +247,11 @@ class BarStore:
 
     def compact(self) -> int | None:
         """Rewrite every day's current bars under one new version, so reads list fewer folders."""
-        base = self.committed_version()
+        commits = self.commits()
+        base = max(commits, default=None)
         if base is None:
             return None
-        return self._commit(self.current(base), None, base)
+        return self._commit(self.current(base, commits), None, base)
 
 
 def stock_bar_incremental_merge(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
