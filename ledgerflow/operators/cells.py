@@ -187,7 +187,8 @@ def get_rows(cells: DataFrame, keys: Iterable[str] | DataFrame) -> DataFrame:
 
 
 # Most declared families fetched to the driver to check puts with an IN list; a table declares
-# a handful of families, and beyond this bound the check becomes a broadcast join.
+# a handful of families. Beyond this bound the family key has many values and the check is an
+# ordinary join.
 FAMILY_LIST_LIMIT = 10_000
 
 
@@ -209,7 +210,7 @@ def classify_mutations(mutations: DataFrame, families: DataFrame, table: str) ->
         checked = unique.withColumn("_declared", is_declared)
     else:
         flags = declared_df.select(F.col("family").alias("_family"), F.lit(True).alias("_declared"))
-        checked = unique.join(F.broadcast(flags), unique["family"] == flags["_family"], "left").drop("_family")
+        checked = unique.join(flags, unique["family"] == flags["_family"], "left").drop("_family")
     op = F.col("op")
     reason = (
         F.when(~op.isin(PUT, DELETE_COLUMN, DELETE_ROW), F.lit("unknown op"))
