@@ -105,20 +105,24 @@ def preview_batch(batch: DataFrame, batch_id: int, rows: int = PREVIEW_ROWS) ->
 
 BATCH_LOG_SCHEMA = T.StructType(
     [
-        T.StructField("batch", T.LongType()),
         T.StructField("attempt", T.StringType()),
         T.StructField("logged_ms", T.LongType()),
+        T.StructField("batch", T.LongType()),
     ]
 )
 
 
+LOG_ENTRY_SCHEMA = T.StructType(BATCH_LOG_SCHEMA.fields[:2])
+
+
 class BatchFolders:
     """Exactly-once micro-batch output without overwriting anything.
 
     Batch ``n`` is written to ``<output>/batch=<n>/attempt=<id>`` and then logged in
-    ``<output>/_batches``. A batch replayed after a restart finds its log row and writes nothing;
-    a batch whose writer died before logging is written again under a new attempt, and readers
-    only take logged attempts (the first logged one per batch).
+    ``<output>/_batches/batch=<n>``. A batch replayed after a restart finds its log folder and
+    writes nothing (checking reads only that batch's folder, so the cost does not grow with the
+    stream's age); a batch whose writer died before logging is written again under a new
+    attempt, and readers only take logged attempts (the first logged one per batch).
     """
 
     def __init__(self, spark: SparkSession, output: str):
@@ -133,7 +137,11 @@ class BatchFolders:
             return self.spark.createDataFrame([], BATCH_LOG_SCHEMA)
 
     def is_logged(self, batch_id: int) -> bool:
-        return not self.log().where(F.col("batch") == F.lit(batch_id)).isEmpty()
+        try:
+            entry = self.spark.read.schema(LOG_ENTRY_SCHEMA).parquet(f"{self.log_path}/batch={batch_id}")
+        except AnalysisException:
+            return False
+        return not entry.isEmpty()
 
     def write(self, batch: DataFrame, batch_id: int) -> bool:
         """Write and log one micro-batch unless it is logged already; True when written."""
@@ -141,8 +149,8 @@ class BatchFolders:
             return False
         attempt = uuid.uuid4().hex[:12]
         batch.write.mode("errorifexists").parquet(f"{self.output}/batch={batch_id}/attempt={attempt}")
-        self.spark.createDataFrame([(batch_id, attempt, epoch_millis())], BATCH_LOG_SCHEMA) \
-            .coalesce(1).write.mode("append").parquet(self.log_path)
+        self.spark.createDataFrame([(attempt, epoch_millis())], LOG_ENTRY_SCHEMA) \
+            .coalesce(1).write.mode("append").parquet(f"{self.log_path}/batch={batch_id}")
         return True
 
     def read(self, schema: T.StructType) -> DataFrame:
