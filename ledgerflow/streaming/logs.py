@@ -112,6 +112,7 @@ BATCH_LOG_SCHEMA = T.StructType(
 )
 
 
+# One log entry: the attempt that completed and when; the batch number is its folder name.
 LOG_ENTRY_SCHEMA = T.StructType(BATCH_LOG_SCHEMA.fields[:2])
 
 
