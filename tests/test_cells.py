@@ -7,6 +7,7 @@ from ledgerflow.operators import cells as ops
 from ledgerflow.plans import cells as plans
 
 T0 = dt.datetime(2018, 1, 1)
+# Cells of a made-up people table.
 PEOPLE = [
     ("1", "name", "甲"), ("1", "sex", "女"), ("1", "age", "30"), ("1", "height", "165"),
     ("2", "name", "乙"), ("2", "sex", "男"), ("2", "age", "41"), ("2", "height", "180"),

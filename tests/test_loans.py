@@ -9,6 +9,7 @@ from ledgerflow.sources.loans import loan_lines_to_loans
 from tests.conftest import lines_df
 
 D = dt.date
+# Loan lines made up for the tests.
 SAMPLE = ["a 400000 6.5 30 9-20-2015", "b 400000 4.5 20 2-10-2000", "c 400000 3.0 10 4-19-1990"]
 
 

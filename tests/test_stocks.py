@@ -5,6 +5,7 @@ from ledgerflow.plans import stocks as plans
 from ledgerflow.sources.ticks import tick_lines_to_ticks, parse_ticks
 from tests.conftest import lines_df
 
+# Tick lines made up for the tests; ODD holds deliberately malformed ones.
 TICKS = [
     "STOCK_NAME,TS,OPEN,PRICE,CHANGE,VOLUME,AMOUNT",
     "AAA,20180206093000,10.0,10.5,0.5,100,1050",

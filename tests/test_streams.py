@@ -8,6 +8,7 @@ from ledgerflow.streaming import logs as stream
 T0 = dt.datetime(2018, 2, 6, 0, 0, 0)
 
 
+# Log lines in these tests are made up.
 def log_rows(start, values, host="h1", step_ms=100):
     return [(start + i, host, T0 + dt.timedelta(milliseconds=(start + i) * step_ms), v) for i, v in enumerate(values)]
 
