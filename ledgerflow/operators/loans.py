@@ -10,8 +10,9 @@ For a loan of amount ``P`` at ``R`` percent a year over ``Y`` years, starting on
   short months (31 January gives 29 February, then 31 March).
 
 Nothing is rounded and the last bill is not adjusted. Bills are computed from loan columns with
-plain column arithmetic, so expanding a loan is a narrow ``explode`` in the same stage as the
-scan: no shuffle. Searches by due date solve for the period instead of expanding every loan.
+plain column arithmetic, so expanding a loan is a narrow ``explode``; the only shuffle moves the
+loans over more tasks first (:func:`spread`), never the bills. Searches by due date solve for the
+period instead of expanding every loan.
 """
 
 from __future__ import annotations
@@ -25,7 +26,6 @@ from ledgerflow.functions.dates import mdy_text
 from ledgerflow.functions.numbers import cast_is_java_text, java_double_text
 
 BILL_COLUMNS = ["due_date", "principal", "payment", "interest"]
-KEYED_BILL_COLUMNS = ["loan_id", "borrower", "period", *BILL_COLUMNS]
 
 
 def _n() -> Column:
