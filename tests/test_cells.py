@@ -212,3 +212,8 @@ def test_family_check_same_with_join(spark, families):
         ops.FAMILY_LIST_LIMIT = old
     assert listed == joined
     assert [r[-1] is None for r in listed] == [True, False, False, True]
+
+
+def test_key_at_without_keys(spark, out):
+    empty = spark.createDataFrame([], "row_key string")
+    assert ops.key_at(empty, 1, f"{out}/none") is None
