@@ -33,18 +33,17 @@ BAR_SCHEMA = T.StructType(
 )
 
 MERGED_FILES_SCHEMA = T.StructType(
-    [T.StructField("src_file", T.StringType()), T.StructField("version", T.LongType()),
-     T.StructField("tag", T.StringType())]
-)
-
-MANIFEST_SCHEMA = T.StructType(
-    [T.StructField("day", T.StringType()), T.StructField("version", T.LongType()),
-     T.StructField("tag", T.StringType())]
+    [T.StructField("src_file", T.StringType()), T.StructField("version", T.LongType())]
 )
 
 STORE_COMMIT_SCHEMA = T.StructType(
-    [T.StructField("version", T.LongType()), T.StructField("tag", T.StringType()),
-     T.StructField("committed_ms", T.LongType())]
+    [
+        T.StructField("version", T.LongType()),
+        T.StructField("tag", T.StringType()),
+        T.StructField("committed_ms", T.LongType()),
+        T.StructField("days", T.ArrayType(T.StringType())),
+        T.StructField("files", T.ArrayType(T.StringType())),
+    ]
 )
 
 # Stored bars: the bar columns plus the version tag and day folder names, typed here so that
@@ -154,104 +153,106 @@ class BarStore:
     Layout under ``path`` (nothing is ever overwritten or deleted):
 
     * ``bars/version=<tag>/day=<d>/``: the bars of the days one merge rewrote (Parquet);
-    * ``manifest``: ``day, version, tag`` rows, one per day a merge rewrote;
-    * ``merged_files``: ``src_file, version, tag`` rows naming the files a merge took in;
-    * ``commits``: ``version, tag`` rows, appended last: a merge counts once its row is there.
+    * ``commits``: one row per completed merge: ``version, tag``, the ``days`` it rewrote and the
+      ``files`` it took in. Appending this row is the merge's commit.
 
     The current bars of a day are those of the latest committed version that rewrote the day.
     A merge reads only files not merged before, aggregates their ticks into partial bars,
     combines them with the current bars of the same days (minimum open, maximum price, added
     volume and turnover) and writes those days under a new tag. A merge that dies before its
-    commit row leaves rows and folders that no reader takes, and is simply redone.
+    commit row leaves a folder that no reader takes, and is simply redone.
     """
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path.rstrip("/")
         self.bars_path = f"{self.path}/bars"
-        self.manifest_path = f"{self.path}/manifest"
-        self.merged_path = f"{self.path}/merged_files"
         self.commits_path = f"{self.path}/commits"
 
-    def _read(self, path: str, schema: T.StructType) -> DataFrame:
+    def commits(self) -> list:
+        """Completed merges in version order (one row per merge, so a short list)."""
         try:
-            return self.spark.read.schema(schema).parquet(path)
+            table = self.spark.read.schema(STORE_COMMIT_SCHEMA).parquet(self.commits_path)
         except AnalysisException:
-            return self.spark.createDataFrame([], schema)
-
-    def commits(self) -> dict[int, str]:
-        """Committed versions and their tags (one entry per completed merge, so a short list)."""
-        rows = self._read(self.commits_path, STORE_COMMIT_SCHEMA).orderBy("committed_ms").collect()
-        found: dict[int, str] = {}
-        for row in rows:
-            found.setdefault(row["version"], row["tag"])
-        return found
+            return []
+        first: dict[int, object] = {}
+        for row in table.orderBy("committed_ms").collect():
+            first.setdefault(row["version"], row)
+        return [first[v] for v in sorted(first)]
 
-    def merged_files(self, commits: dict[int, str] | None = None) -> DataFrame:
+    def merged_files(self) -> DataFrame:
         """Files merged so far, with the version that took them in."""
-        tags = list((self.commits() if commits is None else commits).values())
-        merged = self._read(self.merged_path, MERGED_FILES_SCHEMA)
-        return merged.where(F.col("tag").isin(tags)).select("src_file", "version")
+        rows = [(f, c["version"]) for c in self.commits() for f in (c["files"] or [])]
+        return self.spark.createDataFrame(rows, MERGED_FILES_SCHEMA)
 
     def committed_version(self) -> int | None:
         """The latest version whose merge completed."""
-        return max(self.commits(), default=None)
+        commits = self.commits()
+        return commits[-1]["version"] if commits else None
 
-    def current(self, version: int | None = None, commits: dict[int, str] | None = None) -> DataFrame:
-        """The current bars as of ``version`` (default: the latest committed one)."""
+    def current(self, version: int | None = None, commits: list | None = None,
+                days: list[str] | None = None) -> DataFrame:
+        """The current bars as of ``version`` (default: the latest), optionally of some days only."""
         commits = self.commits() if commits is None else commits
-        tags = [tag for v, tag in commits.items() if version is None or v <= version]
-        live = (
-            self._read(self.manifest_path, MANIFEST_SCHEMA)
-            .where(F.col("tag").isin(tags))
-            .groupBy("day").agg(F.max_by("tag", "version").alias("version"))
-        )
-        stored = self._read(self.bars_path, STORED_BAR_SCHEMA)
-        return stored.join(live, ["day", "version"], "left_semi").select(*BAR_COLUMNS)
-
-    def _commit(self, bars: DataFrame, files: DataFrame | None, base: int | None) -> int:
+        live: dict[str, str] = {}
+        for c in commits:
+            if version is None or c["version"] <= version:
+                for day in c["days"] or []:
+                    live[day] = c["tag"]
+        if days is not None:
+            live = {d: t for d, t in live.items() if d in set(days)}
+        if not live:
+            return self.spark.createDataFrame([], BAR_SCHEMA)
+        stored = self._stored().where(F.col("day").isin(list(live)))
+        pairs = self.spark.createDataFrame(sorted(live.items()), "day string, version string")
+        return stored.join(pairs, ["day", "version"], "left_semi").select(*BAR_COLUMNS)
+
+    def _stored(self) -> DataFrame:
+        return self.spark.read.schema(STORED_BAR_SCHEMA).parquet(self.bars_path)
+
+    def _commit(self, bars: DataFrame, days: list[str], files: list[str], base: int | None) -> int:
+        """Write the bars of ``days`` under a new tag, then append the commit row."""
         version = (base or 0) + 1
         tag = f"{version:06d}-{uuid.uuid4().hex[:12]}"
-        # One file per day: a day's bars are one row per symbol.
-        bars = bars.repartition("day").persist()
-        try:
-            bars.write.mode("errorifexists").partitionBy("day").parquet(f"{self.bars_path}/version={tag}")
-            bars.select("day").distinct().select(
-                "day", F.lit(version).cast("long").alias("version"), F.lit(tag).alias("tag")
-            ).write.mode("append").parquet(self.manifest_path)
-        finally:
-            bars.unpersist()
-        if files is not None:
-            files.select("src_file", F.lit(version).cast("long").alias("version"), F.lit(tag).alias("tag")) \
-                .write.mode("append").parquet(self.merged_path)
-        self.spark.createDataFrame([(version, tag, epoch_millis())], STORE_COMMIT_SCHEMA) \
-            .coalesce(1).write.mode("append").parquet(self.commits_path)
+        bars.write.mode("errorifexists").partitionBy("day").parquet(f"{self.bars_path}/version={tag}")
+        self.spark.createDataFrame([(version, tag, epoch_millis(), sorted(days), sorted(files))],
+                                   STORE_COMMIT_SCHEMA).coalesce(1).write.mode("append").parquet(self.commits_path)
         return version
 
+    @staticmethod
+    def _by_day(bars: DataFrame) -> DataFrame:
+        """Combined bars, grouped on data already hashed by day: one shuffle, one file per day."""
+        return ops.combine_bars(bars.repartition("day"))
+
     def merge(self, lines: DataFrame) -> int | None:
         """Merge the tick lines of files not merged before; returns the new version, if any."""
         commits = self.commits()
-        base = max(commits, default=None)
-        new_lines = lines.join(self.merged_files(commits).select("src_file"), "src_file", "left_anti").persist()
+        base = commits[-1]["version"] if commits else None
+        done = [f for c in commits for f in (c["files"] or [])]
+        new_lines = lines.where(~F.col("src_file").isin(done)) if done else lines
+        new_lines = new_lines.persist()
         try:
-            new_files = new_lines.select("src_file").distinct()
-            if new_files.isEmpty():
+            files = [r["src_file"] for r in new_lines.select("src_file").distinct().collect()]
+            if not files:
                 return None
-            delta = ops.daily_bars(tick_lines_to_ticks(new_lines)[0])
-            touched = delta.select("day").distinct()
-            stored = self.current(base, commits).join(touched, "day", "left_semi")
-            combined = ops.combine_bars(stored.unionByName(delta))
-            return self._commit(combined, new_files, base)
+            delta = ops.daily_bars(tick_lines_to_ticks(new_lines)[0]).persist()
+            try:
+                touched = [r["day"] for r in delta.select("day").distinct().collect()]
+                stored = self.current(base, commits, touched)
+                return self._commit(self._by_day(stored.unionByName(delta)), touched, files, base)
+            finally:
+                delta.unpersist()
         finally:
             new_lines.unpersist()
 
     def compact(self) -> int | None:
         """Rewrite every day's current bars under one new version, so reads list fewer folders."""
         commits = self.commits()
-        base = max(commits, default=None)
-        if base is None:
+        if not commits:
             return None
-        return self._commit(self.current(base, commits), None, base)
+        base = commits[-1]["version"]
+        days = sorted({d for c in commits for d in (c["days"] or [])})
+        return self._commit(self._by_day(self.current(base, commits)), days, [], base)
 
 
 def stock_bar_incremental_merge(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:

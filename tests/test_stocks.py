@@ -95,8 +95,7 @@ def test_bar_store_rewrites_only_touched_days(spark, out):
     store = plans.BarStore(spark, out)
     store.merge(first)
     store.merge(later)
-    manifest = store._read(store.manifest_path, plans.MANIFEST_SCHEMA)
-    assert sorted((r["day"], r["version"]) for r in manifest.collect()) == [("20180206", 1), ("20180207", 2)]
+    assert [(c["version"], c["days"]) for c in store.commits()] == [(1, ["20180206"]), (2, ["20180207"])]
     before = sorted(tuple(r) for r in store.current().collect())
     assert store.compact() == 3
     assert sorted(tuple(r) for r in store.current().collect()) == before
