@@ -229,7 +229,8 @@ def packed_text(bills: Column) -> Column:
     return F.when(all_plain, fast).otherwise(exact)
 
 
-def unpack_bills(packed: DataFrame, text_col: str = "bills", keep: list[str] | tuple[str, ...] = ("loan_id",)) -> DataFrame:
+def unpack_bills(packed: DataFrame, text_col: str = "bills",
+                 keep: list[str] | tuple[str, ...] = ("loan_id",)) -> DataFrame:
     """Packed schedule text back to one row per bill, with ``period`` from its position.
 
     A bill's text is never empty, so the empty tail after the last ``!`` (and an empty text)

@@ -200,7 +200,6 @@ def run_cell_totals(spark: SparkSession, cells: DataFrame, declared: DataFrame,
     return put_cells
 
 
-
 def cell_totals_job(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
     """Runs the totals job against a result table in a new folder; returns the cells put."""
     output = output or run_folder(spark, "cell_totals_job")
