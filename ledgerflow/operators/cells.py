@@ -5,9 +5,10 @@ stored cell version; a cell is absent rather than null. Only the latest version
 ``cell_ts``) of each ``row_key, family, qualifier`` counts. Column names are
 ``family:qualifier``, split at the first colon.
 
-Every operation is a pure DataFrame transform: selects and pages are filters, aggregations and
-semi joins; puts and deletes are anti joins and unions over the cell key. Nothing is collected;
-callers write the result to a new location with an ordinary Spark writer.
+Every operation is a DataFrame transform: selects and pages are filters, aggregations and semi
+joins; puts and deletes are anti joins and unions over the cell key. Only bounded metadata
+reaches the driver (a table's declared family names, one count per file when locating a page
+boundary). Callers write results to a new location with an ordinary Spark writer.
 """
 
 from __future__ import annotations
