@@ -62,3 +62,15 @@ def test_batch_preview_keeps_first_ten(spark):
 def test_stream_pattern():
     assert stream.stream_pattern("/a/log_lines.parquet") == "/a/log_lines.parque[t]"
     assert stream.stream_pattern("/a/b/*") == "/a/b/*"
+
+
+def test_batch_folders_ignore_unlogged_attempts(spark, out):
+    folders = stream.BatchFolders(spark, f"{out}/o")
+    first = spark.createDataFrame(log_rows(0, ["error a"]), LOG_LINE_SCHEMA)
+    assert folders.write(first, 0) is True
+    assert folders.write(first, 0) is False
+    # an attempt whose writer died before logging it
+    spark.createDataFrame(log_rows(1, ["error b"]), LOG_LINE_SCHEMA).write.parquet(f"{out}/o/batch=1/attempt=dead")
+    assert [r["line_id"] for r in folders.read(LOG_LINE_SCHEMA).collect()] == [0]
+    assert folders.write(spark.createDataFrame(log_rows(1, ["error b"]), LOG_LINE_SCHEMA), 1) is True
+    assert sorted(r["line_id"] for r in folders.read(LOG_LINE_SCHEMA).collect()) == [0, 1]
