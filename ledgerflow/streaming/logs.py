@@ -179,8 +179,13 @@ def run_error_watch(spark: SparkSession, source: str, output: str, checkpoint: s
     folders = BatchFolders(spark, output)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        if folders.write(batch, batch_id) and preview is not None:
-            preview(batch, batch_id)
+        # Kept for the write and the preview, so the micro-batch is read from its source once.
+        batch = batch.persist()
+        try:
+            if folders.write(batch, batch_id) and preview is not None:
+                preview(batch, batch_id)
+        finally:
+            batch.unpersist()
 
     query = (
         matches.writeStream.foreachBatch(write_batch)
