@@ -232,3 +232,16 @@ def test_searches_bind_parameters(spark, out):
     assert plans.run_borrower_report(spark, f"{out}/packed", "o'neil", f"{out}/r1").count() == 1
     assert plans.run_borrower_report(spark, f"{out}/packed", "x'OR'1'='1", f"{out}/r2").count() == 1
     assert plans.run_borrower_report(spark, f"{out}/packed", "'OR'1'='1", f"{out}/r3").count() == 0
+
+
+def test_inferred_bill_schema_reads_whole_amounts_as_double(spark, out):
+    import os
+    from ledgerflow.sources.records import read_bills_json_inferred
+    os.makedirs(f"{out}/bills", exist_ok=True)
+    with open(f"{out}/bills/part-0.json", "w", encoding="utf-8") as fh:
+        fh.write('{"monthCapital":400000,"monthInterest":0,"monthOnBill":"10-20-2015","monthPrincipal":400000}\n')
+        fh.write('{"monthCapital":1.5,"monthInterest":0.5,"monthOnBill":"10-21-2015","monthPrincipal":1.0}\n')
+    df = read_bills_json_inferred(spark, f"{out}/bills")
+    assert dict(df.dtypes) == {"monthCapital": "double", "monthInterest": "double", "monthOnBill": "string",
+                               "monthPrincipal": "double"}
+    assert sorted(r["monthCapital"] for r in df.collect()) == [1.5, 400000.0]
