@@ -113,6 +113,9 @@ def test_mutations(spark, cells, families):
     assert upserted.count() == 12
     assert ops.upsert(upserted, valid).exceptAll(upserted).count() == 0
     assert ops.delete_rows(latest, valid).count() == 7
+    once = ops.delete_rows(ops.delete_columns(latest, valid), valid)
+    twice = ops.delete_rows(ops.delete_columns(once, valid), valid)
+    assert twice.exceptAll(once).count() == 0 and once.exceptAll(twice).count() == 0
     assert keys_of(ops.delete_columns(latest, valid)) == ["1", "10", "2"]
     applied = {(r["row_key"], r["qualifier"]): r for r in ops.apply_mutations(latest, valid).collect()}
     assert ("2", "name") not in applied and applied[("2", "age")]["value"] == "50"
