@@ -12,7 +12,7 @@ from dataclasses import dataclass
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.clustering import LDA, LocalLDAModel
-from pyspark.ml.feature import CountVectorizer, CountVectorizerModel
+from pyspark.ml.feature import CountVectorizerModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -55,11 +55,31 @@ def vocabulary_counts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     )
 
 
+def fixed_vocabulary(corpus: DataFrame, settings: TopicSettings) -> list[str]:
+    """The model vocabulary in a repeatable order: by total occurrences, then by term.
+
+    Terms must appear in at least ``min_df`` documents (a count, or a fraction when below 1).
+    At most ``vocab_size`` terms are kept, so the list the model holds is bounded.
+    """
+    exploded = corpus.select(F.monotonically_increasing_id().alias("_doc"), F.explode(TOKENS).alias("term"))
+    counts = exploded.groupBy("term", "_doc").agg(F.count(F.lit(1)).alias("n")).groupBy("term").agg(
+        F.sum("n").alias("occurrences"), F.count(F.lit(1)).alias("docs"))
+    min_docs = settings.min_df
+    if min_docs < 1:
+        min_docs = min_docs * corpus.count()
+    ranked = counts.where(F.col("docs") >= F.lit(min_docs)).orderBy(F.desc("occurrences"), F.asc("term"))
+    return [r["term"] for r in ranked.limit(settings.vocab_size).collect()]
+
+
 def train(docs: DataFrame, settings: TopicSettings = TopicSettings(), text_col: str = "text") -> PipelineModel:
-    """Fit term counting and LDA on the documents with at least one token."""
+    """Fit LDA on the term counts of the documents with at least one token.
+
+    The vocabulary is fixed first (:func:`fixed_vocabulary`), so with the same seed a rerun on
+    the same data gives the same model.
+    """
     corpus = tokenized(docs, text_col)
-    vectorizer = CountVectorizer(inputCol=TOKENS, outputCol=COUNTS, vocabSize=settings.vocab_size,
-                                 minDF=settings.min_df)
+    vectorizer = CountVectorizerModel.from_vocabulary(fixed_vocabulary(corpus, settings), inputCol=TOKENS,
+                                                      outputCol=COUNTS)
     lda = LDA(k=settings.k, maxIter=settings.max_iter, seed=settings.seed, optimizer=settings.optimizer,
               featuresCol=COUNTS, topicDistributionCol=DIST,
               subsamplingRate=settings.subsampling_rate)
