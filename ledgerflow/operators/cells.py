@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ledgerflow.schemas import CELL_COLUMNS, CELL_KEY
-from ledgerflow.session import run_folder
+from ledgerflow.session import default_parallelism, run_folder
 
 # Mutation operations a change log may carry.
 PUT, DELETE_COLUMN, DELETE_ROW = "put", "delete_column", "delete_row"
@@ -105,7 +105,7 @@ def key_at(keys: DataFrame, position: int, scratch: str | None = None) -> str |
     spark = keys.sparkSession
     if scratch is None:
         scratch = run_folder(spark, "row_keys")
-    parts = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    parts = max(default_parallelism(spark), int(spark.conf.get("spark.sql.shuffle.partitions")))
     keys.select("row_key").repartitionByRange(parts, "row_key").sortWithinPartitions("row_key") \
         .write.mode("errorifexists").parquet(scratch)
     stored = spark.read.parquet(scratch).withColumn("_file", F.input_file_name())

@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 
 from ledgerflow.functions.dates import mdy_text
 from ledgerflow.functions.numbers import cast_is_java_text, java_double_text
+from ledgerflow.session import default_parallelism, input_partitions
 
 BILL_COLUMNS = ["due_date", "principal", "payment", "interest"]
 
@@ -107,9 +108,9 @@ def spread(loans: DataFrame, partitions: int | None = None) -> DataFrame:
     if partitions is None:
         spark = loans.sparkSession
         partitions = max(
-            2 * spark.sparkContext.defaultParallelism,
+            2 * default_parallelism(spark),
             int(spark.conf.get("spark.sql.shuffle.partitions")),
-            SPREAD_PER_INPUT * loans.rdd.getNumPartitions(),
+            SPREAD_PER_INPUT * (input_partitions(loans) or 0),
         )
     if "loan_id" in loans.columns:
         return loans.repartition(partitions, "loan_id")

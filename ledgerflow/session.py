@@ -12,25 +12,50 @@ from __future__ import annotations
 import time
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
 
+def _context(spark: SparkSession):
+    """The session's SparkContext, or None for a remote (Spark Connect) session."""
+    try:
+        return spark.sparkContext
+    except Exception:
+        return None
+
+
 def shared_root(spark: SparkSession) -> str:
     """The shared folder for job outputs and checkpoints of this session."""
+    context = _context(spark)
     root = spark.conf.get(CHECKPOINT_CONF, None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
+    if not root and context is not None:
+        root = context.getCheckpointDir()
     if not root:
         warehouse = spark.conf.get("spark.sql.warehouse.dir")
         root = warehouse.rstrip("/") + "/_ledgerflow_checkpoints"
         spark.conf.set(CHECKPOINT_CONF, root)
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(root)
+    if context is not None and context.getCheckpointDir() is None:
+        context.setCheckpointDir(root)
     return root.rstrip("/")
 
 
+def default_parallelism(spark: SparkSession) -> int:
+    """The cluster's task slots (the shuffle partition setting when they are not visible)."""
+    context = _context(spark)
+    if context is not None:
+        return context.defaultParallelism
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def input_partitions(df: DataFrame) -> int | None:
+    """How many tasks read ``df`` before any shuffle, or None when that is not visible."""
+    try:
+        return df.rdd.getNumPartitions()
+    except Exception:
+        return None
+
+
 def run_folder(spark: SparkSession, name: str) -> str:
     """A fresh folder path for one run of a job; nothing exists there yet."""
     stamp = f"{int(time.time() * 1000)}-{uuid.uuid4().hex[:8]}"

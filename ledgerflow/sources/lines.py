@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerflow.session import default_parallelism, input_partitions
+
 
 def read_line_table(spark: SparkSession, path: str) -> DataFrame:
     """A Parquet table of lines: ``line_id, src_file, value``."""
@@ -36,8 +38,8 @@ def balanced(lines: DataFrame, min_partitions: int | None = None) -> DataFrame:
     A small one (a few files, a few row groups) would leave most cores idle while every line is
     parsed, so it is spread round-robin first; the shuffle then moves only a small input.
     """
-    spark = lines.sparkSession
-    wanted = min_partitions or spark.sparkContext.defaultParallelism
-    if lines.rdd.getNumPartitions() >= wanted:
+    wanted = min_partitions or default_parallelism(lines.sparkSession)
+    current = input_partitions(lines)
+    if current is None or current >= wanted:
         return lines
     return lines.repartition(wanted)
