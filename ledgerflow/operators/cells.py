@@ -326,6 +326,15 @@ def integer_text_total(values: DataFrame, label_col: str, value_col: str = "valu
     )
 
 
+def cells_as_rows(cells: DataFrame, qualifiers: list[str]) -> DataFrame:
+    """One row per row key with one column per listed qualifier (null when absent).
+
+    A pivot over known qualifier names, so Spark needs no pass to discover them; used to show a
+    result table's totals as one row.
+    """
+    return cells.groupBy("row_key").pivot("qualifier", qualifiers).agg(F.first("value"))
+
+
 def extend_families(spark: SparkSession, declared: DataFrame, table: str, families: Iterable[str]) -> DataFrame:
     """The requested families that ``table`` does not declare yet, with ``max_versions`` 1."""
     wanted = spark.createDataFrame([(table, f, 1) for f in dict.fromkeys(families)], FAMILY_SCHEMA)

@@ -49,7 +49,9 @@ class Published:
 
     def latest(self) -> tuple[int, str] | None:
         """``(version, folder)`` of the greatest committed version, or None."""
-        row = self.commits().orderBy(F.desc("version"), F.asc("committed_ms")).select("version", "folder").first()
+        row = self.commits().agg(
+            F.max_by(F.struct("version", "folder"), F.struct("version", -F.col("committed_ms"))).alias("c")
+        ).first()["c"]
         return None if row is None else (row["version"], row["folder"])
 
     def latest_version(self) -> int | None:

@@ -220,3 +220,9 @@ def test_family_check_same_with_join(spark, families):
 def test_key_at_without_keys(spark, out):
     empty = spark.createDataFrame([], "row_key string")
     assert ops.key_at(empty, 1, f"{out}/none") is None
+
+
+def test_totals_as_one_row(spark, cells, families, out):
+    put = plans.run_cell_totals(spark, cells, families, f"{out}/result")
+    row = ops.cells_as_rows(put, ["total_age", "total_height"]).collect()
+    assert [(r["row_key"], r["total_age"], r["total_height"]) for r in row] == [("1", "96", "345")]
