@@ -2,11 +2,13 @@
 text, tokenising. All of them are built-in Spark expressions, so they stay inside whole-stage
 code generation."""
 
-from ledgerflow.functions.dates import mdy_date, MDY_PATTERN
+from ledgerflow.functions.dates import MDY_PATTERN, mdy_date, mdy_parts_date, mdy_text
 from ledgerflow.functions.numbers import (
     DECIMAL_PATTERN,
     INTEGER_PATTERN,
+    cast_is_java_text,
     decimal_or_null,
+    finite,
     int32_or_null,
     java_double_text,
 )
@@ -16,10 +18,14 @@ __all__ = [
     "DECIMAL_PATTERN",
     "INTEGER_PATTERN",
     "MDY_PATTERN",
+    "cast_is_java_text",
     "decimal_or_null",
+    "finite",
     "int32_or_null",
     "java_double_text",
     "mdy_date",
+    "mdy_parts_date",
+    "mdy_text",
     "split_fields",
     "split_segments",
     "tokens",
