@@ -146,6 +146,7 @@ def run_loan_schedule_job(lines: DataFrame, bills_out: str, rejects_out: str,
 
     Each task writes its bills sorted into one file per due year, with no shuffle of the
     bills. Both folders must not exist: a rerun onto them fails and leaves them unchanged.
+    ``compression`` (such as ``gzip``) compresses the bill files; readers decompress them.
     """
     loans, rejects = loan_lines_to_loans(lines)
     bills = ops.amortize(loans, keep=(), partitions=partitions)
@@ -268,16 +269,18 @@ def loans_by_borrower(spark: SparkSession, tables_dir: str, borrower: str = "880
     return packed_loans(loans)
 
 
-def run_packed_schedule_job(lines: DataFrame, loans_out: str, rejects_out: str) -> DataFrame:
+def run_packed_schedule_job(lines: DataFrame, loans_out: str, rejects_out: str,
+                            compression: str | None = None) -> DataFrame:
     """One JSON object per valid loan with its packed bills text; rejects quarantined.
 
-    Fails if either folder exists. Returns the packed loans (bills as structs).
+    Fails if either folder exists. ``compression`` (such as ``gzip``) compresses the JSON files.
+    Returns the packed loans (bills as structs).
     """
     loans, rejects = loan_lines_to_loans(lines)
     packed = packed_loans(loans)
     records = to_json_fields(packed.withColumn("bills_text", ops.packed_text(F.col("bills"))),
                              PACKED_LOAN_JSON_FIELDS)
-    write_json_records(records, loans_out, mode="errorifexists")
+    write_json_records(records, loans_out, mode="errorifexists", compression=compression)
     write_json_records(rejects, rejects_out, mode="errorifexists")
     return packed
 
