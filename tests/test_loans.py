@@ -245,3 +245,9 @@ def test_inferred_bill_schema_reads_whole_amounts_as_double(spark, out):
     assert dict(df.dtypes) == {"monthCapital": "double", "monthInterest": "double", "monthOnBill": "string",
                                "monthPrincipal": "double"}
     assert sorted(r["monthCapital"] for r in df.collect()) == [1.5, 400000.0]
+
+
+def test_compressed_bill_archive_reads_back(spark, out):
+    plans.run_loan_schedule_job(lines_df(spark, SAMPLE), f"{out}/bills", f"{out}/rej", compression="gzip")
+    assert plans.read_written_bills(spark, f"{out}/bills").count() == 720
+    assert plans.run_bill_due_search(spark, f"{out}/bills", "10-20-2015", f"{out}/found").count() == 1
