@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerflow.functions.dates import mdy_date, mdy_text
-from ledgerflow.functions.text import split_fields
 from ledgerflow.operators import formats
 from ledgerflow.operators import loans as ops
 from ledgerflow.schemas import PACKED_LOAN_JSON_FIELDS, to_json_fields
@@ -43,9 +42,8 @@ def loan_line_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def loan_date_normalize(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The fifth field of every line with at least five fields, as a date or flagged invalid."""
-    fields = split_fields(F.col("value"), " ")
-    lines = loan_lines(spark, tables_dir).where(F.size(fields) >= 5)
-    text = F.get(fields, 4)
+    lines = loan_lines(spark, tables_dir).where(F.col("value").rlike(r"^([^ ]* ){4}"))
+    text = F.split_part(F.col("value"), F.lit(" "), F.lit(5))
     return lines.select(
         "line_id",
         text.alias("date_text"),
