@@ -213,6 +213,12 @@ def cell_totals_job(spark: SparkSession, tables_dir: str, output: str | None = N
     return run_cell_totals(spark, cell_store(spark, tables_dir), families(spark, tables_dir), f"{output}/result")
 
 
+def cell_totals_row(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
+    """The totals job's result row as one wide row: ``row_key, total_age, total_height``."""
+    put = cell_totals_job(spark, tables_dir, output)
+    return ops.cells_as_rows(put, ["total_age", "total_height"])
+
+
 class FamilyStore:
     """Declared column families kept as a Parquet folder that only ever grows.
 

@@ -97,3 +97,9 @@ SELECT '1' AS row_key, 'people' AS family, 'total_' || qualifier AS qualifier,
        CAST(sum(CAST(trim(value) AS BIGINT)) AS VARCHAR) AS value
 FROM latest WHERE family = 'people' AND qualifier IN ('age', 'height')
 GROUP BY qualifier"""
+
+CELL_TOTALS_ROW_SQL = "WITH " + LATEST_CTE + """
+SELECT '1' AS row_key,
+       CAST(sum(CAST(trim(value) AS BIGINT)) FILTER (WHERE qualifier = 'age') AS VARCHAR) AS total_age,
+       CAST(sum(CAST(trim(value) AS BIGINT)) FILTER (WHERE qualifier = 'height') AS VARCHAR) AS total_height
+FROM latest WHERE family = 'people' AND qualifier IN ('age', 'height')"""

@@ -37,6 +37,7 @@ CASES = {
     "tick_late_lines": (stocks.tick_late_lines, stocks_sql.TICK_LATE_LINES_SQL),
     "tick_header_lines": (stocks.tick_header_lines, stocks_sql.TICK_HEADER_LINES_SQL),
     "cell_totals_job": (cells.cell_totals_job, cells_sql.CELL_TOTALS_JOB_SQL),
+    "cell_totals_row": (cells.cell_totals_row, cells_sql.CELL_TOTALS_ROW_SQL),
     "cell_table_scan": (cells.cell_table_scan, cells_sql.CELL_TABLE_SCAN_SQL),
     "cell_qualifier_filter": (cells.cell_qualifier_filter, cells_sql.CELL_QUALIFIER_FILTER_SQL),
     "cell_row_page": (cells.cell_row_page, cells_sql.CELL_ROW_PAGE_SQL),
