@@ -26,7 +26,7 @@ def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
     """
     return spark.read.text(path).select(
         F.monotonically_increasing_id().alias("line_id"),
-        F.input_file_name().alias("src_file"),
+        F.col("_metadata.file_path").alias("src_file"),
         F.col("value"),
     )
 

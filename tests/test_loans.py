@@ -251,3 +251,14 @@ def test_compressed_bill_archive_reads_back(spark, out):
     plans.run_loan_schedule_job(lines_df(spark, SAMPLE), f"{out}/bills", f"{out}/rej", compression="gzip")
     assert plans.read_written_bills(spark, f"{out}/bills").count() == 720
     assert plans.run_bill_due_search(spark, f"{out}/bills", "10-20-2015", f"{out}/found").count() == 1
+
+
+def test_text_lines_name_their_file(spark, out):
+    import os
+    from ledgerflow.sources.lines import read_text_lines
+    os.makedirs(f"{out}/t", exist_ok=True)
+    for name in ["x.txt", "y.txt"]:
+        with open(f"{out}/t/{name}", "w", encoding="utf-8") as fh:
+            fh.write("a 1 1 1 1-1-2000\n")
+    files = sorted(r["src_file"].rsplit("/", 1)[-1] for r in read_text_lines(spark, f"{out}/t").collect())
+    assert files == ["x.txt", "y.txt"]
