@@ -74,3 +74,13 @@ def test_batch_folders_ignore_unlogged_attempts(spark, out):
     assert [r["line_id"] for r in folders.read(LOG_LINE_SCHEMA).collect()] == [0]
     assert folders.write(spark.createDataFrame(log_rows(1, ["error b"]), LOG_LINE_SCHEMA), 1) is True
     assert sorted(r["line_id"] for r in folders.read(LOG_LINE_SCHEMA).collect()) == [0, 1]
+
+
+def test_watch_reads_a_table_folder(spark, out):
+    from ledgerflow.plans import logs as log_plans
+    rows = log_rows(0, ["error 1", "ok", "terrors", "Error"])
+    spark.createDataFrame(rows, LOG_LINE_SCHEMA).repartition(2).write.parquet(f"{out}/tables/log_lines.parquet")
+    got = log_plans.error_log_stream_job(spark, f"{out}/tables", output=f"{out}/w")
+    assert sorted(r["line_id"] for r in got.collect()) == [0, 2]
+    everything = log_plans.stream_line_source(spark, f"{out}/tables", output=f"{out}/all")
+    assert everything.count() == 4
