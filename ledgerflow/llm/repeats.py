@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerflow.llm.words import Words, word_slices
+from ledgerflow.llm.words import Words, mix, word_slices
 
 WINDOW = 35
 ANCHOR = 8
@@ -38,7 +38,10 @@ def _sliding_min(values: np.ndarray, size: int) -> np.ndarray:
 
 
 def _anchors(words: Words, hashes: np.ndarray, window: int, anchor: int) -> tuple[np.ndarray, np.ndarray]:
-    """Each window's anchor hash, and the word at which it starts (the first, among equal ones)."""
+    """Each window's anchor hash, and the word at which it starts (the first, among equal ones).
+
+    Smallest hashes crowd near zero, so they are mixed again to fill the ranges of hashes evenly.
+    """
     groups, _ = words.windows(hashes, anchor)
     n = len(groups) - (window - anchor)
     if n <= 0:
@@ -50,7 +53,7 @@ def _anchors(words: Words, hashes: np.ndarray, window: int, anchor: int) -> tupl
         part = groups[first : last + window - anchor]
         keyed = (part & ~mask) | np.arange(len(part), dtype=np.uint64)
         places[first:last] = (_sliding_min(keyed, window - anchor + 1) & mask).astype(np.int64) + first
-    return groups[places], places
+    return mix(groups[places]), places
 
 
 def _deal(block: int, values: list[np.ndarray], parts: int) -> pa.Table:
