@@ -55,6 +55,23 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
+def range_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """One 64-bit hash for each of some consecutive byte ranges."""
+    out = np.empty(len(starts), np.uint64)
+    first = 0
+    while first < len(out):
+        base = starts[first]
+        last = max(first + 1, int(np.searchsorted(ends, base + HASH_BYTES, "right")))
+        part = data[base : ends[last - 1]]
+        up, down = BYTE_POWERS.get(len(part) + 1)
+        sums = np.zeros(len(part) + 1, np.uint64)
+        np.cumsum(BYTE_VALUES[part] * up[:-1], out=sums[1:])
+        a, b = starts[first:last] - base, ends[first:last] - base
+        out[first:last] = (sums[b] - sums[a]) * down[a]
+        first = last
+    return mix(out)
+
+
 @dataclass
 class Words:
     """Words of consecutive texts: byte ranges in ``data`` and the index of each word's text."""
@@ -75,19 +92,7 @@ class Words:
 
     def hashes(self) -> np.ndarray:
         """One 64-bit hash per word."""
-        out = np.empty(len(self.starts), np.uint64)
-        first = 0
-        while first < len(out):
-            base = self.starts[first]
-            last = max(first + 1, int(np.searchsorted(self.ends, base + HASH_BYTES, "right")))
-            part = self.data[base : self.ends[last - 1]]
-            up, down = BYTE_POWERS.get(len(part) + 1)
-            sums = np.zeros(len(part) + 1, np.uint64)
-            np.cumsum(BYTE_VALUES[part] * up[:-1], out=sums[1:])
-            a, b = self.starts[first:last] - base, self.ends[first:last] - base
-            out[first:last] = (sums[b] - sums[a]) * down[a]
-            first = last
-        return mix(out)
+        return range_hashes(self.data, self.starts, self.ends)
 
     def windows(self, hashes: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
         """Rabin-Karp hash of the ``size`` words from each word on, and whether one text holds them."""
