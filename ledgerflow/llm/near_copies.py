@@ -122,14 +122,15 @@ def _verify(similarity: float):
 
 
 def near_copies(docs: DataFrame, similarity: float = SIMILARITY, ngram: int = NGRAM, text: str = "text", id_column: str = "doc_id") -> DataFrame:
-    """One row per document: ``doc_id``, ``t`` (a hash of its text), ``class_id`` and ``n_links``.
+    """One row per document: ``doc_id``, ``class_id`` and ``n_links``, with ``t`` and ``root``.
 
     Two documents are linked when the sets of their ``ngram``-word windows have a Jaccard similarity
     of at least ``similarity``; ``n_links`` counts a document's partners, equal texts included.
     ``class_id`` is the smallest id among the documents that links connect. A text of fewer words is
     one n-gram as a whole. Texts that are null or have no word have no partners: their ``class_id``
-    is their own id. Ids may be null or repeat; every row is returned. Texts are told apart by a
-    64-bit hash. An empty table gives an empty result.
+    is their own id. Ids may be null or repeat; every row is returned. ``t`` is a 64-bit hash by
+    which texts are told apart, ``root`` that of one text of the class (null without words). An
+    empty table gives an empty result.
     """
     bands, rows = banding(similarity)
 
@@ -205,9 +206,26 @@ def near_copies(docs: DataFrame, similarity: float = SIMILARITY, ngram: int = NG
         .select("t", "first_id", F.coalesce("root", "t").alias("root"), (F.coalesce("n_links", F.lit(0)) + F.col("copies") - 1).alias("n_links"))
     )
     classes = by_text.groupBy("root").agg(F.min("first_id").alias("class_id"))
-    found = by_text.join(classes, "root").select("t", "class_id", "n_links")
+    found = by_text.join(classes, "root").select("t", "root", "class_id", "n_links")
     return signed.select("doc_id", "t").join(found, "t", "left").select(
-        "doc_id", "t", F.coalesce("class_id", "doc_id").alias("class_id"), F.coalesce("n_links", F.lit(0)).alias("n_links")
+        "doc_id", "t", "root", F.coalesce("class_id", "doc_id").alias("class_id"), F.coalesce("n_links", F.lit(0)).alias("n_links")
+    )
+
+
+def drop_near_copies(docs: DataFrame, similarity: float = SIMILARITY, ngram: int = NGRAM) -> DataFrame:
+    """``docs`` with one document of each class of near copies, the one with the smallest id.
+
+    Rows equal in id and text count as one. Texts without words are no copies and stay.
+    """
+    found = near_copies(docs, similarity, ngram).where("root is not null")
+    chosen = found.groupBy("root").agg(F.min(F.struct("doc_id", "t")).alias("one")).select("one.*")
+    row = F.xxhash64("doc_id", "t")
+    marked = docs.withColumn("t", F.xxhash64("text")).withColumn("row", row)
+    return (
+        marked.join(chosen.select(row.alias("row"), F.lit(True).alias("chosen")), "row", "left")
+        .where(F.col("chosen") | F.col("text").isNull() | ~F.col("text").rlike(r"[^\x20\x09-\x0D]"))
+        .dropDuplicates(["row"])
+        .select(*docs.columns)
     )
 
 
