@@ -13,10 +13,12 @@ from __future__ import annotations
 import math
 import os
 import re
+from array import array
 from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import sentencepiece
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,6 +30,7 @@ SPACE = "▁"
 UNKNOWN_PENALTY = 10.0
 MODEL_FILE = "piece_bpe_32k.model"
 _SLICE_CHARS = 1 << 21
+_DECODED_ROWS = 500
 _REMEMBERED = 1 << 18
 _STRETCH = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
 
@@ -51,51 +54,59 @@ class Vocabulary:
             raise ValueError(f"{model_file} has no byte pieces, so it can't hold every text")
         for value in range(256):
             self.output[self.bytes_from + value] = bytes([value])
-        #: Piece or beginning of a piece -> id and score; None for a beginning only.
-        self.pieces: dict[str, tuple[int, float] | None] = {}
+        self.pieces: dict[str, tuple[int, float]] = {}
+        #: Pieces by character: what may follow, and the id (-1 for none) and score of what ends here.
+        self.follow: dict[str, tuple[dict, int, float]] = {}
         for i, score in normal.items():
             piece = model.id_to_piece(i)
             if re.search(f"[^{SPACE}]{SPACE}", piece):
                 raise ValueError(f"piece {i} of {model_file} reaches over a word's end")
             self.output[i] = piece.replace(SPACE, " ").encode()
-            for end in range(1, len(piece)):
-                self.pieces.setdefault(piece[:end], None)
             self.pieces[piece] = (i, score)
+            follow = self.follow
+            for char in piece[:-1]:
+                follow = follow.setdefault(char, ({}, -1, 0.0))[0]
+            follow[piece[-1]] = (follow[piece[-1]][0] if piece[-1] in follow else {}, i, score)
         self.longest = max(len(p) for p in self.pieces)
         self.unknown = min(normal.values()) - UNKNOWN_PENALTY
 
-    def lattice(self, text: str, start: int = 0, stop: int | None = None) -> tuple[list[float], list[tuple[int, int]]]:
-        """Best score at each position, and the last piece's begin and id (-1: unknown character).
+    def lattice(self, text: str, start: int = 0, stop: int | None = None) -> tuple[list[float], list[int], list[int]]:
+        """Best score at each position, and where the last piece begins and its id (-1: unknown character).
 
         The way begins at ``start``; all its pieces begin before ``stop``.
         """
-        size, get = len(text), self.pieces.get
-        score, back = [-math.inf] * (size + 1), [(0, -1)] * (size + 1)
+        size, root, longest, pieces = len(text), self.follow, self.longest, self.pieces
+        score, begin, ids = [-math.inf] * (size + 1), [0] * (size + 1), [-1] * (size + 1)
         score[start] = 0.0
-        missing = (-2, 0.0)
         for i in range(start, size if stop is None else stop):
             here = score[i]
             if here == -math.inf:
                 continue
-            if not get(text[i]) and here + self.unknown > score[i + 1]:
-                score[i + 1], back[i + 1] = here + self.unknown, (i, -1)
-            for j in range(i + 1, min(size, i + self.longest) + 1):
-                found = get(text[i:j], missing)
-                if found is missing:
+            if text[i] not in pieces and here + self.unknown > score[i + 1]:
+                score[i + 1], begin[i + 1], ids[i + 1] = here + self.unknown, i, -1
+            follow, j = root, i
+            for char in text[i : i + longest]:
+                found = follow.get(char)
+                if found is None:
                     break
-                if found and here + found[1] > score[j]:
-                    score[j], back[j] = here + found[1], (i, found[0])
-        return score, back
+                j += 1
+                follow, piece, value = found
+                if piece >= 0 and here + value > score[j]:
+                    score[j], begin[j], ids[j] = here + value, i, piece
+        return score, begin, ids
 
     def solve(self, text: str) -> bytes:
         """Ids of the best pieces, packed as 32-bit integers."""
-        _, back = self.lattice(text)
-        ids, at = [], len(text)
+        _, begin, ids = self.lattice(text)
+        out, at = [], len(text)
         while at:
-            begin, piece = back[at]
-            ids += [piece] if piece >= 0 else [self.bytes_from + b for b in reversed(text[begin:at].encode())]
-            at = begin
-        return np.array(ids[::-1], np.int32).tobytes()
+            if ids[at] >= 0:
+                out.append(ids[at])
+            else:
+                out += [self.bytes_from + b for b in reversed(text[begin[at] : at].encode())]
+            at = begin[at]
+        out.reverse()
+        return array("i", out).tobytes()
 
     def transfer(self, text: str, stop: int) -> np.ndarray:
         """Scores between entering ``text`` at each state and leaving its first ``stop`` characters at each.
@@ -143,7 +154,7 @@ def _lists(packed: list[bytes | None]) -> pa.Array:
 
 
 def _slices(column: pa.Array) -> Iterator[tuple[int, list]]:
-    """Values of a text or list column in runs of bounded total length."""
+    """Values of a text column in runs of bounded total length."""
     first, held, size = 0, [], 0
     for i, value in enumerate(column):
         held.append(value.as_py())
@@ -155,6 +166,21 @@ def _slices(column: pa.Array) -> Iterator[tuple[int, list]]:
         yield first, held
 
 
+def _spelled(lists: pa.Array, output: pa.Array) -> pa.Array:
+    """Texts of lists of ids; ``output`` has the bytes of every id, and at its end those of any other."""
+    other = len(output) - 1
+    ids, ends = lists.flatten().fill_null(other).to_numpy(), np.cumsum([0, *pc.fill_null(pc.list_value_length(lists), 0).to_numpy()])
+    _, places, data = output.take(pa.array(np.where((ids >= 0) & (ids < other), ids, other))).buffers()
+    places = np.frombuffer(places, np.int64)[ends] if len(ids) else np.zeros(len(ends), np.int64)
+    texts = pa.Array.from_buffers(pa.large_string(), len(lists), [None, pa.py_buffer(places), data or pa.py_buffer(b"")])
+    try:
+        texts.validate(full=True)
+    except pa.ArrowInvalid:
+        texts = pa.array([x.decode(errors="replace") for x in texts.view(pa.large_binary()).to_pylist()], pa.large_string())
+    texts = pc.if_else(pc.starts_with(texts, " "), pc.utf8_slice_codeunits(texts, 1), texts)
+    return pc.if_else(lists.is_null(), None, texts).cast(pa.string())
+
+
 def _choose_states(table: pa.Table) -> pa.Table:
     """States between the chunks of one text: the best way through the product of their matrices."""
     table = table.sort_by("chunk")
@@ -237,12 +263,11 @@ def decode(encoded: DataFrame, vocabulary: Vocabulary, ids: str = "ids", into: s
     at = f"c{names.index(ids)}"
 
     def spell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        output = dict(enumerate(vocabulary.output))
+        output = pa.array([*vocabulary.output, b""], pa.large_binary())
         for batch in batches:
-            for first, lists in _slices(batch[at]):
-                texts = [None if x is None else b"".join([output.get(i, b"") for i in x]).decode(errors="replace").removeprefix(" ") for x in lists]
-                part = batch.slice(first, len(lists))
-                yield pa.record_batch([*part.columns, pa.array(texts, pa.string())], [*part.schema.names, "text"])
+            for first in range(0, batch.num_rows, _DECODED_ROWS):
+                part = batch.slice(first, _DECODED_ROWS)
+                yield pa.record_batch([*part.columns, _spelled(part[at], output)], [*part.schema.names, "text"])
 
     out = rows.mapInArrow(spell, StructType(list(rows.schema)).add("text", "string"))
     return out.select(*(F.col(f"c{i}").alias(c) for i, c in enumerate(names)), F.col("text").alias(into))

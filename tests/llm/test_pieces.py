@@ -45,7 +45,7 @@ def test_same_as_library(spark, tables_small, vocabulary, library, monkeypatch,
     docs = spark.createDataFrame([(i if i < len(texts) - 2 else -1, t, "old") for i, t in enumerate(texts)], "doc_id long, text string, ids string")
     rows = pieces.decode(pieces.encode(docs, vocabulary), vocabulary).collect()
     assert len(rows) == len(texts)
-    scores = {i: s for i, s in filter(None, vocabulary.pieces.values())}
+    scores = dict(vocabulary.pieces.values())
     total = lambda ids: math.fsum(scores.get(i, 0) for i in ids)
     for r in rows:
         assert r.decoded == r.text
@@ -59,3 +59,10 @@ def test_same_as_library(spark, tables_small, vocabulary, library, monkeypatch,
 def test_empty_table(spark, vocabulary):
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert pieces.decode(pieces.encode(docs, vocabulary), vocabulary).collect() == []
+
+
+def test_decode_odd_ids(spark, vocabulary):
+    letter = vocabulary.pieces["a"][0]
+    rows = [(1, [letter, -5, 10**6, None, letter]), (2, [vocabulary.bytes_from + 0xE2, letter]), (3, []), (4, None)]
+    found = pieces.decode(spark.createDataFrame(rows, "doc_id int, ids array<int>"), vocabulary).collect()
+    assert {r.doc_id: r.decoded for r in found} == {1: "aa", 2: "\ufffda", 3: "", 4: None}
