@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ledgerflow.schemas import CELL_COLUMNS, CELL_KEY
+from ledgerflow.functions.numbers import INTEGER_PATTERN
 from ledgerflow.session import default_parallelism, run_folder
 
 # Mutation operations a change log may carry.
@@ -318,7 +319,7 @@ def integer_text_total(values: DataFrame, label_col: str, value_col: str = "valu
     of digits that fits 64 bits. ``total`` is null when the sum overflows.
     """
     text = F.trim(F.col(value_col))
-    number = F.when(text.rlike(r"^[+-]?[0-9]+$"), text.try_cast("bigint"))
+    number = F.when(text.rlike(INTEGER_PATTERN), text.try_cast("bigint"))
     return values.groupBy(label_col).agg(
         F.count(F.lit(1)).alias("cells"),
         F.count(F.when(number.isNull(), F.lit(1))).alias("bad"),

@@ -31,7 +31,12 @@ BILL_COLUMNS = ["due_date", "principal", "payment", "interest"]
 
 def _n() -> Column:
     """Number of bills of a loan: ``12 * term_years`` (zero or negative means none)."""
-    return F.col("term_years") * F.lit(12)
+    return F.col("term_years").cast("bigint") * F.lit(12)
+
+
+def _last_period() -> Column:
+    """The number of bills as an int; a term beyond that range stops at its end."""
+    return F.least(_n(), F.lit(2**31 - 1)).cast("int")
 
 
 def principal_of() -> Column:
@@ -124,7 +129,7 @@ def amortize(loans: DataFrame, keep: list[str] | tuple[str, ...] = ("loan_id", "
     Loans are first spread over tasks (see :func:`spread`); each becomes ``12 * term_years``
     rows through a narrow ``explode`` with plain column arithmetic.
     """
-    return _expand(spread(loans, partitions), F.lit(1), _n(), list(keep))
+    return _expand(spread(loans, partitions), F.lit(1), _last_period(), list(keep))
 
 
 def _as_date(value: _dt.date | str) -> _dt.date:
@@ -146,7 +151,7 @@ def bills_due_between(loans: DataFrame, start: _dt.date | str, end: _dt.date | s
     lo = F.lit(lo_date)
     hi = F.lit(hi_date)
     first = F.greatest(F.lit(1), month_index(lo))
-    last = F.least(_n(), month_index(hi))
+    last = F.least(_last_period(), month_index(hi))
     bills = _expand(loans, first, last, list(keep))
     return bills.where((F.col("due_date") >= lo) & (F.col("due_date") <= hi))
 
@@ -178,7 +183,7 @@ def running_balance(loans: DataFrame, partitions: int | None = None) -> DataFram
     ``interest`` exactly. Loans are told apart by ``loan_id``.
     """
     exploded = spread(loans, partitions).select("loan_id", "amount", "annual_rate_pct", "term_years",
-                            F.explode(F.when(_n() >= 1, F.sequence(F.lit(1), _n()))).alias("period"))
+                            F.explode(F.when(_n() >= 1, F.sequence(F.lit(1), _last_period()))).alias("period"))
     i = F.col("period")
     repaid = (i - F.lit(1)) * F.col("amount") / _n()
     opening = F.col("amount") - repaid
@@ -197,7 +202,7 @@ def with_schedule(loans: DataFrame, partitions: int | None = None) -> DataFrame:
     A loan without bills gets an empty array, not null. No rows are added and nothing moves
     between tasks.
     """
-    bills = F.when(_n() >= 1, F.transform(F.sequence(F.lit(1), _n()), _bill_struct)).otherwise(
+    bills = F.when(_n() >= 1, F.transform(F.sequence(F.lit(1), _last_period()), _bill_struct)).otherwise(
         F.array().cast("array<struct<period:int,due_date:date,principal:double,payment:double,interest:double>>")
     )
     return spread(loans, partitions).withColumn("bills", bills)
@@ -257,7 +262,7 @@ def _fold(expr_of_i) -> Column:
     """Sum of a per-period expression over periods 1..n, added in period order, per loan."""
     return F.when(
         _n() >= 1,
-        F.aggregate(F.sequence(F.lit(1), _n()), F.lit(0.0), lambda acc, i: acc + expr_of_i(i)),
+        F.aggregate(F.sequence(F.lit(1), _last_period()), F.lit(0.0), lambda acc, i: acc + expr_of_i(i)),
     ).otherwise(F.lit(0.0))
 
 
@@ -266,7 +271,7 @@ def interest_totals(loans: DataFrame, partitions: int | None = None) -> DataFram
 
     The sums fold over the periods inside each row (no explode, no shuffle).
     """
-    bills = F.greatest(_n(), F.lit(0)).cast("int")
+    bills = F.greatest(_last_period(), F.lit(0))
     return spread(loans, partitions).select(
         "loan_id",
         "borrower",

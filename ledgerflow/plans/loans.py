@@ -201,13 +201,13 @@ def _mdy_param(spark: SparkSession, day_text: str) -> _dt.date | None:
 
 
 def run_bill_due_search(spark: SparkSession, bills_dir: str, day_text: str, out: str,
-                        infer_schema: bool = False, sampling_ratio: float = 1.0) -> DataFrame:
+                        infer_schema: bool = False) -> DataFrame:
     """Bills of the JSON folder due on ``day_text``, written as ``[date,principal,payment,interest]``.
 
     Returns the selected bills with their JSON field names. With ``infer_schema`` the schema
-    comes from the data (from a sample of ``sampling_ratio`` of the lines).
+    comes from the data, from every line.
     """
-    bills = (read_bills_json_inferred(spark, bills_dir, sampling_ratio) if infer_schema
+    bills = (read_bills_json_inferred(spark, bills_dir) if infer_schema
              else read_bills_json(spark, bills_dir, with_folders=True))
     selected = _bills_on(spark, bills, day_text)
     line = formats.bracket_line(
@@ -245,8 +245,7 @@ def bill_due_search_inferred_job(spark: SparkSession, tables_dir: str, day_text:
     """The bill search over a schema inferred from the JSON lines; JSON field names kept."""
     output = output or run_folder(spark, "bill_due_search_inferred_job")
     run_loan_schedule_job(loan_lines(spark, tables_dir), f"{output}/bills", f"{output}/rejects")
-    found = run_bill_due_search(spark, f"{output}/bills", day_text, f"{output}/found", infer_schema=True,
-                                sampling_ratio=0.1)
+    found = run_bill_due_search(spark, f"{output}/bills", day_text, f"{output}/found", infer_schema=True)
     return found.select("monthCapital", "monthInterest", "monthOnBill", "monthPrincipal")
 
 

@@ -2,9 +2,8 @@
 
 Jobs that write files take explicit paths. When a caller wants the library to choose a folder
 (as the registered queries do), it is placed under the session's ``spark.checkpoint.dir``: the
-shared folder the cluster names for checkpoints, visible to the driver and every executor. Only
-when the session does not name one does the library fall back to a folder under the SQL
-warehouse directory, and it records that choice in the session so later jobs agree.
+shared folder the cluster names for checkpoints, visible to the driver and every executor. A
+session that names none gets an error, since a local folder would lose files on a cluster.
 """
 
 from __future__ import annotations
@@ -32,9 +31,7 @@ def shared_root(spark: SparkSession) -> str:
     if not root and context is not None:
         root = context.getCheckpointDir()
     if not root:
-        warehouse = spark.conf.get("spark.sql.warehouse.dir")
-        root = warehouse.rstrip("/") + "/_ledgerflow_checkpoints"
-        spark.conf.set(CHECKPOINT_CONF, root)
+        raise ValueError(f"set {CHECKPOINT_CONF} to a folder that the driver and all executors share")
     if context is not None and context.getCheckpointDir() is None:
         context.setCheckpointDir(root)
     return root.rstrip("/")

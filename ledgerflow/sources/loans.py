@@ -57,7 +57,10 @@ def _reason() -> Column:
 
 
 def parse_loans(lines: DataFrame) -> DataFrame:
-    """``line_id, src_file, value`` lines with a ``valid`` flag and the loan columns."""
+    """``line_id, src_file, value`` lines with a ``valid`` flag and the loan columns.
+
+    Lines that aren't valid have no ``start_date``.
+    """
     return lines.select(
         "line_id",
         "src_file",
@@ -68,7 +71,7 @@ def parse_loans(lines: DataFrame) -> DataFrame:
         _field(2).try_cast("double").alias("amount"),
         _field(3).try_cast("double").alias("annual_rate_pct"),
         _field(4).try_cast("int").alias("term_years"),
-        mdy_parts_date(_field(5)).alias("start_date"),
+        F.when(_valid(), mdy_parts_date(_field(5))).alias("start_date"),
         _field(5).alias("start_text"),
     )
 

@@ -226,3 +226,9 @@ def test_totals_as_one_row(spark, cells, families, out):
     put = plans.run_cell_totals(spark, cells, families, f"{out}/result")
     row = ops.cells_as_rows(put, ["total_age", "total_height"]).collect()
     assert [(r["row_key"], r["total_age"], r["total_height"]) for r in row] == [("1", "96", "345")]
+
+
+def test_a_value_that_ends_in_a_line_break_is_no_integer(spark):
+    values = spark.createDataFrame([("age", "12\n"), ("age", " 7 ")], "label string, value string")
+    row = ops.integer_text_total(values, "label").first()
+    assert (row["cells"], row["bad"], row["total"]) == (2, 1, 7)

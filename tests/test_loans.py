@@ -5,12 +5,12 @@ from pyspark.sql import functions as F
 
 from ledgerflow.operators import loans as ops
 from ledgerflow.plans import loans as plans
-from ledgerflow.sources.loans import loan_lines_to_loans
+from ledgerflow.sources.loans import loan_lines_to_loans, parse_loans
 from tests.conftest import lines_df
 
 D = dt.date
 # Loan lines made up for the tests.
-SAMPLE = ["a 400000 6.5 30 9-20-2015", "b 400000 4.5 20 2-10-2000", "c 400000 3.0 10 4-19-1990"]
+SAMPLE = ["ana 90000 6 15 3-31-2011", "ben 240000 4.8 25 11-5-2003", "cleo 36000 2.4 5 7-14-1998"]
 
 
 def loans_of(spark, values):
@@ -26,13 +26,13 @@ def test_expected_bills(spark):
     assert rejects.count() == 0
     bills = bills_by_key(ops.amortize(loans))
     expected = [
-        (0, 1, D(2015, 10, 20), 1111.111111, 3277.777778, 2166.666667),
-        (0, 2, D(2015, 11, 20), 1111.111111, 3271.759259, 2160.648148),
-        (0, 360, D(2045, 9, 20), 1111.111111, 1117.129630, 6.018519),
-        (1, 1, D(2000, 3, 10), 1666.666667, 3166.666667, 1500.0),
-        (1, 240, D(2020, 2, 10), 1666.666667, 1672.916667, 6.25),
-        (2, 1, D(1990, 5, 19), 3333.333333, 4333.333333, 1000.0),
-        (2, 120, D(2000, 4, 19), 3333.333333, 3341.666667, 8.333333),
+        (0, 1, D(2011, 4, 30), 500, 950, 450),
+        (0, 2, D(2011, 5, 31), 500, 947.5, 447.5),
+        (0, 180, D(2026, 3, 31), 500, 502.5, 2.5),
+        (1, 1, D(2003, 12, 5), 800, 1760, 960),
+        (1, 300, D(2028, 11, 5), 800, 803.2, 3.2),
+        (2, 1, D(1998, 8, 14), 600, 672, 72),
+        (2, 60, D(2003, 7, 14), 600, 601.2, 1.2),
     ]
     for loan, period, due, principal, payment, interest in expected:
         row = bills[(loan, period)]
@@ -40,7 +40,7 @@ def test_expected_bills(spark):
         assert row["principal"] == pytest.approx(principal, abs=1e-6)
         assert row["payment"] == pytest.approx(payment, abs=1e-6)
         assert row["interest"] == pytest.approx(interest, abs=1e-6)
-    assert len(bills) == 360 + 240 + 120
+    assert len(bills) == 180 + 300 + 60
 
 
 def test_schedule_laws(spark):
@@ -54,9 +54,9 @@ def test_schedule_laws(spark):
         rate = r["annual_rate_pct"] / 1200
         assert t["total_interest"] == pytest.approx(r["amount"] * rate * (n + 1) / 2, abs=1e-6)
         assert t["total_payment"] == pytest.approx(t["total_principal"] + t["total_interest"], abs=1e-6)
-    assert totals[0]["total_interest"] == pytest.approx(391083.333333, abs=1e-6)
-    assert totals[1]["total_interest"] == pytest.approx(180750, abs=1e-6)
-    assert totals[2]["total_interest"] == pytest.approx(60500, abs=1e-6)
+    assert totals[0]["total_interest"] == pytest.approx(40725, abs=1e-6)
+    assert totals[1]["total_interest"] == pytest.approx(144480, abs=1e-6)
+    assert totals[2]["total_interest"] == pytest.approx(2196, abs=1e-6)
 
 
 def test_edge_lines(spark):
@@ -167,15 +167,14 @@ def test_schedule_job_refuses_rerun(spark, out):
     plans.run_loan_schedule_job(lines, f"{out}/bills", f"{out}/rejects")
     written = spark.read.text(f"{out}/bills").first()["value"]
     assert written.startswith('{"monthCapital":') and '"monthOnBill":"' in written
-    assert plans.read_written_bills(spark, f"{out}/bills").count() == 720
+    assert plans.read_written_bills(spark, f"{out}/bills").count() == 540
     with pytest.raises(Exception):
         plans.run_loan_schedule_job(lines, f"{out}/bills", f"{out}/rejects2")
-    assert plans.read_written_bills(spark, f"{out}/bills").count() == 720
-    found = plans.run_bill_due_search(spark, f"{out}/bills", "10-20-2015", f"{out}/found")
+    assert plans.read_written_bills(spark, f"{out}/bills").count() == 540
+    found = plans.run_bill_due_search(spark, f"{out}/bills", "05-31-2011", f"{out}/found")
     assert found.count() == 1
-    assert spark.read.text(f"{out}/found").collect()[0]["value"] == \
-        "[10-20-2015,1111.111111111111,3277.7777777777774,2166.6666666666665]"
-    inferred = plans.run_bill_due_search(spark, f"{out}/bills", "10-20-2015", f"{out}/found2", infer_schema=True)
+    assert spark.read.text(f"{out}/found").collect()[0]["value"] == "[05-31-2011,500.0,947.5,447.5]"
+    inferred = plans.run_bill_due_search(spark, f"{out}/bills", "05-31-2011", f"{out}/found2", infer_schema=True)
     assert dict(inferred.dtypes)["monthPrincipal"] == "double"
 
 
@@ -184,7 +183,9 @@ def test_statement_files_sorted(spark, out):
                              "a 2400 12 1 1-1-2016"])
     folder, rows = plans.run_borrower_statements(lines, f"{out}/st", f"{out}/rej", started_ms=1234)
     assert folder.endswith("/1234")
-    written = [r["value"] for r in spark.read.text(folder).collect()]
+    # Files hold the order in their names, which readers don't follow.
+    lines_of = spark.read.text(folder).select("value", F.col("_metadata.file_path").alias("file"), F.monotonically_increasing_id().alias("at"))
+    written = [r["value"] for r in sorted(lines_of.collect(), key=lambda r: (r["file"], r["at"]))]
     keys = [w.split("\t")[0] for w in written]
     assert keys == sorted(keys, key=lambda k: k.encode())
     assert len(written) == 48
@@ -195,14 +196,14 @@ def test_text_files_end_to_end(spark, out):
     import os
     os.makedirs(f"{out}/in", exist_ok=True)
     with open(f"{out}/in/a.txt", "w", encoding="utf-8") as fh:
-        fh.write("a 400000 6.5 30 9-20-2015\n\nb 400000 4.5 20 2-10-2000\n")
+        fh.write(f"{SAMPLE[0]}\n\n{SAMPLE[1]}\n")
     with open(f"{out}/in/b.txt", "w", encoding="utf-8") as fh:
-        fh.write("c 400000 3.0 10 4-19-1990\nnot a loan\n")
+        fh.write(f"{SAMPLE[2]}\nnot a loan\n")
     lines = read_text_lines(spark, f"{out}/in")
     assert lines.select("line_id").distinct().count() == 5
     loans, rejects = loan_lines_to_loans(lines)
     assert loans.count() == 3 and rejects.count() == 2
-    assert ops.amortize(loans).count() == 720
+    assert ops.amortize(loans).count() == 540
 
 
 def test_loans_by_borrower(spark, tables_small):
@@ -218,7 +219,7 @@ def test_closed_form_matches_repeated_addition(spark):
     rows = sorted(ops.amortize(loans).collect(), key=lambda r: r["period"])
     repaid = 0.0
     for r in rows:
-        assert r["interest"] == pytest.approx((400000 - repaid) * 6.5 / 1200, abs=1e-6)
+        assert r["interest"] == pytest.approx((90000 - repaid) * 6 / 1200, abs=1e-6)
         repaid += 400000 / 360
 
 
@@ -249,8 +250,8 @@ def test_inferred_bill_schema_reads_whole_amounts_as_double(spark, out):
 
 def test_compressed_bill_archive_reads_back(spark, out):
     plans.run_loan_schedule_job(lines_df(spark, SAMPLE), f"{out}/bills", f"{out}/rej", compression="gzip")
-    assert plans.read_written_bills(spark, f"{out}/bills").count() == 720
-    assert plans.run_bill_due_search(spark, f"{out}/bills", "10-20-2015", f"{out}/found").count() == 1
+    assert plans.read_written_bills(spark, f"{out}/bills").count() == 540
+    assert plans.run_bill_due_search(spark, f"{out}/bills", "05-31-2011", f"{out}/found").count() == 1
 
 
 def test_text_lines_name_their_file(spark, out):
@@ -262,3 +263,17 @@ def test_text_lines_name_their_file(spark, out):
             fh.write("a 1 1 1 1-1-2000\n")
     files = sorted(r["src_file"].rsplit("/", 1)[-1] for r in read_text_lines(spark, f"{out}/t").collect())
     assert files == ["x.txt", "y.txt"]
+
+
+def test_bad_dates_and_huge_terms(spark):
+    parsed = {r["borrower"]: r for r in parse_loans(lines_df(spark, ["a 1200 12 1 soon", "b 1200 12 1 1-31-2016"])).collect()}
+    assert parsed["b"]["valid"] and parsed["b"]["start_date"] == D(2016, 1, 31)
+    assert all(r["start_date"] is None for r in parsed.values() if not r["valid"])
+    loans, _ = loans_of(spark, ["a 1200 12 200000000 1-31-2016", "b 1200 12 1 1-31-2016"])
+    assert ops.bills_due_on(loans, "2016-02-29").count() == 2
+    assert ops.balance_asof(loans, "2016-03-01").count() == 2
+
+
+def test_inferred_search_without_any_loan(spark, out):
+    plans.run_loan_schedule_job(lines_df(spark, ["no loan"]), f"{out}/bills", f"{out}/rejects")
+    assert plans.run_bill_due_search(spark, f"{out}/bills", "05-31-2011", f"{out}/found", infer_schema=True).count() == 0
