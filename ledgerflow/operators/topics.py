@@ -1,9 +1,9 @@
 """Topic models over short texts with MLlib's LDA (Blei, Ng and Jordan, 2003).
 
 Texts are tokenised by splitting at runs of whitespace, keeping case and Unicode; texts without
-tokens are left out of training. Term counts come from ``CountVectorizer``; the model is an
-online variational LDA, whose topic-term matrix is small (topics x vocabulary) while the corpus
-stays distributed. Per-document topic proportions are arrays of doubles summing to 1.
+tokens are left out of training. Terms are counted in hash buckets, so the model's size is fixed and
+every term of every text counts; the vocabulary itself is a table saved beside the model. The model
+is an online variational LDA. Per-document topic proportions are arrays of doubles summing to 1.
 """
 
 from __future__ import annotations
@@ -11,32 +11,46 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.clustering import LDA, LocalLDAModel
+from pyspark.ml.clustering import LDA
 from pyspark.ml.feature import CountVectorizerModel
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerflow.functions.text import split_segments, tokens
 
 TOKENS = "tokens"
+BUCKETS = "buckets"
+BUCKETS_PER_TERM = 4
 COUNTS = "term_counts"
 DIST = "topicDistribution"
 
 
 @dataclass(frozen=True)
 class TopicSettings:
-    """Training settings; ``k`` and ``max_iter`` follow the job, the rest bound its cost."""
+    """Training settings. Each iteration draws ``subsampling_rate`` times as many texts as there are.
+
+    So few, but large, iterations need long steps: a small ``learning_offset`` lengthens the first.
+    ``buckets`` is the most buckets that terms are counted in; fewer terms get fewer.
+    """
 
     k: int = 10
-    max_iter: int = 100
+    max_iter: int = 25
     seed: int = 42
-    vocab_size: int = 1 << 18
-    min_df: float = 1.0
-    subsampling_rate: float = 0.05
+    buckets: int = 1 << 16
+    subsampling_rate: float = 1.0
+    learning_offset: float = 8.0
     optimizer: str = "online"
 
 
+@dataclass(frozen=True)
+class TopicModel:
+    """The fitted stages and the vocabulary table: ``term, bucket, occurrences``."""
+
+    stages: PipelineModel
+    vocabulary: DataFrame
+
+
 def tokenized(docs: DataFrame, text_col: str = "text") -> DataFrame:
     """Adds ``tokens``; keeps only documents with at least one token."""
     return docs.withColumn(TOKENS, tokens(F.col(text_col))).where(F.size(TOKENS) > 0)
@@ -45,85 +59,82 @@ def tokenized(docs: DataFrame, text_col: str = "text") -> DataFrame:
 def vocabulary_counts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Per distinct token: total occurrences and the number of documents containing it.
 
-    Counted per ``(term, document)`` first, so each document contributes one row per term to
-    the final per-term aggregate and a very common term is still combined within each task.
+    Every token gives a row, and every distinct token of a document one more, so one aggregate that
+    combines inside each task gives both numbers.
     """
-    exploded = docs.select(id_col, F.explode(tokens(F.col(text_col))).alias("term"))
-    per_doc = exploded.groupBy("term", id_col).agg(F.count(F.lit(1)).alias("n"))
-    return per_doc.groupBy("term").agg(
-        F.sum("n").alias("occurrences"), F.count(F.lit(1)).alias("docs")
-    )
+    held = docs.select(tokens(F.col(text_col)).alias(TOKENS))
+    marked = lambda terms, n, d: F.transform(terms, lambda t: F.struct(t.alias("term"), F.lit(n).alias("n"), F.lit(d).alias("d")))
+    rows = held.select(F.explode(F.concat(marked(F.col(TOKENS), 1, 0), marked(F.array_distinct(TOKENS), 0, 1))).alias("x"))
+    return rows.groupBy("x.term").agg(F.sum("x.n").alias("occurrences"), F.sum("x.d").alias("docs"))
 
 
-def fixed_vocabulary(corpus: DataFrame, settings: TopicSettings) -> list[str]:
-    """The model vocabulary in a repeatable order: by total occurrences, then by term.
+def bucket_of(term: Column, buckets: int) -> Column:
+    """The bucket in which a term is counted."""
+    return F.pmod(F.xxhash64(term), F.lit(buckets)).cast("int")
 
-    Terms must appear in at least ``min_df`` documents (a count, or a fraction when below 1).
-    At most ``vocab_size`` terms are kept, so the list the model holds is bounded.
-    """
-    exploded = corpus.select(F.monotonically_increasing_id().alias("_doc"), F.explode(TOKENS).alias("term"))
-    counts = exploded.groupBy("term", "_doc").agg(F.count(F.lit(1)).alias("n")).groupBy("term").agg(
-        F.sum("n").alias("occurrences"), F.count(F.lit(1)).alias("docs"))
-    min_docs = settings.min_df
-    if min_docs < 1:
-        min_docs = min_docs * corpus.count()
-    ranked = counts.where(F.col("docs") >= F.lit(min_docs)).orderBy(F.desc("occurrences"), F.asc("term"))
-    return [r["term"] for r in ranked.limit(settings.vocab_size).collect()]
 
+def _bucketed(corpus: DataFrame, buckets: int) -> DataFrame:
+    return corpus.withColumn(BUCKETS, F.transform(TOKENS, lambda t: bucket_of(t, buckets).cast("string")))
 
-def train(docs: DataFrame, settings: TopicSettings = TopicSettings(), text_col: str = "text") -> PipelineModel:
-    """Fit LDA on the term counts of the documents with at least one token.
 
-    The vocabulary is fixed first (:func:`fixed_vocabulary`), so with the same seed a rerun on
-    the same data gives the same model.
+def train(docs: DataFrame, settings: TopicSettings = TopicSettings(), text_col: str = "text") -> TopicModel:
+    """Fit LDA on the term counts of all documents with at least one token.
+
+    Empty buckets blur the topics, so there are about ``BUCKETS_PER_TERM`` for each term at most.
     """
-    corpus = tokenized(docs, text_col)
-    vectorizer = CountVectorizerModel.from_vocabulary(fixed_vocabulary(corpus, settings), inputCol=TOKENS,
-                                                      outputCol=COUNTS)
+    terms = vocabulary_counts(docs, text_col=text_col)
+    buckets = min(settings.buckets, max(1, BUCKETS_PER_TERM * terms.count()))
+    counter = CountVectorizerModel.from_vocabulary([str(i) for i in range(buckets)], inputCol=BUCKETS, outputCol=COUNTS)
     lda = LDA(k=settings.k, maxIter=settings.max_iter, seed=settings.seed, optimizer=settings.optimizer,
               featuresCol=COUNTS, topicDistributionCol=DIST,
-              subsamplingRate=settings.subsampling_rate)
-    return Pipeline(stages=[vectorizer, lda]).fit(corpus)
+              subsamplingRate=settings.subsampling_rate, learningOffset=settings.learning_offset)
+    stages = Pipeline(stages=[counter, lda]).fit(_bucketed(tokenized(docs, text_col).select(TOKENS), buckets))
+    return TopicModel(stages, terms.select("term", bucket_of(F.col("term"), buckets).alias("bucket"), "occurrences"))
 
 
-def topic_proportions(model: PipelineModel, docs: DataFrame, keep: list[str], text_col: str = "text") -> DataFrame:
+def _known_only(corpus: DataFrame, vocabulary: DataFrame, keep: list[str]) -> DataFrame:
+    """Each row with only those of its tokens that the vocabulary holds, possibly none."""
+    words = corpus.select(*keep, F.monotonically_increasing_id().alias("_row"), F.explode(TOKENS).alias("term"))
+    found = words.join(vocabulary.select("term", F.lit(True).alias("known")), "term", "left")
+    return found.groupBy("_row", *keep).agg(F.array_sort(F.collect_list(F.when(F.col("known"), F.col("term")))).alias(TOKENS))
+
+
+def topic_proportions(model: TopicModel, docs: DataFrame, keep: list[str], text_col: str = "text",
+                      all_known: bool = False) -> DataFrame:
     """``*keep, topic_dist``: proportions for every document with at least one token.
 
-    A document none of whose tokens is in the model's vocabulary gets equal proportions.
+    Tokens outside the model's vocabulary are ignored; a document that has no others gets equal
+    proportions. ``all_known`` says that the model was trained on these documents.
     """
     corpus = tokenized(docs, text_col)
-    k = _lda(model).getK()
-    scored = model.transform(corpus)
+    if not all_known:
+        corpus = _known_only(corpus, model.vocabulary, keep)
+    counter, lda = model.stages.stages
+    k = lda.getK()
+    scored = model.stages.transform(_bucketed(corpus, len(counter.vocabulary)))
     dist = vector_to_array(F.col(DIST))
     total = F.aggregate(dist, F.lit(0.0), lambda acc, x: acc + x)
     uniform = F.array_repeat(F.lit(1.0 / k), k)
-    return scored.select(*keep, F.when(total > 0, dist).otherwise(uniform).alias("topic_dist"))
-
-
-def _lda(model: PipelineModel) -> LocalLDAModel:
-    return model.stages[-1]
-
+    return scored.select(*keep, F.when((F.size(TOKENS) > 0) & (total > 0), dist).otherwise(uniform).alias("topic_dist"))
 
-def _vectorizer(model: PipelineModel) -> CountVectorizerModel:
-    return model.stages[0]
 
-
-def top_terms(spark: SparkSession, model: PipelineModel, per_topic: int = 10) -> DataFrame:
+def top_terms(spark: SparkSession, model: TopicModel, per_topic: int = 10) -> DataFrame:
     """``topic, rank, term, weight``: each topic's highest-weighted terms.
 
-    Weights are the topic's normalised term weights; equal weights rank by term bytes. The
-    topic-term matrix is part of the model (topics x vocabulary), so it is ranked as a
-    DataFrame of that size.
+    A term has its share, by occurrences, of its bucket's weight; a topic's weights sum to 1 over
+    the vocabulary. Equal weights rank by term bytes.
     """
-    lda = _lda(model)
-    vocab = _vectorizer(model).vocabulary
-    described = lda.describeTopics(maxTermsPerTopic=len(vocab))
-    vocab_df = spark.createDataFrame(list(enumerate(vocab)), "term_index int, term string")
+    counter, lda = model.stages.stages
+    described = lda.describeTopics(maxTermsPerTopic=len(counter.vocabulary))
     pairs = described.select(
         F.col("topic").cast("int").alias("topic"),
         F.explode(F.arrays_zip("termIndices", "termWeights")).alias("p"),
-    ).select("topic", F.col("p.termIndices").alias("term_index"), F.col("p.termWeights").alias("weight"))
-    named = pairs.join(vocab_df, "term_index")
+    ).select("topic", F.col("p.termIndices").alias("bucket"), F.col("p.termWeights").alias("bucket_weight"))
+    held = model.vocabulary.groupBy("bucket").agg(F.sum("occurrences").alias("held"))
+    pairs = pairs.join(held, "bucket")
+    all_weight = pairs.groupBy("topic").agg(F.sum("bucket_weight").alias("all_weight"))
+    weight = F.col("bucket_weight") / F.col("all_weight") * F.col("occurrences") / F.col("held")
+    named = pairs.join(all_weight, "topic").join(model.vocabulary, "bucket").withColumn("weight", weight)
     rank = F.row_number().over(Window.partitionBy("topic").orderBy(F.desc("weight"), F.col("term")))
     return (
         named.withColumn("rank", rank)
@@ -132,6 +143,18 @@ def top_terms(spark: SparkSession, model: PipelineModel, per_topic: int = 10) ->
     )
 
 
+def user_profiles(proportions: DataFrame) -> DataFrame:
+    """``user_id, topic_weights, total``: the sum of each topic's proportions over a user's posts.
+
+    ``proportions`` has ``user_id`` and ``topic_dist`` per post. Topics are summed as rows, which
+    combine inside each task, so a user with very many posts costs no more than others.
+    """
+    each = proportions.select("user_id", F.posexplode("topic_dist").alias("topic", "share"))
+    sums = each.groupBy("user_id", "topic").agg(F.sum("share").alias("weight"))
+    weights = F.transform(F.array_sort(F.collect_list(F.struct("topic", "weight"))), lambda x: x["weight"])
+    return sums.groupBy("user_id").agg(weights.alias("topic_weights"), F.sum("weight").alias("total"))
+
+
 def split_requests(requests: DataFrame, id_col: str = "req_id", payload_col: str = "payload",
                    separator: str = "@#@") -> DataFrame:
     """One row per segment of each payload: ``id, position, text`` (segments kept as they are)."""
@@ -140,11 +163,12 @@ def split_requests(requests: DataFrame, id_col: str = "req_id", payload_col: str
     ).select(id_col, F.col("position").cast("int").alias("position"), "text")
 
 
-def save(model: PipelineModel, path: str) -> None:
-    """Save the model (vocabulary and topics) into a new folder ``path``."""
-    model.write().save(path)
+def save(model: TopicModel, path: str) -> None:
+    """Save the fitted stages and the vocabulary into a new folder ``path``."""
+    model.stages.write().save(f"{path}/stages")
+    model.vocabulary.write.parquet(f"{path}/vocabulary")
 
 
-def load(path: str) -> PipelineModel:
+def load(spark: SparkSession, path: str) -> TopicModel:
     """Load a model saved by :func:`save`."""
-    return PipelineModel.load(path)
+    return TopicModel(PipelineModel.load(f"{path}/stages"), spark.read.parquet(f"{path}/vocabulary"))

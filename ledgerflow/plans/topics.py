@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ledgerflow.operators import topics as ops
 from ledgerflow.session import run_folder, shared_root
@@ -14,13 +15,15 @@ from ledgerflow.plans.tables import read_table
 SETTINGS = ops.TopicSettings()
 
 
-def model_home(spark: SparkSession, tables_dir: str) -> str:
-    """Where the training job publishes the models trained on ``tables_dir``'s posts.
+def model_home(spark: SparkSession, tables_dir: str, settings: ops.TopicSettings = SETTINGS) -> str:
+    """Where the training job publishes the models of these posts with these settings.
 
-    One fixed place per corpus under the shared folder, so inference finds the model the
-    training job saved. Each training publishes a new version there; the latest one is used.
+    The folder's name comes from the settings and from a fingerprint of all posts, so a model is
+    found again only while both are the same.
     """
-    key = hashlib.sha1(tables_dir.rstrip("/").encode("utf-8")).hexdigest()[:16]
+    seen = posts(spark, tables_dir).agg(
+        F.count("*"), *(F.bit_xor(F.xxhash64("doc_id", "text", F.lit(i))) for i in (1, 2))).first()
+    key = hashlib.sha1(repr((settings, tuple(seen))).encode("utf-8")).hexdigest()[:16]
     return f"{shared_root(spark)}/ledgerflow/topic_models/{key}"
 
 
@@ -31,10 +34,15 @@ def latest_model_path(spark: SparkSession, home: str) -> str | None:
 
 def saved_model(spark: SparkSession, tables_dir: str, settings: ops.TopicSettings = SETTINGS):
     """The saved model of ``tables_dir``'s posts; runs the training job first if there is none."""
-    home = model_home(spark, tables_dir)
+    return ops.load(spark, saved_model_path(spark, tables_dir, settings))
+
+
+def saved_model_path(spark: SparkSession, tables_dir: str, settings: ops.TopicSettings = SETTINGS) -> str:
+    """Folder of :func:`saved_model`."""
+    home = model_home(spark, tables_dir, settings)
     if latest_model_path(spark, home) is None:
         topic_train_job(spark, tables_dir, settings=settings)
-    return ops.load(latest_model_path(spark, home))
+    return latest_model_path(spark, home)
 
 
 def posts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -59,7 +67,7 @@ def run_topic_train(spark: SparkSession, docs: DataFrame, model_home_dir: str, d
     model = ops.train(docs, settings)
     published = Published(spark, model_home_dir)
     published.publish(lambda folder: ops.save(model, folder))
-    ops.topic_proportions(model, docs, ["doc_id"]).write.mode("errorifexists").parquet(dist_out)
+    ops.topic_proportions(model, docs, ["doc_id"], all_known=True).write.mode("errorifexists").parquet(dist_out)
     return published.folder()
 
 
@@ -68,7 +76,7 @@ def topic_train_job(spark: SparkSession, tables_dir: str, output: str | None = N
     """Trains the 10-topic model, saves it in the corpus's model folder, and returns each
     training post's proportions as written."""
     output = output or run_folder(spark, "topic_train_job")
-    run_topic_train(spark, posts(spark, tables_dir), model_home(spark, tables_dir), f"{output}/topic_dist",
+    run_topic_train(spark, posts(spark, tables_dir), model_home(spark, tables_dir, settings), f"{output}/topic_dist",
                     settings)
     return spark.read.parquet(f"{output}/topic_dist").select("doc_id", "topic_dist")
 
@@ -80,7 +88,7 @@ def topic_top_terms(spark: SparkSession, tables_dir: str, settings: ops.TopicSet
 
 def run_topic_infer(spark: SparkSession, requests: DataFrame, model_path: str, out: str) -> None:
     """Topic proportions for every text of every request, from a saved model (never retrained)."""
-    model = ops.load(model_path)
+    model = ops.load(spark, model_path)
     segments = ops.split_requests(requests)
     theta = ops.topic_proportions(model, segments, ["req_id", "position"])
     theta.withColumnRenamed("topic_dist", "theta").write.mode("errorifexists").parquet(out)
@@ -90,7 +98,17 @@ def topic_infer_job(spark: SparkSession, tables_dir: str, output: str | None = N
                     settings: ops.TopicSettings = SETTINGS) -> DataFrame:
     """Theta for the requests from the model the training job saved (trained first if absent)."""
     output = output or run_folder(spark, "topic_infer_job")
-    saved_model(spark, tables_dir, settings)
-    model_path = latest_model_path(spark, model_home(spark, tables_dir))
+    model_path = saved_model_path(spark, tables_dir, settings)
     run_topic_infer(spark, read_table(spark, tables_dir, "infer_requests"), model_path, f"{output}/theta")
     return spark.read.parquet(f"{output}/theta").select("req_id", "position", "theta")
+
+
+def user_topic_profile_job(spark: SparkSession, tables_dir: str, output: str | None = None,
+                           settings: ops.TopicSettings = SETTINGS) -> DataFrame:
+    """One record per user: the topic proportions of the user's posts, summed, and their total."""
+    output = output or run_folder(spark, "user_topic_profile_job")
+    model = saved_model(spark, tables_dir, settings)
+    written = read_table(spark, tables_dir, "posts").select("user_id", "text")
+    shares = ops.topic_proportions(model, written, ["user_id"], all_known=True)
+    ops.user_profiles(shares).write.mode("errorifexists").parquet(f"{output}/profiles")
+    return spark.read.parquet(f"{output}/profiles")

@@ -220,7 +220,7 @@ def test_closed_form_matches_repeated_addition(spark):
     repaid = 0.0
     for r in rows:
         assert r["interest"] == pytest.approx((90000 - repaid) * 6 / 1200, abs=1e-6)
-        repaid += 400000 / 360
+        repaid += 90000 / 180
 
 
 def test_searches_bind_parameters(spark, out):
