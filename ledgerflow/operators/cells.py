@@ -159,6 +159,17 @@ def to_wide(row_maps: DataFrame, column_names: list[str]) -> DataFrame:
     return row_maps.select("row_key", *[F.col("cells")[name].alias(name) for name in column_names])
 
 
+def from_row_maps(row_maps: DataFrame) -> DataFrame:
+    """Row maps to one record per present cell, whatever the number of columns."""
+    name = F.col("column")
+    return row_maps.select("row_key", F.explode("cells").alias("column", "value")).where("value is not null").select(
+        "row_key",
+        F.substring_index(name, ":", 1).alias("family"),
+        F.expr("substring(`column`, instr(`column`, ':') + 1)").alias("qualifier"),
+        "value",
+    )
+
+
 def from_wide(wide: DataFrame, key: str = "row_key") -> DataFrame:
     """Wide rows to one record per present cell: ``row_key, family, qualifier, value``.
 

@@ -63,27 +63,9 @@ def cells_to_row_maps(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ops.to_row_maps(latest(spark, tables_dir))
 
 
-# Most columns a wide layout may have; beyond it a table is better kept as cells or maps.
-MAX_WIDE_COLUMNS = 10_000
-
-
-def wide_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The latest cells laid out wide: one column per ``family:qualifier`` present in the table.
-
-    The column list is the distinct column names (families x qualifiers), read first; a table
-    with more than ``MAX_WIDE_COLUMNS`` of them is refused rather than pulled to the driver.
-    """
-    cells = latest(spark, tables_dir)
-    found = (cells.select(F.concat_ws(":", "family", "qualifier").alias("c")).distinct()
-             .orderBy("c").limit(MAX_WIDE_COLUMNS + 1).collect())
-    if len(found) > MAX_WIDE_COLUMNS:
-        raise ValueError(f"more than {MAX_WIDE_COLUMNS} columns; keep this table as cells or row maps")
-    return ops.to_wide(ops.to_row_maps(cells), [r["c"] for r in found])
-
-
 def rows_to_cells(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Wide rows flattened back into one record per present cell."""
-    return ops.from_wide(wide_rows(spark, tables_dir))
+    """Rows, as maps of their columns, flattened back into one record per present cell."""
+    return ops.from_row_maps(ops.to_row_maps(latest(spark, tables_dir)))
 
 
 def cell_get_rows(spark: SparkSession, tables_dir: str,

@@ -31,6 +31,14 @@ def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
+def read_filed_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Every line of text files that lie in folders named ``src_file=<name>``: ``src_file, value``.
+
+    Names are read as text, so ``01`` stays as it is.
+    """
+    return spark.read.schema("value string, src_file string").text(path).select("src_file", "value")
+
+
 def balanced(lines: DataFrame, min_partitions: int | None = None) -> DataFrame:
     """Lines spread over at least ``min_partitions`` tasks (default: the cluster's cores).
 
