@@ -23,7 +23,7 @@ from ledgerflow.llm.words import Words, mix, word_slices
 WINDOW = 35
 ANCHOR = 8
 #: Blocks of texts for each shuffle partition; a block's texts are held in memory together.
-BLOCKS_PER_PARTITION = 4
+BLOCKS_PER_PARTITION = 2
 
 _COUNTS = "block long, part int, once binary, twice binary"
 _FOUND = "block long, found binary"
