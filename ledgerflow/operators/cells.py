@@ -7,8 +7,8 @@ stored cell version; a cell is absent rather than null. Only the latest version
 
 Every operation is a DataFrame transform: selects and pages are filters, aggregations and semi
 joins; puts and deletes are anti joins and unions over the cell key. Only bounded metadata
-reaches the driver (a table's declared family names, one count per file when locating a page
-boundary). Callers write results to a new location with an ordinary Spark writer.
+reaches the driver (one count per file when locating the ends of a page). Callers write results
+to a new location with an ordinary Spark writer.
 """
 
 from __future__ import annotations
@@ -26,9 +26,6 @@ from ledgerflow.session import default_parallelism, run_folder
 # Mutation operations a change log may carry.
 PUT, DELETE_COLUMN, DELETE_ROW = "put", "delete_column", "delete_row"
 
-# Largest key list or page that is shipped to every task instead of shuffled.
-BROADCAST_KEY_LIMIT = 100_000
-
 FAMILY_SCHEMA = T.StructType(
     [
         T.StructField("table_name", T.StringType()),
@@ -94,14 +91,14 @@ def with_qualifiers(cells: DataFrame, qualifiers: Iterable[str] = ("age", "heigh
     return cells.where(F.col("qualifier").isin(list(qualifiers)))
 
 
-def key_at(keys: DataFrame, position: int, scratch: str | None = None) -> str | None:
-    """The row key at 1-based ``position`` in byte order, found without a single-task sort.
+def keys_at(keys: DataFrame, positions: list[int], scratch: str | None = None) -> list[str | None]:
+    """The row keys at 1-based ``positions`` in byte order, found without a single-task sort.
 
-    The distinct keys are range-partitioned and written, sorted, to ``scratch`` (a fresh folder
-    in the shared checkpoint folder by default), which fixes the ranges and cuts the lineage.
-    One small aggregate gives each file's key count and first key; the running counts (one row
-    per file) point at the file holding the position, and only that file is read to find the
-    key. Returns None when there are fewer keys.
+    The keys are range-partitioned and written, sorted, to ``scratch`` (a fresh folder in the
+    shared checkpoint folder by default), which fixes the ranges and cuts the lineage. One small
+    aggregate gives each file's key count and first key; the running counts (one row per file)
+    point at the file holding a position, and only that file is read to find its key. A position
+    outside of the keys gives None.
     """
     spark = keys.sparkSession
     if scratch is None:
@@ -110,42 +107,36 @@ def key_at(keys: DataFrame, position: int, scratch: str | None = None) -> str |
     keys.select("row_key").repartitionByRange(parts, "row_key").sortWithinPartitions("row_key") \
         .write.mode("errorifexists").parquet(scratch)
     stored = spark.read.parquet(scratch).withColumn("_file", F.input_file_name())
-    files = stored.groupBy("_file").agg(F.count(F.lit(1)).alias("n"), F.min("row_key").alias("first"))
-    before = 0
-    for row in files.orderBy("first").collect():
-        if before + row["n"] >= position:
-            inside = spark.read.parquet(row["_file"]).orderBy("row_key")
-            return inside.offset(position - before - 1).limit(1).first()["row_key"]
-        before += row["n"]
-    return None
+    files = stored.groupBy("_file").agg(F.count(F.lit(1)).alias("n"), F.min("row_key").alias("first")).orderBy("first").collect()
+
+    def find(position: int) -> str | None:
+        before = 0
+        for row in files if position > 0 else ():
+            if before + row["n"] >= position:
+                inside = spark.read.parquet(row["_file"]).orderBy("row_key")
+                return inside.offset(position - before - 1).limit(1).first()["row_key"]
+            before += row["n"]
+        return None
+
+    return [find(position) for position in positions]
 
 
 def page(cells: DataFrame, offset: int, limit: int, scratch: str | None = None) -> DataFrame:
     """Cells of one page of rows, rows ordered by the bytes of their key.
 
     Skips ``offset`` rows (none when ``offset <= 0``) and keeps the next ``limit`` rows (all
-    the rest when ``limit <= 0``). A small ``offset + limit`` is a top-k that keeps at most that
-    many keys per task; otherwise the key at position ``offset`` is found with :func:`key_at`
-    and the page starts after it, so no task ever gathers the skipped keys.
+    the rest when ``limit <= 0``). The keys before and at the end of the page are found with
+    :func:`keys_at`; the page is the range between them, a filter that reaches the scan.
     """
-    keys = cells.select("row_key").distinct()
-    offset = max(int(offset), 0)
-    limit = int(limit)
-    if limit > 0 and offset + limit <= BROADCAST_KEY_LIMIT:
-        chosen = keys.orderBy("row_key").offset(offset).limit(limit)
-        return cells.join(F.broadcast(chosen), "row_key", "left_semi")
-    after = cells
-    if offset > 0:
-        boundary = key_at(keys, offset, scratch)
-        if boundary is None:
-            return cells.limit(0)
-        after = cells.where(F.col("row_key") > F.lit(boundary))
-    if limit <= 0:
-        return after
-    chosen = after.select("row_key").distinct().orderBy("row_key").limit(limit)
-    if limit <= BROADCAST_KEY_LIMIT:
-        chosen = F.broadcast(chosen)
-    return after.join(chosen, "row_key", "left_semi")
+    offset, limit = max(int(offset), 0), max(int(limit), 0)
+    if not offset and not limit:
+        return cells
+    before, last = keys_at(cells.select("row_key").dropna().distinct(), [offset, offset + limit if limit else 0], scratch)
+    if offset and before is None:
+        return cells.limit(0)
+    if before is not None:
+        cells = cells.where(F.col("row_key") > F.lit(before))
+    return cells if last is None else cells.where(F.col("row_key") <= F.lit(last))
 
 
 def to_row_maps(cells: DataFrame) -> DataFrame:
@@ -199,31 +190,16 @@ def get_rows(cells: DataFrame, keys: Iterable[str] | DataFrame) -> DataFrame:
     return cells.where(F.col("row_key").isin(key_list))
 
 
-# Most declared families fetched to the driver to check puts with an IN list; a table declares
-# a handful of families. Beyond this bound the family key has many values and the check is an
-# ordinary join.
-FAMILY_LIST_LIMIT = 10_000
-
-
 def classify_mutations(mutations: DataFrame, families: DataFrame, table: str) -> DataFrame:
     """The change log once per ``mut_id``, with ``reason`` null for a valid mutation.
 
     Valid: ``op`` exactly put, delete_column or delete_row; a put needs family, qualifier and
     value, and its family declared for ``table``; a delete_column needs family and qualifier.
-    The declared families of a table are few, so they become an ``IN`` list rather than a join
-    on ``family``, a key with so few values that a shuffle join on it would put almost every
-    mutation into one task.
+    A table declares few families, so Spark ships them to the mutations rather than shuffle.
     """
     unique = mutations.dropDuplicates(["mut_id"])
-    declared_df = families.where(F.col("table_name") == F.lit(table)).select("family").distinct()
-    declared = declared_df.limit(FAMILY_LIST_LIMIT + 1).collect()
-    if len(declared) <= FAMILY_LIST_LIMIT:
-        names = [r["family"] for r in declared if r["family"] is not None]
-        is_declared = F.col("family").isin(names) if names else F.lit(False)
-        checked = unique.withColumn("_declared", is_declared)
-    else:
-        flags = declared_df.select(F.col("family").alias("_family"), F.lit(True).alias("_declared"))
-        checked = unique.join(flags, unique["family"] == flags["_family"], "left").drop("_family")
+    declared = families.where(F.col("table_name") == F.lit(table)).select("family").distinct()
+    checked = unique.join(declared.withColumn("_declared", F.lit(True)), "family", "left")
     op = F.col("op")
     reason = (
         F.when(~op.isin(PUT, DELETE_COLUMN, DELETE_ROW), F.lit("unknown op"))

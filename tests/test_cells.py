@@ -179,47 +179,34 @@ def test_latest_put_wins_by_time_then_id(spark, cells, families):
     assert [r["value"] for r in got.collect()] == ["third"]
 
 
-def test_key_at_and_large_offsets(spark, out):
+def test_keys_at_and_large_offsets(spark, out):
     keys = spark.createDataFrame([(str(i),) for i in range(1, 1001)], "row_key string")
     ordered = sorted(str(i) for i in range(1, 1001))
-    for pos in [1, 2, 500, 999, 1000]:
-        assert ops.key_at(keys, pos, f"{out}/k{pos}") == ordered[pos - 1]
-    assert ops.key_at(keys, 1001, f"{out}/k1001") is None
+    places = [1, 2, 500, 999, 1000]
+    assert ops.keys_at(keys, [*places, 0, 1001], f"{out}/k") == [*(ordered[i - 1] for i in places), None, None]
     cells = keys.select("row_key", F.lit("people").alias("family"), F.lit("age").alias("qualifier"),
                         F.lit("1").alias("value"), F.lit(None).cast("string").alias("tags"),
                         F.lit(T0).alias("cell_ts"))
-    old_limit = ops.BROADCAST_KEY_LIMIT
-    ops.BROADCAST_KEY_LIMIT = 10
-    try:
-        rest = ops.page(cells, 990, 0, f"{out}/p1")
-        assert keys_of(rest) == sorted(ordered[990:])
-        window = ops.page(cells, 500, 20, f"{out}/p2")
-        assert keys_of(window) == sorted(ordered[500:520])
-        assert ops.page(cells, 5000, 0, f"{out}/p3").count() == 0
-    finally:
-        ops.BROADCAST_KEY_LIMIT = old_limit
-
-
-def test_family_check_same_with_join(spark, families):
+    rest = ops.page(cells, 990, 0, f"{out}/p1")
+    assert keys_of(rest) == sorted(ordered[990:])
+    window = ops.page(cells, 500, 20, f"{out}/p2")
+    assert keys_of(window) == sorted(ordered[500:520])
+    assert ops.page(cells, 5000, 0, f"{out}/p3").count() == 0
+
+
+def test_family_check(spark, families):
     t = dt.datetime(2018, 7, 1)
     muts = spark.createDataFrame([
         (1, "put", "1", "people", "age", "1", t), (2, "put", "1", "legacy", "x", "1", t),
         (3, "put", "1", None, "x", "1", t), (4, "delete_row", "1", None, None, None, t),
     ], MUT_SCHEMA)
     listed = sorted(tuple(r) for r in ops.classify_mutations(muts, families, "demo:people").collect())
-    old = ops.FAMILY_LIST_LIMIT
-    ops.FAMILY_LIST_LIMIT = 0
-    try:
-        joined = sorted(tuple(r) for r in ops.classify_mutations(muts, families, "demo:people").collect())
-    finally:
-        ops.FAMILY_LIST_LIMIT = old
-    assert listed == joined
     assert [r[-1] is None for r in listed] == [True, False, False, True]
 
 
-def test_key_at_without_keys(spark, out):
+def test_keys_at_without_keys(spark, out):
     empty = spark.createDataFrame([], "row_key string")
-    assert ops.key_at(empty, 1, f"{out}/none") is None
+    assert ops.keys_at(empty, [1], f"{out}/none") == [None]
 
 
 def test_totals_as_one_row(spark, cells, families, out):
