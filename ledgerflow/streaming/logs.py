@@ -7,8 +7,8 @@ checkpoint folder, so a stopped job restarts where it left off. Outputs are exac
 * plain ingest uses the file sink, whose own log makes each batch's files appear once;
 * the error watch writes each micro-batch into a new folder and logs it, so a batch replayed
   after a failure adds nothing, and prints at most ten matches of each batch;
-* error counts per host and minute are kept in streaming state and written as updates; the
-  latest update of a key is its count.
+* error counts per host and minute are written for each micro-batch and added up when read, so
+  the stream keeps no state and late lines count.
 
 The keyword filter is a case-sensitive substring test, the same expression as in batch, so a
 stream and a batch over the same lines give the same rows.
@@ -61,7 +61,7 @@ def matching(lines: DataFrame, keyword: str = "error") -> DataFrame:
     return lines.where(contains_keyword(F.col("value"), keyword)).select("line_id", "host", "recv_ts", "value")
 
 
-def _await(query, timeout_s: float | None) -> None:
+def _await(query) -> None:
     try:
         query.processAllAvailable()
     finally:
@@ -87,7 +87,7 @@ def run_line_ingest(spark: SparkSession, source: str, output: str, checkpoint: s
         .start()
     )
     if until_caught_up:
-        _await(query, None)
+        _await(query)
     return query
 
 
@@ -194,7 +194,7 @@ def run_error_watch(spark: SparkSession, source: str, output: str, checkpoint: s
         .start()
     )
     if until_caught_up:
-        _await(query, None)
+        _await(query)
     return query
 
 
@@ -203,16 +203,9 @@ def read_error_watch(spark: SparkSession, output: str) -> DataFrame:
     return BatchFolders(spark, output).read(LOG_LINE_SCHEMA).select("line_id", "host", "recv_ts", "value")
 
 
-def error_counts_by_host_minute(lines: DataFrame, keyword: str = "error",
-                                watermark: str = "10 minutes") -> DataFrame:
-    """Matching lines counted per host and minute of arrival (``recv_ts``).
-
-    On a stream, the watermark on arrival time bounds the state kept per host and minute.
-    """
-    matches = matching(lines, keyword)
-    if matches.isStreaming:
-        matches = matches.withWatermark("recv_ts", watermark)
-    return matches.groupBy("host", F.date_trunc("minute", "recv_ts").alias("minute")).agg(
+def error_counts_by_host_minute(lines: DataFrame, keyword: str = "error") -> DataFrame:
+    """Matching lines counted per host and minute of arrival (``recv_ts``)."""
+    return matching(lines, keyword).groupBy("host", F.date_trunc("minute", "recv_ts").alias("minute")).agg(
         F.count(F.lit(1)).alias("error_lines")
     )
 
@@ -231,30 +224,29 @@ def run_error_counts(spark: SparkSession, source: str, output: str, checkpoint:
                      max_files_per_trigger: int | None = None):
     """Maintain error counts per host and minute as batches arrive.
 
-    Every micro-batch writes the keys it changed, with their new counts, through
-    :class:`BatchFolders`; :func:`read_error_counts` takes the latest update of each key.
-    Counts live in checkpointed state, so a restart never counts a line twice.
+    Every micro-batch is counted by itself and writes its counts through :class:`BatchFolders`, so
+    a batch replayed after a restart adds nothing; :func:`read_error_counts` adds them up.
     """
-    counts = error_counts_by_host_minute(read_line_stream(spark, source, max_files_per_trigger), keyword)
     folders = BatchFolders(spark, output)
 
+    def write_counts(batch: DataFrame, batch_id: int) -> None:
+        folders.write(error_counts_by_host_minute(batch, keyword), batch_id)
+
     query = (
-        counts.writeStream.outputMode("update")
-        .foreachBatch(lambda batch, batch_id: folders.write(batch, batch_id))
+        read_line_stream(spark, source, max_files_per_trigger)
+        .writeStream.foreachBatch(write_counts)
         .option("checkpointLocation", checkpoint)
         .trigger(processingTime=TRIGGER)
         .start()
     )
     if until_caught_up:
-        _await(query, None)
+        _await(query)
     return query
 
 
 def read_error_counts(spark: SparkSession, output: str) -> DataFrame:
-    """The current count of every host and minute from the updates of :func:`run_error_counts`."""
-    updates = BatchFolders(spark, output).read(COUNT_SCHEMA)
-    latest = updates.groupBy("host", "minute").agg(F.max_by("error_lines", "batch").alias("error_lines"))
-    return latest.select("host", "minute", F.col("error_lines").cast("bigint").alias("error_lines"))
+    """The count of every host and minute over all batches written by :func:`run_error_counts`."""
+    return BatchFolders(spark, output).read(COUNT_SCHEMA).groupBy("host", "minute").agg(F.sum("error_lines").alias("error_lines"))
 
 
 def batch_preview(lines: DataFrame, keyword: str = "error", rows: int = PREVIEW_ROWS) -> DataFrame:

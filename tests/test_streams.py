@@ -51,6 +51,15 @@ def test_error_counts_stream_equals_batch(spark, out):
     assert got == want and sum(got.values()) == 9
 
 
+def test_late_lines_count_and_no_state_is_kept(spark, out):
+    for part, day in enumerate([0, 3, 0]):
+        rows = [(part, "h1", T0 + dt.timedelta(days=day), "error")]
+        spark.createDataFrame(rows, LOG_LINE_SCHEMA).coalesce(1).write.parquet(f"{out}/landing/p={part}")
+        query = stream.run_error_counts(spark, f"{out}/landing/*", f"{out}/c", f"{out}/ck")
+        assert not query.lastProgress["stateOperators"]
+    assert sorted(r["error_lines"] for r in stream.read_error_counts(spark, f"{out}/c").collect()) == [1, 2]
+
+
 def test_batch_preview_keeps_first_ten(spark):
     rows = log_rows(0, ["error"] * 12, step_ms=10) + log_rows(50, ["error", "ok"], step_ms=100)
     preview = stream.batch_preview(spark.createDataFrame(rows, LOG_LINE_SCHEMA))
