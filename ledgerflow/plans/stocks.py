@@ -15,7 +15,7 @@ from ledgerflow.schemas import BAR_COLUMNS, BAR_JSON_FIELDS, from_json_fields, t
 from ledgerflow.session import epoch_millis, run_folder
 from ledgerflow.sinks.versioned import Published
 from ledgerflow.sinks.writers import write_json_records, write_text_lines
-from ledgerflow.sources.lines import balanced, read_line_table
+from ledgerflow.sources.lines import read_line_table
 from ledgerflow.sources.records import read_bars_json
 from ledgerflow.sources.ticks import is_header, parse_ticks, tick_lines_to_ticks
 from ledgerflow.plans.tables import table_path
@@ -32,31 +32,12 @@ BAR_SCHEMA = T.StructType(
     ]
 )
 
-MERGED_FILES_SCHEMA = T.StructType(
-    [T.StructField("src_file", T.StringType()), T.StructField("version", T.LongType())]
-)
-
-STORE_COMMIT_SCHEMA = T.StructType(
-    [
-        T.StructField("version", T.LongType()),
-        T.StructField("tag", T.StringType()),
-        T.StructField("committed_ms", T.LongType()),
-        T.StructField("days", T.ArrayType(T.StringType())),
-        T.StructField("files", T.ArrayType(T.StringType())),
-    ]
-)
-
-# Stored bars: the bar columns plus the version tag and day folder names, typed here so that
-# folder names like day=20180206 stay text.
-STORED_BAR_SCHEMA = T.StructType(
-    [f for f in BAR_SCHEMA.fields if f.name != "day"]
-    + [T.StructField("version", T.StringType()), T.StructField("day", T.StringType())]
-)
+STORE_COMMIT_SCHEMA = "version bigint, tag string, committed_ms bigint, whole boolean"
 
 
 def tick_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The raw ``tick_lines`` table, spread over the cluster's cores when it is small."""
-    return balanced(read_line_table(spark, table_path(tables_dir, "tick_lines")))
+    """The raw ``tick_lines`` table."""
+    return read_line_table(spark, table_path(tables_dir, "tick_lines"))
 
 
 def tick_csv_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -148,126 +129,101 @@ def stock_day_search_job(spark: SparkSession, tables_dir: str, day: str = "20180
 
 
 class BarStore:
-    """Daily bars kept current as tick files arrive, rewriting only the days that change.
+    """Daily bars kept current as tick files arrive; a merge reads nothing but the new files.
 
     Layout under ``path`` (nothing is ever overwritten or deleted):
 
-    * ``bars/version=<tag>/day=<d>/``: the bars of the days one merge rewrote (Parquet);
-    * ``commits``: one row per completed merge: ``version, tag``, the ``days`` it rewrote and the
-      ``files`` it took in. Appending this row is the merge's commit.
+    * ``bars/tag=<tag>``: partial bars, from the ticks that one merge took in
+    * ``files/tag=<tag>``: the names of the files that it took in
+    * ``commits``: one row per completed merge: ``version, tag, committed_ms, whole``
 
-    The current bars of a day are those of the latest committed version that rewrote the day.
-    A merge reads only files not merged before, aggregates their ticks into partial bars,
-    combines them with the current bars of the same days (minimum open, maximum price, added
-    volume and turnover) and writes those days under a new tag. A merge that dies before its
-    commit row leaves a folder that no reader takes, and is simply redone.
+    The current bars combine the partial bars of all merges (minimum open, maximum price, added
+    volume and turnover), so files may arrive in any order. :meth:`compact` writes the combined
+    bars as a version marked ``whole``, and reads start from the latest of these. A merge that dies
+    before its commit row leaves folders that no reader takes, and is simply redone. Of two merges
+    that commit the same version, the first counts; the other's files are still new to the next.
     """
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path.rstrip("/")
-        self.bars_path = f"{self.path}/bars"
-        self.commits_path = f"{self.path}/commits"
 
-    def commits(self) -> list:
-        """Completed merges in version order (one row per merge, so a short list)."""
+    def _read(self, name: str, schema: T.StructType | str) -> DataFrame:
+        """A folder of the store; no rows before anything was written there."""
         try:
-            table = self.spark.read.schema(STORE_COMMIT_SCHEMA).parquet(self.commits_path)
+            return self.spark.read.schema(schema).parquet(f"{self.path}/{name}")
         except AnalysisException:
-            return []
-        first: dict[int, object] = {}
-        for row in table.orderBy("committed_ms").collect():
-            first.setdefault(row["version"], row)
-        return [first[v] for v in sorted(first)]
+            return self.spark.createDataFrame([], schema)
+
+    def commits(self) -> DataFrame:
+        """Completed merges: ``version, tag, whole``."""
+        first = F.min_by(F.struct("tag", "whole"), "committed_ms").alias("first")
+        return self._read("commits", STORE_COMMIT_SCHEMA).groupBy("version").agg(first).select("version", "first.*")
 
     def merged_files(self) -> DataFrame:
         """Files merged so far, with the version that took them in."""
-        rows = [(f, c["version"]) for c in self.commits() for f in (c["files"] or [])]
-        return self.spark.createDataFrame(rows, MERGED_FILES_SCHEMA)
+        files = self._read("files", "src_file string, tag string")
+        return files.join(self.commits(), "tag").select("src_file", "version")
 
     def committed_version(self) -> int | None:
         """The latest version whose merge completed."""
+        return self.commits().agg(F.max("version")).first()[0]
+
+    def current(self, version: int | None = None) -> DataFrame:
+        """The bars as of ``version`` (default: the latest)."""
         commits = self.commits()
-        return commits[-1]["version"] if commits else None
-
-    def current(self, version: int | None = None, commits: list | None = None,
-                days: list[str] | None = None) -> DataFrame:
-        """The current bars as of ``version`` (default: the latest), optionally of some days only."""
-        commits = self.commits() if commits is None else commits
-        live: dict[str, str] = {}
-        for c in commits:
-            if version is None or c["version"] <= version:
-                for day in c["days"] or []:
-                    live[day] = c["tag"]
-        if days is not None:
-            live = {d: t for d, t in live.items() if d in set(days)}
-        if not live:
-            return self.spark.createDataFrame([], BAR_SCHEMA)
-        stored = self._stored().where(F.col("day").isin(list(live)))
-        pairs = self.spark.createDataFrame(sorted(live.items()), "day string, version string")
-        return stored.join(pairs, ["day", "version"], "left_semi").select(*BAR_COLUMNS)
-
-    def _stored(self) -> DataFrame:
-        return self.spark.read.schema(STORED_BAR_SCHEMA).parquet(self.bars_path)
-
-    def _commit(self, bars: DataFrame, days: list[str], files: list[str], base: int | None) -> int:
-        """Write the bars of ``days`` under a new tag, then append the commit row."""
-        version = (base or 0) + 1
-        tag = f"{version:06d}-{uuid.uuid4().hex[:12]}"
-        bars.write.mode("errorifexists").partitionBy("day").parquet(f"{self.bars_path}/version={tag}")
-        self.spark.createDataFrame([(version, tag, epoch_millis(), sorted(days), sorted(files))],
-                                   STORE_COMMIT_SCHEMA).coalesce(1).write.mode("append").parquet(self.commits_path)
+        if version is not None:
+            commits = commits.where(F.col("version") <= version)
+        start = commits.where("whole").agg(F.max("version")).first()[0] or 0
+        live = commits.where(F.col("version") >= start)
+        stored = self._read("bars", T.StructType([*BAR_SCHEMA.fields, T.StructField("tag", T.StringType())]))
+        return ops.combine_bars(stored.join(live, "tag", "left_semi"))
+
+    def _next(self) -> tuple[int, str]:
+        version = (self.committed_version() or 0) + 1
+        return version, f"{version:06d}-{uuid.uuid4().hex[:12]}"
+
+    def _commit(self, bars: DataFrame, version: int, tag: str, whole: bool) -> int:
+        """Write bars under their tag, then append the commit row."""
+        bars.write.mode("errorifexists").parquet(f"{self.path}/bars/tag={tag}")
+        row = self.spark.createDataFrame([(version, tag, epoch_millis(), whole)], STORE_COMMIT_SCHEMA)
+        row.coalesce(1).write.mode("append").parquet(f"{self.path}/commits")
         return version
 
-    @staticmethod
-    def _by_day(bars: DataFrame) -> DataFrame:
-        """Combined bars, grouped on data already hashed by day: one shuffle, one file per day."""
-        return ops.combine_bars(bars.repartition("day"))
-
     def merge(self, lines: DataFrame) -> int | None:
-        """Merge the tick lines of files not merged before; returns the new version, if any."""
-        commits = self.commits()
-        base = commits[-1]["version"] if commits else None
-        done = [f for c in commits for f in (c["files"] or [])]
-        new_lines = lines.where(~F.col("src_file").isin(done)) if done else lines
-        new_lines = new_lines.persist()
-        try:
-            files = [r["src_file"] for r in new_lines.select("src_file").distinct().collect()]
-            if not files:
-                return None
-            delta = ops.daily_bars(tick_lines_to_ticks(new_lines)[0]).persist()
-            try:
-                touched = [r["day"] for r in delta.select("day").distinct().collect()]
-                stored = self.current(base, commits, touched)
-                return self._commit(self._by_day(stored.unionByName(delta)), touched, files, base)
-            finally:
-                delta.unpersist()
-        finally:
-            new_lines.unpersist()
+        """Merge the tick lines of files not merged before; returns the new version, if any.
+
+        All lines of a file arrive together. Lines that name no file count as one file.
+        """
+        version, tag = self._next()
+        lines = lines.withColumn("src_file", F.coalesce("src_file", F.lit("")))
+        new = lines.select("src_file").distinct().join(self.merged_files(), "src_file", "left_anti")
+        new.write.mode("errorifexists").parquet(f"{self.path}/files/tag={tag}")
+        new = self.spark.read.schema("src_file string").parquet(f"{self.path}/files/tag={tag}")
+        if new.isEmpty():
+            return None
+        ticks, _ = tick_lines_to_ticks(lines.join(new, "src_file", "left_semi"))
+        return self._commit(ops.daily_bars(ticks), version, tag, whole=False)
 
     def compact(self) -> int | None:
-        """Rewrite every day's current bars under one new version, so reads list fewer folders."""
-        commits = self.commits()
-        if not commits:
-            return None
-        base = commits[-1]["version"]
-        days = sorted({d for c in commits for d in (c["days"] or [])})
-        return self._commit(self._by_day(self.current(base, commits)), days, [], base)
+        """Write the current bars as one whole version, so that reads combine fewer parts."""
+        version, tag = self._next()
+        return self._commit(self.current(), version, tag, whole=True) if version > 1 else None
 
 
 def stock_bar_incremental_merge(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
     """Merges the tick files month by month of their file day, then one month again.
 
-    Arrival batches are the files of each calendar month, in order; merging the first month a
-    second time shows that re-delivered files change nothing. Returns the stored bars.
+    The lines are first filed by month of arrival, and each merge reads its month only. Merging the
+    first month a second time shows that re-delivered files change nothing. Returns the stored bars.
     """
     output = output or run_folder(spark, "stock_bar_incremental_merge")
-    store = BarStore(spark, output)
-    lines = tick_lines(spark, tables_dir).withColumn("_month", F.substring(ops.file_day(F.col("src_file")), 1, 6))
-    months = [r["_month"] for r in lines.select("_month").distinct().orderBy("_month").collect()]
-    for month in months:
-        store.merge(lines.where(F.col("_month") == F.lit(month)).drop("_month"))
-    if months:
-        store.merge(lines.where(F.col("_month") == F.lit(months[0])).drop("_month"))
+    month = F.substring(ops.file_day(F.col("src_file")), 1, 6)
+    tick_lines(spark, tables_dir).withColumn("month", month).write.partitionBy("month").parquet(f"{output}/arrivals")
+    arrivals = spark.read.schema("line_id bigint, src_file string, value string, month string").parquet(f"{output}/arrivals")
+    store = BarStore(spark, f"{output}/store")
+    months = [r["month"] for r in arrivals.select("month").distinct().orderBy("month").collect()]
+    for name in months + months[:1]:
+        store.merge(arrivals.where(F.col("month").eqNullSafe(F.lit(name))).drop("month"))
     store.compact()
     return store.current()

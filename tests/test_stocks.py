@@ -88,14 +88,31 @@ def test_bar_job_and_day_search(spark, out):
     assert plans.run_stock_day_search(spark, f"{out}/bars", "abc", f"{out}/none").count() == 0
 
 
-def test_bar_store_rewrites_only_touched_days(spark, out):
+def test_bar_store_gives_the_same_bars_in_any_order(spark, out):
+    def file(name, *values):
+        return lines_df(spark, values, src_file=name)
+    # The last file names no day, and its late tick belongs to the first day.
+    files = [file("t/20180206-a.csv", *TICKS[:3]), file("t/20180207-a.csv", *TICKS[3:]), file(None, "AAA,20180206120000,9.0,12.0,0,1,2")]
+    found = []
+    for order in ([0, 1, 2], [2, 0, 1], [1, 2, 0]):
+        store = plans.BarStore(spark, f"{out}/{order[0]}")
+        assert [store.merge(files[i]) for i in order] == [1, 2, 3]
+        assert store.merge(files[2]) is None and store.merged_files().count() == 3
+        found.append(sorted(tuple(r) for r in store.current().collect()))
+    assert found[0] == found[1] == found[2]
+    assert found[0][0] == ("AAA", "20180206", 9.0, 12.0, 0.0, 301.0, 3102.0) and len(found[0]) == 3
+
+
+def test_merges_read_new_files_only(spark, out):
     first = lines_df(spark, TICKS[:3], src_file="t/20180206-a.csv")
     later = spark.createDataFrame([(20, "t/20180207-a.csv", "BBB,20180207093000,1.0,2.0,0,1,1")],
                                   "line_id bigint, src_file string, value string")
     store = plans.BarStore(spark, out)
     store.merge(first)
     store.merge(later)
-    assert [(c["version"], c["days"]) for c in store.commits()] == [(1, ["20180206"]), (2, ["20180207"])]
+    tags = [r["tag"] for r in store.commits().orderBy("version").collect()]
+    parts = [spark.read.parquet(f"{out}/bars/tag={tag}").select("symbol", "day").collect() for tag in tags]
+    assert [[tuple(r) for r in part] for part in parts] == [[("AAA", "20180206")], [("BBB", "20180207")]]
     before = sorted(tuple(r) for r in store.current().collect())
     assert store.compact() == 3
     assert sorted(tuple(r) for r in store.current().collect()) == before
