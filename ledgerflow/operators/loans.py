@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from ledgerflow.functions.dates import mdy_text
 from ledgerflow.functions.numbers import cast_is_java_text, java_double_text
-from ledgerflow.session import default_parallelism, input_partitions
+from ledgerflow.session import default_parallelism, estimated_bytes
 
 BILL_COLUMNS = ["due_date", "principal", "payment", "interest"]
 
@@ -93,9 +93,22 @@ def _expand(loans: DataFrame, first: Column, last: Column, keep: list[str]) -> D
     )
 
 
-# Tasks per input split when loans are spread before expansion: every loan line becomes up
-# to hundreds of bills, so each input split's output is cut into this many tasks.
-SPREAD_PER_INPUT = 4
+# Bytes of loans for each task that expands schedules: tens of thousands of loans, millions of bills.
+LOAN_BYTES_PER_TASK = 1 << 20
+
+
+def schedule_tasks(loans: DataFrame) -> int:
+    """How many tasks should expand the schedules of ``loans``.
+
+    One for each ``LOAN_BYTES_PER_TASK`` of the optimizer's size estimate, and never fewer than
+    twice the cluster's cores or ``spark.sql.shuffle.partitions``. No job runs to find out.
+    """
+    spark = loans.sparkSession
+    return max(
+        2 * default_parallelism(spark),
+        int(spark.conf.get("spark.sql.shuffle.partitions")),
+        (estimated_bytes(loans) or 0) // LOAN_BYTES_PER_TASK,
+    )
 
 
 def spread(loans: DataFrame, partitions: int | None = None) -> DataFrame:
@@ -103,20 +116,13 @@ def spread(loans: DataFrame, partitions: int | None = None) -> DataFrame:
 
     Spark sizes tasks by input bytes, but every loan line becomes up to hundreds of bills, so a
     few kilobytes of loans would otherwise produce millions of rows in one task. Loans are
-    hashed on ``loan_id`` into ``partitions`` tasks; by default at least twice the cluster's
-    cores, at least ``spark.sql.shuffle.partitions``, and ``SPREAD_PER_INPUT`` times the input
-    splits, so the task count grows with the data. 0 keeps the input partitioning. The shuffle
-    moves only the loans, a small fraction of the bills they produce.
+    hashed on ``loan_id`` into ``partitions`` tasks (default: :func:`schedule_tasks`); 0 keeps
+    the input partitioning. The shuffle moves only the loans, a small fraction of their bills.
     """
     if partitions == 0:
         return loans
     if partitions is None:
-        spark = loans.sparkSession
-        partitions = max(
-            2 * default_parallelism(spark),
-            int(spark.conf.get("spark.sql.shuffle.partitions")),
-            SPREAD_PER_INPUT * (input_partitions(loans) or 0),
-        )
+        partitions = schedule_tasks(loans)
     if "loan_id" in loans.columns:
         return loans.repartition(partitions, "loan_id")
     return loans.repartition(partitions)
@@ -138,18 +144,14 @@ def _as_date(value: _dt.date | str) -> _dt.date:
 
 def bills_due_between(loans: DataFrame, start: _dt.date | str, end: _dt.date | str,
                       keep: list[str] | tuple[str, ...] = ("loan_id", "borrower"),
-                      partitions: int | None = None) -> DataFrame:
+                      partitions: int = 0) -> DataFrame:
     """Bills with ``start <= due_date <= end``, both inclusive, computed only for those periods.
 
-    A range of more than two years can give each loan many bills, so the loans are spread
-    over tasks first (see :func:`spread`); shorter ranges expand in place.
+    Loans expand where they are read. For ranges of many years, ``partitions`` spreads them over
+    that many tasks first (see :func:`spread`).
     """
-    lo_date, hi_date = _as_date(start), _as_date(end)
-    span = 12 * (hi_date.year - lo_date.year) + hi_date.month - lo_date.month + 1
-    if span > 24 or partitions:
-        loans = spread(loans, partitions)
-    lo = F.lit(lo_date)
-    hi = F.lit(hi_date)
+    loans = spread(loans, partitions)
+    lo, hi = F.lit(_as_date(start)), F.lit(_as_date(end))
     first = F.greatest(F.lit(1), month_index(lo))
     last = F.least(_last_period(), month_index(hi))
     bills = _expand(loans, first, last, list(keep))
@@ -258,39 +260,34 @@ def unpack_bills(packed: DataFrame, text_col: str = "bills",
     )
 
 
-def _fold(expr_of_i) -> Column:
-    """Sum of a per-period expression over periods 1..n, added in period order, per loan."""
-    return F.when(
-        _n() >= 1,
-        F.aggregate(F.sequence(F.lit(1), _last_period()), F.lit(0.0), lambda acc, i: acc + expr_of_i(i)),
-    ).otherwise(F.lit(0.0))
+def _total_interest() -> Column:
+    """Interest of a whole schedule: ``n`` bills on balances that fall evenly from ``P`` to ``P/n``."""
+    whole = F.col("amount") * (F.col("annual_rate_pct") / F.lit(1200)) * (_last_period() + F.lit(1.0)) / F.lit(2)
+    return F.when(_n() >= 1, whole).otherwise(F.lit(0.0))
 
 
-def interest_totals(loans: DataFrame, partitions: int | None = None) -> DataFrame:
+def interest_totals(loans: DataFrame) -> DataFrame:
     """Per loan: number of bills and the sums of principal, interest and payment.
 
-    The sums fold over the periods inside each row (no explode, no shuffle).
+    The sums have closed forms, so no schedule is expanded. A loan without bills has zero sums.
     """
-    bills = F.greatest(_last_period(), F.lit(0))
-    return spread(loans, partitions).select(
+    principal = F.when(_n() >= 1, F.col("amount")).otherwise(F.lit(0.0))
+    return loans.select(
         "loan_id",
         "borrower",
-        bills.alias("bills"),
-        _fold(lambda i: principal_of()).alias("total_principal"),
-        _fold(lambda i: interest_of(i)).alias("total_interest"),
-        _fold(lambda i: principal_of() + interest_of(i)).alias("total_payment"),
+        F.greatest(_last_period(), F.lit(0)).alias("bills"),
+        principal.alias("total_principal"),
+        _total_interest().alias("total_interest"),
+        (principal + _total_interest()).alias("total_payment"),
     )
 
 
-def borrower_exposure(loans: DataFrame, partitions: int | None = None) -> DataFrame:
+def borrower_exposure(loans: DataFrame) -> DataFrame:
     """Per borrower text (exact): loans, amount lent, schedule interest, first and last start."""
-    per_loan = spread(loans, partitions).select(
-        "borrower", "amount", "start_date", _fold(lambda i: interest_of(i)).alias("interest")
-    )
-    return per_loan.groupBy("borrower").agg(
+    return loans.groupBy("borrower").agg(
         F.count(F.lit(1)).alias("loans"),
         F.sum("amount").alias("total_amount"),
-        F.sum("interest").alias("total_interest"),
+        F.sum(_total_interest()).alias("total_interest"),
         F.min("start_date").alias("first_start"),
         F.max("start_date").alias("last_start"),
     )
@@ -299,12 +296,14 @@ def borrower_exposure(loans: DataFrame, partitions: int | None = None) -> DataFr
 def monthly_cashflow(loans: DataFrame, partitions: int | None = None) -> DataFrame:
     """Bills of the whole book per calendar month: count and sums of principal, interest, payment.
 
-    The per-month aggregate is combined inside each task before the shuffle, so only one row
-    per month and task crosses the network.
+    Bills are linear in the amount, so loans with the same start month, rate and term are added
+    up first and expand as one loan.
     """
-    bills = amortize(loans, keep=(), partitions=partitions)
-    return bills.groupBy(F.trunc("due_date", "month").alias("due_month")).agg(
-        F.count(F.lit(1)).alias("bills"),
+    alike = loans.groupBy(F.trunc("start_date", "month").alias("start_date"), "annual_rate_pct", "term_years").agg(
+        F.sum("amount").alias("amount"), F.count(F.lit(1)).alias("loans"))
+    bills = amortize(alike, keep=("loans",), partitions=partitions)
+    return bills.groupBy(F.col("due_date").alias("due_month")).agg(
+        F.sum("loans").alias("bills"),
         F.sum("principal").alias("total_principal"),
         F.sum("interest").alias("total_interest"),
         F.sum("payment").alias("total_payment"),

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerflow.functions.dates import mdy_date, mdy_text
@@ -123,13 +123,14 @@ def loan_unpack_bills(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- file jobs
 
-def bills_json_lines(bills: DataFrame) -> DataFrame:
-    """Bills in their JSON field names: due date as ``MM-dd-yyyy`` text, sorted keys."""
+def bills_json_lines(bills: DataFrame, *more: Column) -> DataFrame:
+    """Bills in their JSON field names: due date as ``MM-dd-yyyy`` text, sorted keys; then ``more``."""
     return bills.select(
         F.col("payment").alias("monthCapital"),
         F.col("interest").alias("monthInterest"),
         mdy_text(F.col("due_date")).alias("monthOnBill"),
         F.col("principal").alias("monthPrincipal"),
+        *more,
     )
 
 
@@ -148,7 +149,7 @@ def run_loan_schedule_job(lines: DataFrame, bills_out: str, rejects_out: str,
     """
     loans, rejects = loan_lines_to_loans(lines)
     bills = ops.amortize(loans, keep=(), partitions=partitions)
-    records = bills_json_lines(bills).withColumn(DUE_YEAR, F.year(F.to_date("monthOnBill", "MM-dd-yyyy")))
+    records = bills_json_lines(bills, F.year("due_date").alias(DUE_YEAR))
     writer = records.write.mode("errorifexists").partitionBy(DUE_YEAR)
     if compression:
         writer = writer.option("compression", compression)
@@ -324,14 +325,16 @@ def run_borrower_statements(lines: DataFrame, base_out: str, rejects_out: str,
                             started_ms: int | None = None) -> tuple[str, DataFrame]:
     """Statement lines sorted by borrower (bytes), loan and period, into ``base_out/<millis>``.
 
-    The global sort range-partitions on all three keys, so one borrower with many loans is
-    spread over several tasks while the files, in order, still hold the lines in key order.
-    Returns the run folder and the statement rows.
+    Only the loans are sorted, over ranges of borrower and loan id, so one borrower with many
+    loans is spread over several tasks. Each task then expands its loans in place, which leaves
+    the bills, and the files by name, in key order. Rows that repeat a loan id follow each other,
+    one schedule after the other. Returns the run folder and the statement rows.
     """
     loans, rejects = loan_lines_to_loans(lines)
-    rows = statement_lines(loans)
+    keys = ("borrower", "loan_id")
+    rows = statement_lines(loans.repartitionByRange(ops.schedule_tasks(loans), *keys).sortWithinPartitions(*keys), partitions=0)
     folder = run_subfolder(base_out, started_ms)
-    write_text_lines(rows.orderBy("borrower", "loan_id", "period").select("line"), folder, mode="errorifexists")
+    write_text_lines(rows.select("line"), folder, mode="errorifexists")
     write_json_records(rejects, rejects_out, mode="errorifexists")
     return folder, rows
 

@@ -15,6 +15,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
+# Size estimates from here on (100 PB) stand for inputs of unknown size.
+UNKNOWN_BYTES = 10**17
+
 
 def _context(spark: SparkSession):
     """The session's SparkContext, or None for a remote (Spark Connect) session."""
@@ -45,12 +48,17 @@ def default_parallelism(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def input_partitions(df: DataFrame) -> int | None:
-    """How many tasks read ``df`` before any shuffle, or None when that is not visible."""
-    try:
-        return df.rdd.getNumPartitions()
-    except Exception:
+def estimated_bytes(df: DataFrame) -> int | None:
+    """The optimizer's estimate of the size of ``df``, found without running a job.
+
+    None when it has no estimate: for rows that don't come from files (it then assumes a size
+    beyond any real table) and for remote sessions.
+    """
+    plan = getattr(df, "_jdf", None)
+    if plan is None:
         return None
+    size = plan.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return size if size < UNKNOWN_BYTES else None
 
 
 def run_folder(spark: SparkSession, name: str) -> str:

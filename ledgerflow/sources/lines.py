@@ -10,8 +10,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerflow.session import default_parallelism, input_partitions
-
 
 def read_line_table(spark: SparkSession, path: str) -> DataFrame:
     """A Parquet table of lines: ``line_id, src_file, value``."""
@@ -37,17 +35,3 @@ def read_filed_lines(spark: SparkSession, path: str) -> DataFrame:
     Names are read as text, so ``01`` stays as it is.
     """
     return spark.read.schema("value string, src_file string").text(path).select("src_file", "value")
-
-
-def balanced(lines: DataFrame, min_partitions: int | None = None) -> DataFrame:
-    """Lines spread over at least ``min_partitions`` tasks (default: the cluster's cores).
-
-    A large input already arrives in many splits and is returned unchanged, without a shuffle.
-    A small one (a few files, a few row groups) would leave most cores idle while every line is
-    parsed, so it is spread round-robin first; the shuffle then moves only a small input.
-    """
-    wanted = min_partitions or default_parallelism(lines.sparkSession)
-    current = input_partitions(lines)
-    if current is None or current >= wanted:
-        return lines
-    return lines.repartition(wanted)

@@ -178,6 +178,19 @@ def test_schedule_job_refuses_rerun(spark, out):
     assert dict(inferred.dtypes)["monthPrincipal"] == "double"
 
 
+def test_cash_flow_and_exposure_by_hand(spark):
+    # Two loans of the same kind, one that starts a month later, and one without bills.
+    loans, _ = loans_of(spark, ["a 1200 12 1 1-31-2016", "b 2400 12 1 1-5-2016", "a 1200 24 1 2-1-2016", "a 50 12 0 1-1-2010"])
+    flow = {r["due_month"]: tuple(r)[1:] for r in ops.monthly_cashflow(loans).collect()}
+    assert len(flow) == 13
+    assert flow[D(2016, 2, 1)] == pytest.approx((2, 300, 36, 336))
+    assert flow[D(2016, 3, 1)] == pytest.approx((3, 400, 57, 457))
+    assert flow[D(2017, 2, 1)] == pytest.approx((1, 100, 2, 102))
+    exposure = {r["borrower"]: tuple(r)[1:] for r in ops.borrower_exposure(loans).collect()}
+    assert exposure["a"][:3] == pytest.approx((3, 2450, 234)) and exposure["a"][3:] == (D(2010, 1, 1), D(2016, 2, 1))
+    assert exposure["b"][:3] == pytest.approx((1, 2400, 156))
+
+
 def test_statement_files_sorted(spark, out):
     lines = lines_df(spark, ["b 1200 12 1 1-1-2016", "a 1200 12 1 1-1-2016", "B 1200 12 1 1-1-2016",
                              "a 2400 12 1 1-1-2016"])
