@@ -10,24 +10,6 @@ from pyspark.sql import types as T
 
 LOAN_COLUMNS = ["loan_id", "borrower", "amount", "annual_rate_pct", "term_years", "start_date", "start_text"]
 
-BILL_STRUCT = T.StructType(
-    [
-        T.StructField("period", T.IntegerType()),
-        T.StructField("due_date", T.DateType()),
-        T.StructField("principal", T.DoubleType()),
-        T.StructField("payment", T.DoubleType()),
-        T.StructField("interest", T.DoubleType()),
-    ]
-)
-
-# Bill JSON lines: column -> JSON field.
-BILL_JSON_FIELDS = {
-    "due_date": "monthOnBill",
-    "principal": "monthPrincipal",
-    "payment": "monthCapital",
-    "interest": "monthInterest",
-}
-
 BILL_JSON_SCHEMA = T.StructType(
     [
         T.StructField("monthOnBill", T.StringType()),
@@ -86,14 +68,6 @@ BAR_JSON_SCHEMA = T.StructType(
 CELL_KEY = ["row_key", "family", "qualifier"]
 CELL_COLUMNS = ["row_key", "family", "qualifier", "value", "tags", "cell_ts"]
 
-LINE_SCHEMA = T.StructType(
-    [
-        T.StructField("line_id", T.LongType()),
-        T.StructField("src_file", T.StringType()),
-        T.StructField("value", T.StringType()),
-    ]
-)
-
 LOG_LINE_SCHEMA = T.StructType(
     [
         T.StructField("line_id", T.LongType()),

@@ -108,7 +108,7 @@ def test_query_matches_reference_sql(spark, duck, tables_small, name):
 
 ODD_CASES = [
     "loan_text_ingest", "loan_line_rejects", "loan_date_normalize", "bills_due_on", "loan_balance_asof",
-    "tick_csv_ingest", "tick_line_rejects", "tick_late_lines", "stock_bar_job",
+    "tick_csv_ingest", "tick_line_rejects", "tick_late_lines", "stock_bar_job", "stock_bar_incremental_merge",
     "cell_table_scan", "cell_row_page", "cell_mutation_apply_job", "cell_upsert", "cell_mutation_quarantine",
     "cell_totals_job", "error_log_stream_job", "stream_batch_preview", "corpus_vocabulary", "infer_text_split",
 ]
