@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from ledgerflow.functions.dates import mdy_text
 from ledgerflow.functions.numbers import cast_is_java_text, java_double_text
-from ledgerflow.session import default_parallelism, estimated_bytes
+from ledgerflow.session import task_count
 
 BILL_COLUMNS = ["due_date", "principal", "payment", "interest"]
 
@@ -98,17 +98,8 @@ LOAN_BYTES_PER_TASK = 1 << 20
 
 
 def schedule_tasks(loans: DataFrame) -> int:
-    """How many tasks should expand the schedules of ``loans``.
-
-    One for each ``LOAN_BYTES_PER_TASK`` of the optimizer's size estimate, and never fewer than
-    twice the cluster's cores or ``spark.sql.shuffle.partitions``. No job runs to find out.
-    """
-    spark = loans.sparkSession
-    return max(
-        2 * default_parallelism(spark),
-        int(spark.conf.get("spark.sql.shuffle.partitions")),
-        (estimated_bytes(loans) or 0) // LOAN_BYTES_PER_TASK,
-    )
+    """How many tasks should expand the schedules of ``loans``."""
+    return task_count(loans, LOAN_BYTES_PER_TASK)
 
 
 def spread(loans: DataFrame, partitions: int | None = None) -> DataFrame:

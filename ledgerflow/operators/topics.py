@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml import PipelineModel
 from pyspark.ml.clustering import LDA
 from pyspark.ml.feature import CountVectorizerModel
 from pyspark.ml.functions import vector_to_array
@@ -18,12 +18,15 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerflow.functions.text import split_segments, tokens
+from ledgerflow.session import task_count
 
 TOKENS = "tokens"
 BUCKETS = "buckets"
 BUCKETS_PER_TERM = 4
 COUNTS = "term_counts"
 DIST = "topicDistribution"
+# Bytes of texts for each task of a training step; a step costs far more than reading its texts.
+TEXT_BYTES_PER_TASK = 16 << 20
 
 
 @dataclass(frozen=True)
@@ -81,6 +84,7 @@ def train(docs: DataFrame, settings: TopicSettings = TopicSettings(), text_col:
     """Fit LDA on the term counts of all documents with at least one token.
 
     Empty buckets blur the topics, so there are about ``BUCKETS_PER_TERM`` for each term at most.
+    The counts are spread over the cluster once, and every iteration reads them from there.
     """
     terms = vocabulary_counts(docs, text_col=text_col)
     buckets = min(settings.buckets, max(1, BUCKETS_PER_TERM * terms.count()))
@@ -88,7 +92,8 @@ def train(docs: DataFrame, settings: TopicSettings = TopicSettings(), text_col:
     lda = LDA(k=settings.k, maxIter=settings.max_iter, seed=settings.seed, optimizer=settings.optimizer,
               featuresCol=COUNTS, topicDistributionCol=DIST,
               subsamplingRate=settings.subsampling_rate, learningOffset=settings.learning_offset)
-    stages = Pipeline(stages=[counter, lda]).fit(_bucketed(tokenized(docs, text_col).select(TOKENS), buckets))
+    counts = counter.transform(_bucketed(tokenized(docs, text_col).select(TOKENS), buckets)).select(COUNTS)
+    stages = PipelineModel([counter, lda.fit(counts.repartition(task_count(docs, TEXT_BYTES_PER_TASK)))])
     return TopicModel(stages, terms.select("term", bucket_of(F.col("term"), buckets).alias("bucket"), "occurrences"))
 
 

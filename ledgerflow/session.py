@@ -61,6 +61,19 @@ def estimated_bytes(df: DataFrame) -> int | None:
     return size if size < UNKNOWN_BYTES else None
 
 
+def task_count(df: DataFrame, bytes_per_task: int) -> int:
+    """How many tasks should share work on ``df`` that its number of input splits says little about.
+
+    One for each ``bytes_per_task`` of the optimizer's size estimate, and never fewer than twice the
+    cluster's cores or ``spark.sql.shuffle.partitions``. No job runs to find out.
+    """
+    return max(
+        2 * default_parallelism(df.sparkSession),
+        int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")),
+        (estimated_bytes(df) or 0) // bytes_per_task,
+    )
+
+
 def run_folder(spark: SparkSession, name: str) -> str:
     """A fresh folder path for one run of a job; nothing exists there yet."""
     stamp = f"{int(time.time() * 1000)}-{uuid.uuid4().hex[:8]}"

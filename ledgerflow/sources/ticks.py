@@ -52,10 +52,9 @@ def _number(i: int) -> Column:
 
 
 def _valid() -> Column:
-    ok = F.col("value").rlike(TICK_LINE_PATTERN)
-    for i in range(3, 8):
-        ok = ok & finite(_number(i))
-    return ok
+    # One expression over all numbers, since a filter would split the line again for each of them.
+    numbers = F.slice(F.split(F.col("value"), ",", 8), 3, 5)
+    return F.col("value").rlike(TICK_LINE_PATTERN) & F.forall(numbers, lambda x: finite(F.trim(x).try_cast("double")))
 
 
 def _reason() -> Column:
