@@ -27,6 +27,8 @@ NOISE = re.compile(
     r"(?:^|[^a-z])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|cookies?|consent|disqus|footer|header|masthead|menu|nav\w*|newsletter|notice|alert|popup|modal|promo\w*|related|"
     r"recommend\w*|repl(?:y|ies)|responses?|share|sharing|side-?bar|social|sponsor\w*|subscribe|subscription|toolbar|widget|complementary|contentinfo|search)(?:$|[^a-z])"
 )
+#: Class names such as ``with-sidebar`` describe the layout around an article, not what they mark.
+LAYOUT = re.compile(r"(?<![a-z])(?:has|with|without|no)-[\w-]+")
 #: Containers named in a path, counted from the inside.
 PATH_LEVELS = 12
 #: Opening one of these ends an open paragraph.
@@ -76,10 +78,11 @@ class Page(HTMLParser):
                 if self.open[back][0] == tag:
                     self.handle_endtag(tag)
                     break
-        named = {k: (v or "").lower() for k, v in attrs if k in ("class", "id", "role", "hidden")}
+        named = {k: (v or "").lower() for k, v in attrs if k in ("class", "id", "role", "hidden", "style")}
         parent = self.open[-1]
-        about = " ".join(named.get(k, "") for k in ("class", "id", "role"))
-        dropped = parent[3] or tag in DROPPED or "hidden" in named or (tag not in ("body", "html") and bool(NOISE.search(about)))
+        about = LAYOUT.sub("", " ".join(named.get(k, "") for k in ("class", "id", "role")))
+        unseen = "hidden" in named or "display:none" in named.get("style", "").replace(" ", "")
+        dropped = parent[3] or tag in DROPPED or unseen or (tag not in ("main", "body", "html") and bool(NOISE.search(about)))
         if tag not in INLINE and not parent[3]:
             self._add(" ")
         path = parent[1]

@@ -19,11 +19,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerflow.llm.words import Words, mix, word_slices
+from ledgerflow.session import estimated_bytes
 
 WINDOW = 35
 ANCHOR = 8
-#: Blocks of texts for each shuffle partition; a block's texts are held in memory together.
-BLOCKS_PER_PARTITION = 2
+#: Blocks of texts for each range of hashes; a block's texts are held in memory together.
+BLOCKS_PER_RANGE = 2
+#: Bytes of stored texts for each range of hashes at most, which bounds blocks and counting tasks.
+BYTES_PER_RANGE = 128 << 20
 
 _COUNTS = "block long, part int, once binary, twice binary"
 _FOUND = "block long, found binary"
@@ -122,12 +125,11 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW, text: str = "text", id
     null; a text shorter than the window stays whole; repeated rows are copies of each other and
     lose all their windows. An empty table gives an empty result.
     """
-    spark = docs.sparkSession
-    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    ranges = max(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), (estimated_bytes(docs) or 0) // BYTES_PER_RANGE)
     kept = [c for c in docs.columns if c not in ("n_words", "n_removed")]
     columns = [F.col(f"`{c}`").alias(f"c{i}") for i, c in enumerate(kept)]
     at = f"c{kept.index(text)}"
-    block = F.pmod(F.xxhash64(f"`{id_column}`", f"`{text}`"), F.lit(BLOCKS_PER_PARTITION * partitions))
+    block = F.pmod(F.xxhash64(f"`{id_column}`", f"`{text}`"), F.lit(BLOCKS_PER_RANGE * ranges))
     blocks = docs.select(block.alias("block"), *columns)
     by_block = blocks.groupBy("block")
 
@@ -139,7 +141,7 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW, text: str = "text", id
             places = places[inside]
             fresh = np.append(True, places[1:] != places[:-1])[: len(places)]
             values.append(found[inside][fresh])
-        return _deal(key[0].as_py(), values, partitions)
+        return _deal(key[0].as_py(), values, ranges)
 
     def windows(key: tuple, table: pa.Table, shared: pa.Table) -> pa.Table:
         values, anchors_found = [], _found(shared)
@@ -148,7 +150,7 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW, text: str = "text", id
             found, _ = _anchors(words, hashes, window, ANCHOR)
             sums, inside = words.windows(hashes, window)
             values.append(sums[inside & _within(found, anchors_found)])
-        return _deal(key[0].as_py(), values, partitions)
+        return _deal(key[0].as_py(), values, ranges)
 
     def cut(table: pa.Table, shared: pa.Table) -> pa.Table:
         repeated, total, removed, texts = _found(shared), [], [], []

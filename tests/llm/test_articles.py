@@ -32,6 +32,15 @@ def test_articles_without_surroundings(spark):
     assert {r.page_id: r.text for r in found.collect()} == expected
 
 
+def test_layout_names_and_unseen_text(spark):
+    page = (
+        '<body class="sidebar"><main class="content sidebar-left"><div class="col with-sidebar no-comments"><p>kept one</p>'
+        '<p style="display: none">unseen</p><div class="sidebar">menu</div><p>kept two</p></div></main></body>'
+    )
+    found = extract_articles(spark.createDataFrame([(1, "http://h/", page)], "page_id long, url string, html string")).collect()
+    assert [r.text for r in found] == ["kept one kept two"]
+
+
 def test_odd_pages(spark):
     rows = [(1, None, None), (2, None, ""), (3, "x", "plain &amp; bare"), (4, "http://h", "<p>one<br>t<b>w</b>o<p>three&nbsp;four"), (4, "http://h", "<p>one"), (5, "http://h", "</div><<p <!-- a"), (6, "http://h", "<div>" * 3000 + "deep")]
     found = extract_articles(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
