@@ -15,7 +15,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -76,6 +76,26 @@ def latest_cells(cells: DataFrame) -> DataFrame:
     return latest.select(*CELL_KEY, "_v.value", "_v.tags", "_v.cell_ts")
 
 
+def kept_versions(cells: DataFrame, declared: DataFrame, table: str) -> DataFrame:
+    """The cell versions that the families declared for ``table`` keep: their latest ``max_versions``.
+
+    A limit below 1 counts as 1. Families that aren't declared keep every version. Ranking stops at
+    the largest limit in each task before the shuffle, so a cell with very many versions stays cheap.
+    """
+    limits = (
+        declared.where(F.col("table_name") == F.lit(table))
+        .groupBy("family")
+        .agg(F.greatest(F.max("max_versions"), F.lit(1)).alias("_limit"))
+    )
+    largest = limits.agg(F.max("_limit")).first()[0]
+    if largest is None:
+        return cells
+    newest = F.row_number().over(Window.partitionBy(*CELL_KEY).orderBy(F.col("cell_ts").desc()))
+    ranked = cells.join(limits.select("family"), "family", "left_semi").withColumn("_rank", newest).where(F.col("_rank") <= largest)
+    limited = ranked.join(limits, "family").where(F.col("_rank") <= F.col("_limit")).select(*cells.columns)
+    return limited.unionByName(cells.join(limits, "family", "left_anti"))
+
+
 def scan(cells: DataFrame, columns: Iterable[str] = ()) -> DataFrame:
     """Latest cells of the chosen ``family:qualifier`` columns (an empty list means all).
 

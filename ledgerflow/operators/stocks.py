@@ -10,7 +10,7 @@ share of all ticks costs one partial row per task, not a hot reducer.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerflow.schemas import BAR_COLUMNS
@@ -41,6 +41,28 @@ def combine_bars(bars: DataFrame) -> DataFrame:
     ).select(*BAR_COLUMNS)
 
 
+def price_history(ticks: DataFrame) -> DataFrame:
+    """First, highest, lowest and last trade price per ``symbol, day``, and the change since the day before.
+
+    A day's ticks are ordered by ``ts_text`` in byte order, equal ones by ``line_id``. ``price_change``
+    is the last price less that of the symbol's latest earlier day with ticks, null on its first day.
+    The ticks are combined within each task first; the window holds one row per symbol and day.
+    """
+    tick = F.struct("ts_text", "line_id", "trade_price")
+    days = ticks.groupBy("symbol", "day").agg(
+        F.min(tick)["trade_price"].alias("open_price"),
+        F.max("trade_price").alias("high_price"),
+        F.min("trade_price").alias("low_price"),
+        F.max(tick)["trade_price"].alias("close_price"),
+        F.sum("volume").alias("volume"),
+        F.sum("turnover").alias("turnover"),
+    )
+    before = F.lag("close_price").over(Window.partitionBy("symbol").orderBy("day"))
+    return days.withColumn("price_change", F.col("close_price") - before).select(
+        "symbol", "day", "open_price", "high_price", "low_price", "close_price", "price_change", "volume", "turnover"
+    )
+
+
 def file_day(src_file):
     """The trading day named by a tick file: its only run of eight digits."""
     return F.regexp_extract(src_file, FILE_DAY_PATTERN, 1)

@@ -117,14 +117,14 @@ def run_mutation_apply(spark: SparkSession, cells: DataFrame, mutations: DataFra
         ops.quarantined_mutations(classified).write.mode("errorifexists").parquet(quarantine_out)
         snapshot = ops.apply_mutations(ops.latest_cells(cells.select(*CELL_COLUMNS)),
                                        ops.valid_mutations(classified))
-        snapshot.write.mode("errorifexists").partitionBy("family").parquet(snapshot_out)
+        snapshot.write.mode("errorifexists").parquet(snapshot_out)
     finally:
         classified.unpersist()
 
 
 def read_snapshot(spark: SparkSession, path: str) -> DataFrame:
-    """A cell snapshot written partitioned by family, in cell column order."""
-    return spark.read.parquet(path).select(*CELL_COLUMNS)
+    """A written cell snapshot; all names stay the text that they are."""
+    return spark.read.schema(CELL_SCHEMA).parquet(path)
 
 
 def cell_mutation_apply_job(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
@@ -135,6 +135,14 @@ def cell_mutation_apply_job(spark: SparkSession, tables_dir: str, output: str |
     return read_snapshot(spark, f"{output}/snapshot")
 
 
+def cell_compaction_job(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
+    """Rewrites the people table without the versions that its families no longer keep; returns it read back."""
+    output = output or run_folder(spark, "cell_compaction_job")
+    kept = ops.kept_versions(cell_store(spark, tables_dir), families(spark, tables_dir), PEOPLE_TABLE)
+    kept.write.mode("errorifexists").parquet(f"{output}/cells")
+    return read_snapshot(spark, f"{output}/cells")
+
+
 class TotalsError(ValueError):
     """Raised when a value to total is not an integer or a total overflows."""
 

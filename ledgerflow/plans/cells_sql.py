@@ -103,3 +103,9 @@ SELECT '1' AS row_key,
        CAST(sum(CAST(trim(value) AS BIGINT)) FILTER (WHERE qualifier = 'age') AS VARCHAR) AS total_age,
        CAST(sum(CAST(trim(value) AS BIGINT)) FILTER (WHERE qualifier = 'height') AS VARCHAR) AS total_height
 FROM latest WHERE family = 'people' AND qualifier IN ('age', 'height')"""
+
+CELL_COMPACTION_SQL = f"""
+SELECT {CELL_COLS} FROM cell_store
+LEFT JOIN (SELECT family, max_versions FROM cell_families WHERE table_name = 'demo:people') USING (family)
+QUALIFY row_number() OVER (PARTITION BY row_key, family, qualifier ORDER BY cell_ts DESC) <= greatest(max_versions, 1)
+     OR max_versions IS NULL"""

@@ -157,10 +157,9 @@ def run_loan_schedule_job(lines: DataFrame, bills_out: str, rejects_out: str,
     write_json_records(rejects, rejects_out, mode="errorifexists")
 
 
-def read_written_bills(spark: SparkSession, bills_dir: str) -> DataFrame:
-    """Bill JSON lines (the whole archive) parsed back to ``due_date, principal, payment, interest``."""
-    raw = read_bills_json(spark, bills_dir)
-    return raw.select(
+def _typed_bills(records: DataFrame) -> DataFrame:
+    """Archived bill records as ``due_date, principal, payment, interest``."""
+    return records.select(
         F.to_date("monthOnBill", "MM-dd-yyyy").alias("due_date"),
         F.col("monthPrincipal").alias("principal"),
         F.col("monthCapital").alias("payment"),
@@ -168,6 +167,28 @@ def read_written_bills(spark: SparkSession, bills_dir: str) -> DataFrame:
     )
 
 
+def read_written_bills(spark: SparkSession, bills_dir: str) -> DataFrame:
+    """Bill JSON lines (the whole archive) parsed back to ``due_date, principal, payment, interest``."""
+    return _typed_bills(read_bills_json(spark, bills_dir))
+
+
+def find_month_bills(spark: SparkSession, bills_dir: str, month: str) -> DataFrame:
+    """Archived bills due in one calendar month, given as ``yyyy-MM``; only that year's folder is read."""
+    first = _dt.datetime.strptime(month, "%Y-%m").date()
+    records = read_bills_json(spark, bills_dir, with_folders=True)
+    if DUE_YEAR in records.columns:
+        records = records.where(F.col(DUE_YEAR) == first.year)
+    return _typed_bills(records).where(F.trunc("due_date", "month") == F.lit(first))
+
+
+def bill_month_search_job(spark: SparkSession, tables_dir: str, month: str = "2016-02",
+                          output: str | None = None) -> DataFrame:
+    """Writes the bill archive, then finds in it the bills due in one month."""
+    output = output or run_folder(spark, "bill_month_search_job")
+    run_loan_schedule_job(loan_lines(spark, tables_dir), f"{output}/bills", f"{output}/rejects")
+    return find_month_bills(spark, f"{output}/bills", month)
+
+
 def loan_schedule_job(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
     """Runs the loan file job into a new folder and returns the written bills read back."""
     output = output or run_folder(spark, "loan_schedule_job")

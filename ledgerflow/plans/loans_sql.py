@@ -141,3 +141,7 @@ SELECT loan_id, borrower,
            * any_value(amount) / (any_value(term_years) * 12) AS outstanding_principal,
        min(due_date) FILTER (WHERE due_date > DATE '2020-06-30') AS next_due_date
 FROM bills GROUP BY loan_id, borrower"""
+
+BILL_MONTH_SEARCH_SQL = "WITH " + BILLS_CTE + """
+SELECT due_date, principal, payment, interest FROM bills
+WHERE due_date BETWEEN DATE '2016-02-01' AND DATE '2016-02-29'"""

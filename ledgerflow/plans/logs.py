@@ -6,6 +6,8 @@ files (a Parquet file, or a folder of them as more arrive) in one-second micro-b
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerflow.session import run_folder
@@ -45,6 +47,16 @@ def error_counts_by_host_minute(spark: SparkSession, tables_dir: str, keyword: s
     return stream.read_error_counts(spark, f"{output}/counts")
 
 
+def error_incidents(spark: SparkSession, tables_dir: str, gap: dt.timedelta = stream.INCIDENT_GAP,
+                    keyword: str = "error", output: str | None = None) -> DataFrame:
+    """Runs of error lines per host without a pause longer than ``gap``, gathered by a checkpointed stream."""
+    output = output or run_folder(spark, "error_incidents")
+    source = table_path(tables_dir, "log_lines")
+    for _ in range(2):
+        stream.run_error_incidents(spark, source, f"{output}/spans", f"{output}/checkpoint", gap, keyword)
+    return stream.read_error_incidents(spark, f"{output}/spans", gap)
+
+
 def stream_batch_preview(spark: SparkSession, tables_dir: str, keyword: str = "error") -> DataFrame:
     """The first ten matching lines of each one-second interval of arrival."""
     return stream.batch_preview(read_table(spark, tables_dir, "log_lines"), keyword)

@@ -12,3 +12,15 @@ QUALIFY row_number() OVER (PARTITION BY date_trunc('second', recv_ts) ORDER BY l
 ERROR_COUNTS_BY_HOST_MINUTE_SQL = """
 SELECT host, date_trunc('minute', recv_ts) AS minute, count(*) AS error_lines FROM log_lines
 WHERE contains(value, 'error') GROUP BY 1, 2"""
+
+ERROR_INCIDENTS_SQL = """
+WITH matches AS (
+    SELECT host, recv_ts, coalesce(recv_ts > lag(recv_ts) OVER w + INTERVAL 5 MINUTE, true) AS starts
+    FROM log_lines WHERE contains(value, 'error') WINDOW w AS (PARTITION BY host ORDER BY recv_ts)
+),
+numbered AS (
+    SELECT host, recv_ts, sum(starts::INT) OVER (PARTITION BY host ORDER BY recv_ts ROWS UNBOUNDED PRECEDING) AS incident
+    FROM matches
+)
+SELECT host, min(recv_ts) AS first_ts, max(recv_ts) AS last_ts, count(*) AS error_lines
+FROM numbered GROUP BY host, incident"""

@@ -128,6 +128,20 @@ def stock_day_search_job(spark: SparkSession, tables_dir: str, day: str = "20180
     return run_stock_day_search(spark, f"{output}/bars", day, f"{output}/found")
 
 
+def run_price_history_job(lines: DataFrame, history_out: str, rejects_out: str) -> None:
+    """Tick lines to the price history as Parquet; rejects quarantined. Fails if either folder exists."""
+    ticks, rejects = tick_lines_to_ticks(lines)
+    write_json_records(rejects, rejects_out, mode="errorifexists")
+    ops.price_history(ticks).write.mode("errorifexists").parquet(history_out)
+
+
+def price_history_job(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
+    """Opening, highest, lowest and closing prices per symbol and day, written and read back."""
+    output = output or run_folder(spark, "price_history_job")
+    run_price_history_job(tick_lines(spark, tables_dir), f"{output}/history", f"{output}/rejects")
+    return spark.read.parquet(f"{output}/history")
+
+
 class BarStore:
     """Daily bars kept current as tick files arrive; a merge reads nothing but the new files.
 

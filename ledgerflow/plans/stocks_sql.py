@@ -55,3 +55,15 @@ SELECT line_id, src_file, symbol, day, regexp_extract(src_file, '(^|[^0-9])([0-9
 FROM ticks WHERE day <> regexp_extract(src_file, '(^|[^0-9])([0-9]{8})([^0-9]|$)', 2)"""
 
 TICK_HEADER_LINES_SQL = "SELECT line_id, src_file, value FROM tick_lines WHERE starts_with(value, 'STOCK_NAME')"
+
+PRICE_HISTORY_SQL = "WITH " + TICKS_CTE + """,
+days AS (
+    SELECT symbol, day,
+           first(trade_price ORDER BY ts_text, line_id) AS open_price, max(trade_price) AS high_price,
+           min(trade_price) AS low_price, last(trade_price ORDER BY ts_text, line_id) AS close_price,
+           sum(volume) AS volume, sum(turnover) AS turnover
+    FROM ticks GROUP BY symbol, day
+)
+SELECT symbol, day, open_price, high_price, low_price, close_price,
+       close_price - lag(close_price) OVER (PARTITION BY symbol ORDER BY day) AS price_change, volume, turnover
+FROM days"""

@@ -8,7 +8,9 @@ checkpoint folder, so a stopped job restarts where it left off. Outputs are exac
 * the error watch writes each micro-batch into a new folder and logs it, so a batch replayed
   after a failure adds nothing, and prints at most ten matches of each batch;
 * error counts per host and minute are written for each micro-batch and added up when read, so
-  the stream keeps no state and late lines count.
+  the stream keeps no state and late lines count;
+* incidents, runs of matches of one host without a long pause, are put together when read in the
+  same way.
 
 The keyword filter is a case-sensitive substring test, the same expression as in batch, so a
 stream and a batch over the same lines give the same rows.
@@ -16,6 +18,7 @@ stream and a batch over the same lines give the same rows.
 
 from __future__ import annotations
 
+import datetime as dt
 import uuid
 from collections.abc import Callable
 
@@ -249,6 +252,78 @@ def read_error_counts(spark: SparkSession, output: str) -> DataFrame:
     return BatchFolders(spark, output).read(COUNT_SCHEMA).groupBy("host", "minute").agg(F.sum("error_lines").alias("error_lines"))
 
 
+SPAN_SCHEMA = T.StructType(
+    [
+        T.StructField("host", T.StringType()),
+        T.StructField("slot", T.LongType()),
+        T.StructField("first_ts", T.TimestampType()),
+        T.StructField("last_ts", T.TimestampType()),
+        T.StructField("error_lines", T.LongType()),
+    ]
+)
+INCIDENT_GAP = dt.timedelta(minutes=5)
+
+
+def error_spans(lines: DataFrame, gap: dt.timedelta, keyword: str = "error") -> DataFrame:
+    """Matching lines combined per host and time slot of length ``gap``.
+
+    Matches of one slot are less than ``gap`` apart, so they always belong to one incident.
+    """
+    if gap <= dt.timedelta(0):
+        raise ValueError("the gap between incidents must be positive")
+    micros = F.unix_micros("recv_ts")
+    slot = micros - F.pmod(micros, F.lit(gap // dt.timedelta(microseconds=1)))
+    return matching(lines, keyword).groupBy("host", slot.alias("slot")).agg(
+        F.min("recv_ts").alias("first_ts"), F.max("recv_ts").alias("last_ts"), F.count(F.lit(1)).alias("error_lines")
+    )
+
+
+def join_spans(spans: DataFrame, gap: dt.timedelta) -> DataFrame:
+    """Incidents (``host, first_ts, last_ts, error_lines``): spans of a host at most ``gap`` apart are one.
+
+    Spans of different batches may overlap. They are combined per slot before the windows, which
+    therefore hold one row per host and slot, however many lines a host sent.
+    """
+    slots = spans.groupBy("host", "slot").agg(
+        F.min("first_ts").alias("first_ts"), F.max("last_ts").alias("last_ts"), F.sum("error_lines").alias("error_lines")
+    )
+    in_order = Window.partitionBy("host").orderBy("slot")
+    starts = F.coalesce(F.col("first_ts") > F.lag("last_ts").over(in_order) + F.lit(gap), F.lit(True))
+    numbered = slots.withColumn("starts", starts.cast("long")).withColumn("incident", F.sum("starts").over(in_order))
+    return numbered.groupBy("host", "incident").agg(
+        F.min("first_ts").alias("first_ts"), F.max("last_ts").alias("last_ts"), F.sum("error_lines").alias("error_lines")
+    ).drop("incident")
+
+
+def run_error_incidents(spark: SparkSession, source: str, output: str, checkpoint: str, gap: dt.timedelta = INCIDENT_GAP,
+                        keyword: str = "error", until_caught_up: bool = True, max_files_per_trigger: int | None = None):
+    """Write every micro-batch's :func:`error_spans` through :class:`BatchFolders`.
+
+    A batch replayed after a restart adds nothing. :func:`read_error_incidents` joins the spans, so
+    lines may arrive late or in any order.
+    """
+    folders = BatchFolders(spark, output)
+
+    def write_spans(batch: DataFrame, batch_id: int) -> None:
+        folders.write(error_spans(batch, gap, keyword), batch_id)
+
+    query = (
+        read_line_stream(spark, source, max_files_per_trigger)
+        .writeStream.foreachBatch(write_spans)
+        .option("checkpointLocation", checkpoint)
+        .trigger(processingTime=TRIGGER)
+        .start()
+    )
+    if until_caught_up:
+        _await(query)
+    return query
+
+
+def read_error_incidents(spark: SparkSession, output: str, gap: dt.timedelta = INCIDENT_GAP) -> DataFrame:
+    """The incidents so far, open ones included; ``gap`` is the one that the stream ran with."""
+    return join_spans(BatchFolders(spark, output).read(SPAN_SCHEMA), gap)
+
+
 def batch_preview(lines: DataFrame, keyword: str = "error", rows: int = PREVIEW_ROWS) -> DataFrame:
     """For each one-second interval of arrival, its first ``rows`` matching lines by ``line_id``.
 

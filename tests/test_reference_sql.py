@@ -20,6 +20,7 @@ CASES = {
     "bills_due_on": (loans.bills_due_on, loans_sql.BILLS_DUE_ON_SQL),
     "bill_due_search_job": (loans.bill_due_search_job, loans_sql.BILL_DUE_SEARCH_JOB_SQL),
     "bill_due_search_inferred_job": (loans.bill_due_search_inferred_job, loans_sql.BILL_DUE_SEARCH_INFERRED_JOB_SQL),
+    "bill_month_search_job": (loans.bill_month_search_job, loans_sql.BILL_MONTH_SEARCH_SQL),
     "loan_running_balance": (loans.loan_running_balance, loans_sql.LOAN_RUNNING_BALANCE_SQL),
     "loan_unpack_bills": (loans.loan_unpack_bills, loans_sql.LOAN_UNPACK_BILLS_SQL),
     "bills_due_between": (loans.bills_due_between, loans_sql.BILLS_DUE_BETWEEN_SQL),
@@ -34,6 +35,7 @@ CASES = {
     "stock_day_search_job": (stocks.stock_day_search_job, stocks_sql.STOCK_DAY_SEARCH_JOB_SQL),
     "stock_bars_for_symbol": (stocks.stock_bars_for_symbol, stocks_sql.STOCK_BARS_FOR_SYMBOL_SQL),
     "stock_bar_incremental_merge": (stocks.stock_bar_incremental_merge, stocks_sql.STOCK_BAR_JOB_SQL),
+    "price_history_job": (stocks.price_history_job, stocks_sql.PRICE_HISTORY_SQL),
     "tick_late_lines": (stocks.tick_late_lines, stocks_sql.TICK_LATE_LINES_SQL),
     "tick_header_lines": (stocks.tick_header_lines, stocks_sql.TICK_HEADER_LINES_SQL),
     "cell_totals_job": (cells.cell_totals_job, cells_sql.CELL_TOTALS_JOB_SQL),
@@ -45,6 +47,7 @@ CASES = {
     "cell_get_rows": (cells.cell_get_rows, cells_sql.CELL_GET_ROWS_SQL),
     "cell_table_extend": (cells.cell_table_extend, cells_sql.CELL_TABLE_EXTEND_SQL),
     "cell_mutation_apply_job": (cells.cell_mutation_apply_job, cells_sql.CELL_MUTATION_APPLY_JOB_SQL),
+    "cell_compaction_job": (cells.cell_compaction_job, cells_sql.CELL_COMPACTION_SQL),
     "cell_upsert": (cells.cell_upsert, cells_sql.CELL_UPSERT_SQL),
     "cell_delete_rows": (cells.cell_delete_rows, cells_sql.CELL_DELETE_ROWS_SQL),
     "cell_delete_columns": (cells.cell_delete_columns, cells_sql.CELL_DELETE_COLUMNS_SQL),
@@ -53,6 +56,7 @@ CASES = {
     "stream_line_source": (logs.stream_line_source, logs_sql.STREAM_LINE_SOURCE_SQL),
     "stream_batch_preview": (logs.stream_batch_preview, logs_sql.STREAM_BATCH_PREVIEW_SQL),
     "error_counts_by_host_minute": (logs.error_counts_by_host_minute, logs_sql.ERROR_COUNTS_BY_HOST_MINUTE_SQL),
+    "error_incidents": (logs.error_incidents, logs_sql.ERROR_INCIDENTS_SQL),
     "corpus_vocabulary": (topics.corpus_vocabulary, topics_sql.CORPUS_VOCABULARY_SQL),
     "infer_text_split": (topics.infer_text_split, topics_sql.INFER_TEXT_SPLIT_SQL),
 }
@@ -110,6 +114,7 @@ ODD_CASES = [
     "loan_text_ingest", "loan_line_rejects", "loan_date_normalize", "bills_due_on", "loan_balance_asof",
     "tick_csv_ingest", "tick_line_rejects", "tick_late_lines", "stock_bar_job", "stock_bar_incremental_merge",
     "cell_table_scan", "cell_row_page", "cell_mutation_apply_job", "cell_upsert", "cell_mutation_quarantine",
+    "cell_compaction_job", "price_history_job", "bill_month_search_job", "error_incidents",
     "cell_totals_job", "error_log_stream_job", "stream_batch_preview", "corpus_vocabulary", "infer_text_split",
 ]
 

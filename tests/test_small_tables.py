@@ -2,7 +2,10 @@
 
 import datetime as dt
 
+from ledgerflow.operators import cells as cell_ops
+from ledgerflow.operators import stocks as stock_ops
 from ledgerflow.plans import cells, loans, stocks
+from ledgerflow.sources.ticks import tick_lines_to_ticks
 from tests.conftest import lines_df
 
 # Loan lines, tick lines and cells made up for the tests.
@@ -51,3 +54,44 @@ def test_latest_cells_of_exact_qualifiers(spark, out):
     assert sorted((r["row_key"], r["family"], r["qualifier"], r["value"]) for r in found.collect()) == [
         ("1", "acct", "age", "7"), ("1", "people", "age", "31"), ("2", "people", "height", ""),
     ]
+
+
+def test_bills_of_one_month_come_from_the_archive(spark, out):
+    lines_df(spark, LOANS).write.parquet(f"{out}/loan_lines.parquet")
+    found = loans.bill_month_search_job(spark, out, "2020-02", output=f"{out}/run")
+    assert sorted(tuple(r) for r in found.collect()) == [(dt.date(2020, 2, 15), 50.0, 50.0, 0.0)] + [(dt.date(2020, 2, 29), 100.0, 112.0, 12.0)] * 2
+    assert loans.find_month_bills(spark, f"{out}/run/bills", "2031-02").count() == 0
+
+
+def test_price_history_orders_ticks_by_time_and_line(spark):
+    # Tick lines made up for the test: a late line, equal times, and a gap of days.
+    lines = lines_df(spark, [
+        "QQ1,20180305100000,1,7,0,1,7", "QQ1,20180305093000,1,5,0,1,5", "QQ1,20180305100000,1,6,0,1,6",
+        "QQ1,20180305094500,1,9,0,1,9", "QQ1,20180309093000,1,4,0,2,8", "qq1,20180306093000,1,3,0,1,3",
+    ])
+    rows = sorted(tuple(r) for r in stock_ops.price_history(tick_lines_to_ticks(lines)[0]).collect())
+    assert rows == [
+        ("QQ1", "20180305", 5.0, 9.0, 5.0, 6.0, None, 4.0, 27.0),
+        ("QQ1", "20180309", 4.0, 4.0, 4.0, 4.0, -2.0, 2.0, 8.0),
+        ("qq1", "20180306", 3.0, 3.0, 3.0, 3.0, None, 1.0, 3.0),
+    ]
+
+
+def test_families_keep_their_latest_versions(spark):
+    day = [dt.datetime(2018, 1, d) for d in range(1, 5)]
+    stored = [("1", family, "q", str(i), None, day[i]) for family in ("one", "two", "none", "free") for i in range(4)]
+    table = spark.createDataFrame(stored, cells.CELL_SCHEMA)
+    declared = spark.createDataFrame([("t", "one", 1), ("t", "two", 2), ("t", "none", 0), ("other", "free", 1)], cell_ops.FAMILY_SCHEMA)
+    kept = cell_ops.kept_versions(table, declared, "t")
+    found = sorted((r["family"], r["value"]) for r in kept.collect())
+    assert found == [("free", "0"), ("free", "1"), ("free", "2"), ("free", "3"), ("none", "3"), ("one", "3"), ("two", "2"), ("two", "3")]
+    assert sorted(cell_ops.kept_versions(kept, declared, "t").collect()) == sorted(kept.collect())
+    assert cell_ops.kept_versions(table, declared, "unknown").count() == 16
+
+
+def test_a_snapshot_keeps_families_that_are_empty_or_look_like_numbers(spark, out):
+    stored = spark.createDataFrame([("1", f, "q", "v", None, dt.datetime(2018, 1, 1)) for f in ("", "01")], cells.CELL_SCHEMA)
+    changes = spark.createDataFrame([], "mut_id long, op string, row_key string, family string, qualifier string, value string, mut_ts timestamp")
+    declared = spark.createDataFrame([], cell_ops.FAMILY_SCHEMA)
+    cells.run_mutation_apply(spark, stored, changes, declared, f"{out}/snapshot", f"{out}/quarantine")
+    assert sorted(r["family"] for r in cells.read_snapshot(spark, f"{out}/snapshot").collect()) == ["", "01"]

@@ -93,3 +93,17 @@ def test_watch_reads_a_table_folder(spark, out):
     assert sorted(r["line_id"] for r in got.collect()) == [0, 2]
     everything = log_plans.stream_line_source(spark, f"{out}/tables", output=f"{out}/all")
     assert everything.count() == 4
+
+
+def test_incidents_end_at_long_pauses_in_any_order_of_arrival(spark, out):
+    minutes = {"h1": [0, 5, 9, 15, 30], "h2": [4]}
+    rows = [(m, host, T0 + dt.timedelta(minutes=m), "error") for host, times in minutes.items() for m in times]
+    for part, some in enumerate([rows[3:], rows[:1] + rows[2:3], rows[1:2]]):
+        spark.createDataFrame(some, LOG_LINE_SCHEMA).coalesce(1).write.parquet(f"{out}/landing/p={part}")
+        for _ in range(2):
+            stream.run_error_incidents(spark, f"{out}/landing/*", f"{out}/s", f"{out}/ck")
+    found = stream.read_error_incidents(spark, f"{out}/s").collect()
+    minute = lambda t: (t - T0) // dt.timedelta(minutes=1)
+    assert sorted((r["host"], minute(r["first_ts"]), minute(r["last_ts"]), r["error_lines"]) for r in found) == [
+        ("h1", 0, 9, 3), ("h1", 15, 15, 1), ("h1", 30, 30, 1), ("h2", 4, 4, 1),
+    ]
