@@ -17,6 +17,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from ledgerflow.session import run_folder
+
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: Elements whose content is never part of an article.
 DROPPED = frozenset("script style noscript template head title nav header footer aside form button select textarea iframe object svg canvas dialog menu".split())
@@ -166,6 +168,11 @@ def extract_articles(pages: DataFrame, url: str = "url", html: str = "html") ->
     votes = rows.select("host", "html").mapInArrow(vote, "host string, path string, score double").where("score > 0")
     paths = votes.groupBy("host", "path").agg(F.sum(F.log1p("score")).alias("votes"))
     winners = paths.groupBy("host").agg(F.max(F.struct("votes", "path"))["path"].alias("path"))
+    # Written out, the table has a known size: Spark sends a small one to the pages, which then stay
+    # where they are, and shuffles only for one beyond its broadcast threshold.
+    folder = run_folder(pages.sparkSession, "host_paths")
+    winners.write.parquet(folder)
+    winners = pages.sparkSession.read.schema("host string, path string").parquet(folder)
     schema = StructType([f for f in rows.schema if f.name not in ("host", "html")]).add("text", "string")
     found = rows.join(winners, "host", "left").mapInArrow(extract, schema)
     return found.select(*(F.col(f"c{i}").alias(c) for i, c in enumerate(names)), "text")
