@@ -3,12 +3,14 @@
 Pages of a host share a template. Each page scores its containers by the text they hold outside of
 links and names the best one by its path of tags and classes, with numbers taken out. The path with
 the most votes of a host, weighted by score, is then used on all of its pages; a page that has no
-such container falls back on its own best one.
+such container falls back on its own best one. Headlines, leads and closing paragraphs may stand
+beside that container, so it is widened to what surrounds it as long as that adds few links.
 """
 
 from __future__ import annotations
 
 import re
+from bisect import bisect_left, bisect_right
 from collections.abc import Iterator
 from html.parser import HTMLParser
 
@@ -33,6 +35,8 @@ NOISE = re.compile(
 LAYOUT = re.compile(r"(?<![a-z])(?:has|with|without|no)-[\w-]+")
 #: Containers named in a path, counted from the inside.
 PATH_LEVELS = 12
+#: Text around a container belongs to it with up to this share in links: enough for an author's name under a headline, too little for a list of other pages.
+LINKED_SHARE = 0.2
 #: Opening one of these ends an open paragraph.
 ENDS_P = frozenset("address article aside blockquote div dl fieldset figure footer form h1 h2 h3 h4 h5 h6 header hr main nav ol p pre section table ul".split())
 _REPEATED = {"li": ("ul", "ol"), "tr": ("table",), "td": ("tr",), "th": ("tr",), "dd": ("dl",), "dt": ("dl",), "option": ("select",)}
@@ -47,6 +51,7 @@ class Page(HTMLParser):
         self.links = 0
         self.pieces: list[str] = []
         self.weights = [0]
+        self.linked = [0]
         self.containers: list[tuple[str, int, int]] = []
         self.feed(html)
         self.close()
@@ -64,7 +69,9 @@ class Page(HTMLParser):
 
     def _add(self, text: str) -> None:
         self.pieces.append(text)
-        self.weights.append(self.weights[-1] + (0 if text.isspace() else -len(text) if self.links else len(text)))
+        length = 0 if text.isspace() else len(text)
+        self.weights.append(self.weights[-1] + (-length if self.links else length))
+        self.linked.append(self.linked[-1] + (length if self.links else 0))
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in VOID:
@@ -123,18 +130,37 @@ class Page(HTMLParser):
                 found = path, float(score)
         return found
 
+    def _spans(self, path: str | None) -> list[tuple[int, int]]:
+        """Where the containers with this path are; of those inside each other, the outermost."""
+        spans: list[tuple[int, int]] = []
+        for start, end in sorted(((a, b) for p, a, b in self.containers if p == path), key=lambda x: (x[0], -x[1])):
+            if not spans or start >= spans[-1][1]:
+                spans.append((start, end))
+        return spans if path else []
+
+    def _size(self, spans: list[tuple[int, int]]) -> tuple[int, int]:
+        """Length of the text in ``spans``, and of its part in links."""
+        linked = sum(self.linked[b] - self.linked[a] for a, b in spans)
+        return sum(self.weights[b] - self.weights[a] for a, b in spans) + 2 * linked, linked
+
+    def _widened(self, spans: list[tuple[int, int]]) -> list[tuple[int, int]]:
+        """``spans`` grown to the outermost containers around them that add few links."""
+        for _, start, end in self.containers:
+            first, last = bisect_left(spans, (start, 0)), bisect_right(spans, (end, 0))
+            inside = spans[first:last]
+            if inside and inside[-1][1] <= end:
+                (size, linked), (had, had_linked) = self._size([(start, end)]), self._size(inside)
+                if linked - had_linked <= LINKED_SHARE * (size - had):
+                    spans[first:last] = [(start, end)]
+        return spans
+
     def text(self, path: str | None) -> str:
         """Text of the containers with this path, else of the page's own best one, else of all of it."""
-        spans = [(a, b) for p, a, b in self.containers if p == path] if path else []
-        if not any(self.weights[b] != self.weights[a] for a, b in spans):
-            own = self.best()[0]
-            spans = [(a, b) for p, a, b in self.containers if p == own] or [(0, len(self.pieces))]
-        # Containers of one path may lie inside each other; each piece counts once.
-        kept, at = [], 0
-        for start, end in sorted(spans):
-            kept += self.pieces[max(start, at) : end]
-            at = max(at, end)
-        return " ".join("".join(kept).split())
+        spans = self._spans(path)
+        if not self._size(spans)[0]:
+            spans = self._spans(self.best()[0])
+        spans = self._widened(spans) or [(0, len(self.pieces))]
+        return " ".join("".join(x for a, b in spans for x in self.pieces[a:b]).split())
 
 
 def host(url: str) -> F.Column:

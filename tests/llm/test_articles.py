@@ -47,3 +47,20 @@ def test_odd_pages(spark):
     texts = sorted((r.page_id, r.text) for r in found if r.page_id != 5)
     assert texts == [(1, ""), (2, ""), (3, "plain & bare"), (4, "one"), (4, "one two three four"), (6, "deep")] and len(found) == 7
     assert extract_articles(spark.createDataFrame([], "page_id long, url string, html string")).collect() == []
+
+
+def texts(spark, pages):
+    rows = [(i, url, page) for i, (url, page) in enumerate(pages)]
+    found = extract_articles(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    return [r.text for r in sorted(found, key=lambda r: r.page_id)]
+
+
+def test_text_beside_the_block(spark):
+    """Made-up pages, long and short, with a headline and a last paragraph outside of the main block."""
+    links = '<div class="more"><a href="/1">another page</a> <a href="/2">and another</a></div>'
+    head, end = "A headline of some sixty characters above the text of a page", "The end."
+    for outer, inner in (("div", "div"), ("main", "article")):
+        for byline, author in (("", ""), ('<p>By <a href="/jo">Jo</a></p>', " By Jo")):
+            bodies = ["long text " * 500, "long text " * 600, "short text"]
+            pages = [("http://h/", f'<body>{links}<{outer} class="post"><h1>{head}</h1>{byline}<{inner} class="text">{b}</{inner}><p>{end}</p></{outer}>{links}</body>') for b in bodies]
+            assert texts(spark, pages) == [f"{head}{author} {b.strip()} {end}" for b in bodies]
