@@ -2,9 +2,9 @@
 
 Pages of a host share a template. Each page scores its containers by the text they hold outside of
 links and names the best one by its path of tags and classes, with numbers taken out. The path with
-the most votes of a host, weighted by score, is then used on all of its pages; a page that has no
-such container falls back on its own best one. Headlines, leads and closing paragraphs may stand
-beside that container, so it is widened to what surrounds it as long as that adds few links.
+the most votes of a host, weighted by score, is then used on the pages where it holds most of what
+their own best container holds; the others use their own. Headlines, leads and closing paragraphs may
+stand beside that container, so it is widened to what surrounds it as long as that adds few links.
 """
 
 from __future__ import annotations
@@ -155,10 +155,20 @@ class Page(HTMLParser):
         return spans
 
     def text(self, path: str | None) -> str:
-        """Text of the containers with this path, else of the page's own best one, else of all of it."""
-        spans = self._spans(path)
-        if not self._size(spans)[0]:
-            spans = self._spans(self.best()[0])
+        """Text of the article, given the path that the host's pages voted for.
+
+        Where that path and the page's own best one name different texts of like size, both are kept.
+        """
+        voted, own = self._spans(path), self._spans(self.best()[0])
+        size, own_size = self._size(voted)[0], self._size(own)[0]
+        both = [(max(a, c), min(b, d)) for c, d in own for a, b in voted[max(bisect_left(voted, (c, 0)) - 1, 0) : bisect_left(voted, (d, 0))]]
+        shared = self._size([(a, b) for a, b in both if a < b])[0]
+        if 2 * shared > own_size or not own_size:
+            spans = voted if size else []
+        elif 2 * size > own_size and not shared:
+            spans = sorted(voted + own)
+        else:
+            spans = own
         spans = self._widened(spans) or [(0, len(self.pieces))]
         return " ".join("".join(x for a, b in spans for x in self.pieces[a:b]).split())
 

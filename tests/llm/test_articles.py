@@ -3,7 +3,7 @@
 import html
 import random
 
-from ledgerflow.llm.articles import extract_articles
+from ledgerflow.llm.articles import Page, extract_articles
 
 
 def made_up_page(rng, template, paragraphs):
@@ -64,3 +64,19 @@ def test_text_beside_the_block(spark):
             bodies = ["long text " * 500, "long text " * 600, "short text"]
             pages = [("http://h/", f'<body>{links}<{outer} class="post"><h1>{head}</h1>{byline}<{inner} class="text">{b}</{inner}><p>{end}</p></{outer}>{links}</body>') for b in bodies]
             assert texts(spark, pages) == [f"{head}{author} {b.strip()} {end}" for b in bodies]
+
+
+def test_pages_of_another_template(spark):
+    """Made-up pages of one host, and of none: where the usual block holds a caption, the article is elsewhere."""
+    links = '<p><a href="/1">a list of other pages that is longer than a caption</a></p>'
+    usual = f'<body>{links}<div class="text">{"usual text " * 90}</div></body>'
+    other = f'<body><div class="text">a caption</div>{links}<div class="story">{"other text " * 90}</div></body>'
+    for url in ("http://h/", None):
+        assert texts(spark, [(url, usual)] * 5 + [(url, other)]) == [("usual text " * 90).strip()] * 5 + [("other text " * 90).strip()]
+
+
+def test_two_texts_of_like_size():
+    """A made-up page where the usual block is a little shorter than another one: neither is lost."""
+    links = '<p><a href="/1">a list of other pages</a></p>' * 50
+    page = Page(f'<body><div class="text">{"usual text " * 90}</div>{links}<div class="talk">{"other text " * 110}</div></body>')
+    assert page.text("/body/div.text").split() == ["usual", "text"] * 90 + ["other", "text"] * 110
