@@ -55,3 +55,21 @@ def test_null_numbers_and_texts_and_empty_table(spark):
     turns = spark.createDataFrame([(1, None, "user", None), (1, 0, "assistant", "hi")], "conv_id long, turn long, role string, text string")
     assert "".join(r.text for r in chats.format_chats(turns).orderBy("part").collect()) == "<|user|>\n<|end|>\n<|assistant|>\nhi<|end|>\n"
     assert chats.format_chats(turns.limit(0)).collect() == []
+
+
+@pytest.mark.parametrize("number", [None, 7])
+def test_parts_stay_small_without_turn_numbers(spark, monkeypatch, number):
+    """Made-up turns: many share one number or have none, in one conversation and in rows without any."""
+    monkeypatch.setattr(chats, "PART_TURNS", 16)
+    rng = random.Random(3)
+    rows = [(c, number, rng.choice([*chats.ROLES, None]), f"c{c}t{i:04}") for c in (None, 1) for i in range(700)]
+    rows += [(1, 40, "user", "c1t9999"), (2, 0, "user", "c2t0000")]
+    found = chats.format_chats(spark.createDataFrame([*rows, *rows[:50]], "conv_id long, turn long, role string, text string")).collect()
+    assert max(r.n_turns for r in found) == 16
+    for c in (None, 1, 2):
+        parts = sorted((r for r in found if r.conv_id == c), key=lambda r: r.part)
+        turns = sorted((r for r in rows if r[0] == c), key=lambda r: (r[1] or 0, r[2] or "", r[3]))
+        assert [r.part for r in parts] == list(range(-(-len([t for t in turns if t[1] == number]) // 16) + (c is not None)))
+        assert re.findall(r"c\w+?t\d{4}", "".join(r.text for r in parts)) == [t[3] for t in turns]
+        assert sum(r.cost for r in parts) == min(chats.cheapest([t[2] for t in turns], chats.START)[0].values())
+        assert legal(re.findall(r"<\|(system|user|assistant)\|>\n", "".join(r.text for r in parts)))
