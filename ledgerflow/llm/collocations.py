@@ -2,11 +2,11 @@
 
 A phrase can only be frequent if both phrases that are one word shorter, without its last and without
 its first word, are. A sample of the documents proposes frequent phrases. One pass over all documents
-then counts exactly every phrase whose two shorter phrases were proposed: the proposals and their
-negative border, all single words included. If a phrase of the border turns out to be frequent, longer
-phrases may have been missed; another pass counts those whose shorter phrases are all frequent or not
-counted yet, and nothing frequent can lie beyond these. So the sample decides how much is counted when,
-never the result.
+then counts every phrase whose two shorter phrases were proposed: the proposals themselves and their
+negative border, all single words included. The border is large and mostly rare, so it is counted by
+hash. If a phrase of the border turns out to be frequent, longer phrases may have been missed; another
+pass counts it exactly, with all whose shorter phrases are frequent or not counted yet. Nothing
+frequent can lie beyond these. So the sample decides how much is counted when, never the result.
 """
 
 from __future__ import annotations
@@ -30,14 +30,14 @@ SCALE = 2_000_000
 TOP = 2000
 
 #: Share of the documents in the sample, and how often a phrase must occur there to be proposed.
-SAMPLE = 0.05
+SAMPLE = 0.02
 SAMPLE_COUNT = 2
 #: Bits of the filter that holds proposed phrases. Phrases that share a bit are counted needlessly, no more.
 FILTER_BITS = 1 << 26
 #: Bits in one page of Spark's bitmap functions.
 PAGE_BITS = 1 << 15
 #: Bytes of text whose phrases are counted at a time.
-CHUNK_BYTES = 8 << 20
+CHUNK_BYTES = 4 << 20
 
 LOWER = np.arange(256, dtype=np.uint8)
 LOWER[ord("A") : ord("Z") + 1] += 32
@@ -47,7 +47,7 @@ BLANKS = np.zeros(256, bool)
 BLANKS[[*b" \t"]] = True
 NEXT_WORD = np.uint64(0x9E3779B97F4A7C15)
 
-COUNTS = "lang string, phrase string, n long"
+COUNTS = "hash long, lang string, phrase string, n long"
 
 
 @dataclass
@@ -134,11 +134,14 @@ def lang_hashes(langs: pa.Array) -> np.ndarray:
     return range_hashes(data, offsets[:-1], offsets[1:]) if len(langs) else np.empty(0, np.uint64)
 
 
-def count_chunk(chunk: Chunk, langs: np.ndarray, proposed: Phrases, frequent: Phrases | None) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-    """Phrase length, a word where each distinct phrase starts, and its count, for the phrases of one pass.
+def count_chunk(
+    chunk: Chunk, langs: np.ndarray, proposed: Phrases, frequent: Phrases | None = None
+) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
+    """Distinct phrases of one pass, by length: number of words, hashes, a word where each starts, counts, exactness.
 
-    The first pass (``frequent`` is None) counts the phrases whose shorter phrases are ``proposed``. The second
-    counts those that the first left out and whose shorter phrases are ``frequent`` or were left out, too.
+    The first pass (``frequent`` is None) counts the phrases whose shorter phrases are ``proposed``, and exactly those
+    that are proposed themselves. The second counts exactly what the first didn't, if it and its shorter phrases are
+    ``frequent`` or were left out.
     """
     words = word_hashes(chunk, langs)
     hashes, ids = np.unique(words, return_inverse=True)
@@ -148,69 +151,59 @@ def count_chunk(chunk: Chunk, langs: np.ndarray, proposed: Phrases, frequent: Ph
         where = np.empty(len(hashes), np.int64)
         where[ids] = at
         counts = np.bincount(ids[at < chunk.n_first], minlength=len(hashes))
-        new = counts > 0 if frequent is None else (counts > 0) & ~counted[where]
-        yield n_words, where[new], counts[new]
+        exact = counted[where] & proposed.has(hashes)
+        going = exact if frequent is None else frequent.has(hashes) | ~counted[where]
+        new = counts > 0 if frequent is None else (counts > 0) & going & ~exact
+        yield n_words, hashes[new], where[new], counts[new], exact[new] if frequent is None else np.ones(new.sum(), bool)
         if n_words == MOST_WORDS:
             return
-        before = counted[where] & proposed.has(hashes)
-        open_ = before if frequent is None else frequent.has(hashes) | ~counted[where]
         id_at = np.zeros(len(words) + 1, np.uint64)
         id_at[at] = ids
-        open_at, before_at = np.zeros(len(words) + 1, bool), np.zeros(len(words) + 1, bool)
-        open_at[at], before_at[at] = open_[ids], before[ids]
-        at = at[open_at[at] & open_at[at + 1]]
+        going_at, exact_at = np.zeros(len(words) + 1, bool), np.zeros(len(words) + 1, bool)
+        going_at[at], exact_at[at] = going[ids], exact[ids]
+        at = at[going_at[at] & going_at[at + 1]]
         at = at[at + n_words < len(words)]
         at = at[chunk.piece[at] == chunk.piece[at + n_words]]
         counted = np.zeros(len(words), bool)
-        counted[at] = before_at[at] & before_at[at + 1]
-        pairs, new_ids = np.unique(id_at[at] << np.uint64(32) | id_at[at + 1], return_inverse=True)
+        counted[at] = exact_at[at] & exact_at[at + 1]
+        pairs, ids = np.unique(id_at[at] << np.uint64(32) | id_at[at + 1], return_inverse=True)
         where = np.empty(len(pairs), np.int64)
-        where[new_ids] = at
-        hashes, ids = longer(hashes[id_at[where].astype(np.int64)], words[where + n_words]), new_ids
+        where[ids] = at
+        hashes = longer(hashes[id_at[where].astype(np.int64)], words[where + n_words])
+
 
+def counter(proposed: Phrases, frequent: Phrases | None, with_texts: bool = True) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Counts of the phrases of one pass in each task's texts; language and phrase are null where counted by hash only.
+
+    The empty phrase, counted in the first pass, stands for all words.
+    """
+    def rows(hashes: np.ndarray, langs: pa.Array, phrases: pa.Array, n: np.ndarray) -> pa.RecordBatch:
+        return pa.RecordBatch.from_pydict({"hash": hashes.view(np.int64), "lang": langs, "phrase": phrases, "n": n})
 
-def counter(proposed: Phrases, frequent: Phrases | None) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """Counts of the phrases of one pass in each task's texts. The empty phrase stands for all words."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             langs = batch["lang"]
             hashes = lang_hashes(langs)
             data, offsets = text_bytes(batch["text"])
             for chunk in chunks(data, offsets, CHUNK_BYTES):
-                if frequent is None and chunk.n_first:
+                if frequent is None and with_texts and chunk.n_first:
                     texts, n = np.unique(chunk.lang[: chunk.n_first], return_counts=True)
-                    yield pa.RecordBatch.from_pydict({"lang": langs.take(pa.array(texts)), "phrase": pa.array([""] * len(texts)), "n": n})
-                for n_words, where, counts in count_chunk(chunk, hashes, proposed, frequent):
-                    if len(where):
-                        yield pa.RecordBatch.from_pydict({"lang": langs.take(pa.array(chunk.lang[where])), "phrase": chunk.texts(where, n_words), "n": counts})
+                    yield rows(np.zeros(len(texts), np.uint64), langs.take(pa.array(texts)), pa.array([""] * len(texts)), n)
+                for n_words, found, where, n, exact in count_chunk(chunk, hashes, proposed, frequent):
+                    exact &= with_texts
+                    if exact.any():
+                        first = where[exact]
+                        yield rows(found[exact], langs.take(pa.array(chunk.lang[first])), chunk.texts(first, n_words), n[exact])
+                    if not exact.all():
+                        nothing = pa.nulls(int((~exact).sum()), pa.string())
+                        yield rows(found[~exact], nothing, nothing, n[~exact])
 
     return count
 
 
-def phrase_bits(missing_from: Phrases | None = None) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """The filter bit of each phrase, or only of phrases that aren't in ``missing_from``."""
-    def bits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            langs = lang_hashes(batch["lang"])
-            data, offsets = text_bytes(batch["phrase"])
-            for chunk in chunks(data, offsets, int(offsets[-1] - offsets[0]) + 1):
-                words = word_hashes(chunk, langs)
-                first = np.flatnonzero(np.diff(chunk.lang, prepend=-1))
-                size = np.diff(first, append=len(words))
-                hashes = words[first]
-                for step in range(1, MOST_WORDS):
-                    more = size > step
-                    hashes[more] = longer(hashes[more], words[first[more] + step])
-                if missing_from is not None:
-                    hashes = hashes[~missing_from.has(hashes)]
-                yield pa.RecordBatch.from_pydict({"bit": (hashes & np.uint64(FILTER_BITS - 1)).astype(np.int64)})
-
-    return bits
-
-
 def gather(phrases: DataFrame) -> Phrases:
-    """The set of the given phrases; the driver receives its pages, FILTER_BITS in all at most."""
-    bit = phrases.select("lang", "phrase").mapInArrow(phrase_bits(), "bit long").select((F.col("bit") + 1).alias("bit"))
+    """The set of the phrases with the given hashes; the driver receives its pages, FILTER_BITS in all at most."""
+    bit = phrases.select((F.col("hash").bitwiseAND(FILTER_BITS - 1) + 1).alias("bit"))
     pages = bit.groupBy(F.bitmap_bucket_number("bit").alias("page")).agg(F.bitmap_construct_agg(F.bitmap_bit_position("bit")).alias("bits"))
     found = np.zeros(FILTER_BITS // 8, np.uint8)
     for row in pages.toLocalIterator():
@@ -219,10 +212,6 @@ def gather(phrases: DataFrame) -> Phrases:
     return Phrases(found)
 
 
-def n_words() -> Column:
-    return F.when(F.col("phrase") == "", 0).otherwise(F.size(F.split("phrase", " ")))
-
-
 def frequent_phrases(docs: DataFrame, least: int = LEAST_COUNT, sample: float = SAMPLE) -> DataFrame:
     """``lang``, ``phrase`` and exact count ``n`` of all phrases of up to four words with ``n >= least``.
 
@@ -232,20 +221,18 @@ def frequent_phrases(docs: DataFrame, least: int = LEAST_COUNT, sample: float =
     folder = run_folder(spark, "phrases")
     texts = docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), "text")
 
-    def count(rows: DataFrame, proposed: Phrases, frequent: Phrases | None, at_least: int) -> DataFrame:
-        counts = rows.mapInArrow(counter(proposed, frequent), COUNTS).groupBy("lang", "phrase").agg(F.sum("n").alias("n"))
+    def count(rows: DataFrame, at_least: int, *what: Phrases | bool | None) -> DataFrame:
+        counts = rows.mapInArrow(counter(*what), COUNTS).groupBy("hash", "lang", "phrase").agg(F.sum("n").alias("n"))
         return counts.where((F.col("n") >= at_least) | (F.col("phrase") == ""))
 
-    def extensible(counts: DataFrame) -> DataFrame:
-        return counts.where(n_words().between(1, MOST_WORDS - 1))
-
-    proposed = gather(extensible(count(texts.sample(sample, 1), EVERYTHING, None, SAMPLE_COUNT)))
-    count(texts, proposed, None, least).write.parquet(f"{folder}/first")
+    proposed = gather(count(texts.sample(sample, 1), SAMPLE_COUNT, EVERYTHING, None, False))
+    count(texts, least, proposed, None).write.parquet(f"{folder}/first")
     first = spark.read.parquet(f"{folder}/first")
-    if extensible(first).select("lang", "phrase").mapInArrow(phrase_bits(proposed), "bit long").isEmpty():
-        return first
-    count(texts, proposed, gather(extensible(first)), least).write.parquet(f"{folder}/second")
-    return first.unionByName(spark.read.parquet(f"{folder}/second"))
+    exact = first.where("phrase IS NOT NULL").select("lang", "phrase", "n")
+    if first.where("phrase IS NULL").isEmpty():
+        return exact
+    count(texts, least, proposed, gather(first)).write.parquet(f"{folder}/second")
+    return exact.unionByName(spark.read.parquet(f"{folder}/second").select("lang", "phrase", "n"))
 
 
 def collocations(docs: DataFrame, top: int = TOP, least: int = LEAST_COUNT, sample: float = SAMPLE) -> DataFrame:
