@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgerflow.session import run_folder
 from ledgerflow.streaming import logs as stream
+from ledgerflow.streaming import silences
 from ledgerflow.plans.tables import read_table, table_path
 
 
@@ -57,6 +58,15 @@ def error_incidents(spark: SparkSession, tables_dir: str, gap: dt.timedelta = st
     return stream.read_error_incidents(spark, f"{output}/spans", gap)
 
 
+def host_silences(spark: SparkSession, tables_dir: str, gap: dt.timedelta = silences.SILENCE_GAP, output: str | None = None) -> DataFrame:
+    """Times at which a host logged nothing for longer than ``gap``, from the alerts of a checkpointed watch."""
+    output = output or run_folder(spark, "host_silences")
+    source = table_path(tables_dir, "log_lines")
+    for _ in range(2):
+        silences.run_silence_watch(spark, source, f"{output}/alerts", f"{output}/checkpoint", gap)
+    return silences.read_silences(spark, f"{output}/alerts")
+
+
 def stream_batch_preview(spark: SparkSession, tables_dir: str, keyword: str = "error") -> DataFrame:
     """The first ten matching lines of each one-second interval of arrival."""
     return stream.batch_preview(read_table(spark, tables_dir, "log_lines"), keyword)

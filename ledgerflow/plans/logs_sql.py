@@ -24,3 +24,13 @@ numbered AS (
 )
 SELECT host, min(recv_ts) AS first_ts, max(recv_ts) AS last_ts, count(*) AS error_lines
 FROM numbered GROUP BY host, incident"""
+
+HOST_SILENCES_SQL = """
+WITH seen AS (SELECT DISTINCT host, recv_ts FROM log_lines),
+     pauses AS (
+  SELECT host, recv_ts AS last_ts, lead(recv_ts) OVER (PARTITION BY host ORDER BY recv_ts) AS resumed_ts,
+         max(recv_ts) OVER () AS now
+  FROM seen)
+SELECT host, last_ts, resumed_ts FROM pauses
+WHERE coalesce(resumed_ts, now) - last_ts > INTERVAL 1 MINUTE
+"""

@@ -64,7 +64,8 @@ def matching(lines: DataFrame, keyword: str = "error") -> DataFrame:
     return lines.where(contains_keyword(F.col("value"), keyword)).select("line_id", "host", "recv_ts", "value")
 
 
-def _await(query) -> None:
+def catch_up(query) -> None:
+    """Let a query process what is there, then stop it."""
     try:
         query.processAllAvailable()
     finally:
@@ -90,7 +91,7 @@ def run_line_ingest(spark: SparkSession, source: str, output: str, checkpoint: s
         .start()
     )
     if until_caught_up:
-        _await(query)
+        catch_up(query)
     return query
 
 
@@ -197,7 +198,7 @@ def run_error_watch(spark: SparkSession, source: str, output: str, checkpoint: s
         .start()
     )
     if until_caught_up:
-        _await(query)
+        catch_up(query)
     return query
 
 
@@ -243,7 +244,7 @@ def run_error_counts(spark: SparkSession, source: str, output: str, checkpoint:
         .start()
     )
     if until_caught_up:
-        _await(query)
+        catch_up(query)
     return query
 
 
@@ -315,7 +316,7 @@ def run_error_incidents(spark: SparkSession, source: str, output: str, checkpoin
         .start()
     )
     if until_caught_up:
-        _await(query)
+        catch_up(query)
     return query
 
 

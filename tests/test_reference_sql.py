@@ -57,6 +57,7 @@ CASES = {
     "stream_batch_preview": (logs.stream_batch_preview, logs_sql.STREAM_BATCH_PREVIEW_SQL),
     "error_counts_by_host_minute": (logs.error_counts_by_host_minute, logs_sql.ERROR_COUNTS_BY_HOST_MINUTE_SQL),
     "error_incidents": (logs.error_incidents, logs_sql.ERROR_INCIDENTS_SQL),
+    "host_silences": (logs.host_silences, logs_sql.HOST_SILENCES_SQL),
     "corpus_vocabulary": (topics.corpus_vocabulary, topics_sql.CORPUS_VOCABULARY_SQL),
     "infer_text_split": (topics.infer_text_split, topics_sql.INFER_TEXT_SPLIT_SQL),
 }
