@@ -13,6 +13,7 @@ to a new location with an ordinary Spark writer.
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -106,6 +107,34 @@ def scan(cells: DataFrame, columns: Iterable[str] = ()) -> DataFrame:
     return latest_cells(chosen.select(*CELL_COLUMNS))
 
 
+def cells_as_of(cells: DataFrame, lookups: DataFrame, slice_length: dt.timedelta = dt.timedelta(days=1)) -> DataFrame:
+    """For each lookup (``lookup_id, row_key, asked_ts``), the cells its row held at the time asked for.
+
+    One row per lookup and cell with a version at or before ``asked_ts``: the lookup's columns, ``family``,
+    ``qualifier``, and ``value`` and ``cell_ts`` of the latest such version. Versions and lookups of a cell are merged in
+    order of time, never compared pair by pair. Time is cut into slices that are merged by different tasks; a
+    slice starts with the latest version from before it. So a cell with very many versions or lookups is shared
+    by as many tasks as it has slices.
+    """
+    length = slice_length // dt.timedelta(microseconds=1)
+    versions = cells.select(*CELL_KEY, F.floor(F.unix_micros("cell_ts") / length).alias("slice"), F.struct("cell_ts", "value").alias("version"))
+    lookup = F.struct("lookup_id", "asked_ts").alias("lookup")
+    asked = lookups.select("row_key", F.floor(F.unix_micros("asked_ts") / length).alias("slice"), lookup)
+    asked = asked.join(cells.select(*CELL_KEY).distinct(), "row_key")
+
+    last = versions.groupBy(*CELL_KEY, "slice").agg(F.max("version").alias("version"))
+    slices = last.unionByName(asked.select(*CELL_KEY, "slice").distinct(), allowMissingColumns=True)
+    slices = slices.groupBy(*CELL_KEY, "slice").agg(F.max("version").alias("version"))
+    before = Window.partitionBy(*CELL_KEY).orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
+    opening = slices.withColumn("version", F.last("version", ignorenulls=True).over(before))
+
+    merged = versions.unionByName(opening.where("version IS NOT NULL")).unionByName(asked, allowMissingColumns=True)
+    in_time = Window.partitionBy(*CELL_KEY, "slice").orderBy(F.coalesce("version.cell_ts", "lookup.asked_ts"), F.col("lookup").isNotNull())
+    held = F.last("version", ignorenulls=True).over(in_time.rowsBetween(Window.unboundedPreceding, 0))
+    found = merged.withColumn("version", held).where("lookup IS NOT NULL AND version IS NOT NULL")
+    return found.select("lookup.lookup_id", "row_key", "lookup.asked_ts", "family", "qualifier", "version.value", "version.cell_ts")
+
+
 def with_qualifiers(cells: DataFrame, qualifiers: Iterable[str] = ("age", "height")) -> DataFrame:
     """Cells whose qualifier is exactly one of ``qualifiers``, in any family."""
     return cells.where(F.col("qualifier").isin(list(qualifiers)))
@@ -323,14 +352,15 @@ def integer_text_total(values: DataFrame, label_col: str, value_col: str = "valu
     """Per label: cell count, count of values that are not integers, and the 64-bit sum.
 
     A value counts as an integer when, without surrounding spaces, it is an optionally signed run
-    of digits that fits 64 bits. ``total`` is null when the sum overflows.
+    of digits that fits 64 bits. ``total`` is null when the whole sum doesn't fit; sums on the way may pass
+    that range, so the order of the rows doesn't matter.
     """
     text = F.trim(F.col(value_col))
     number = F.when(text.rlike(INTEGER_PATTERN), text.try_cast("bigint"))
     return values.groupBy(label_col).agg(
         F.count(F.lit(1)).alias("cells"),
         F.count(F.when(number.isNull(), F.lit(1))).alias("bad"),
-        F.try_sum(number).alias("total"),
+        F.sum(number.cast("decimal(19,0)")).try_cast("bigint").alias("total"),
     )
 
 

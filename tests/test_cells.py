@@ -167,6 +167,15 @@ def test_totals_fail_on_overflow(spark, families, out):
     assert VersionedTable(spark, f"{out}/result", plans.CELL_SCHEMA).latest_version() is None
 
 
+def test_only_the_whole_total_may_overflow(spark):
+    values = ["9223372036854775807", "5", "-9"]
+    for order in (values, values[::-1], values[1:] + values[:1]):
+        df = spark.createDataFrame([("age", v) for v in order], "qualifier string, value string").coalesce(1)
+        assert ops.integer_text_total(df, "qualifier").first()["total"] == 9223372036854775803
+    df = spark.createDataFrame([("age", v) for v in values[:2]], "qualifier string, value string")
+    assert ops.integer_text_total(df, "qualifier").first()["total"] is None
+
+
 def test_latest_put_wins_by_time_then_id(spark, cells, families):
     t = dt.datetime(2018, 7, 1)
     muts = spark.createDataFrame([
