@@ -8,11 +8,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerflow.operators import topics as ops
+from ledgerflow.operators.word_topics import GibbsSettings, word_topics
 from ledgerflow.session import run_folder, shared_root
 from ledgerflow.sinks.versioned import Published
 from ledgerflow.plans.tables import read_table
 
 SETTINGS = ops.TopicSettings()
+PROPORTIONS = "proportions"
 
 
 def model_home(spark: SparkSession, tables_dir: str, settings: ops.TopicSettings = SETTINGS) -> str:
@@ -60,25 +62,29 @@ def infer_text_split(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ops.split_requests(read_table(spark, tables_dir, "infer_requests"))
 
 
-def run_topic_train(spark: SparkSession, docs: DataFrame, model_home_dir: str, dist_out: str,
-                    settings: ops.TopicSettings = SETTINGS) -> str:
-    """Train on ``docs``, publish the model as the new latest under ``model_home_dir`` and write
-    the per-post proportions to ``dist_out`` (which must not exist). Returns the model folder."""
+def run_topic_train(spark: SparkSession, docs: DataFrame, model_home_dir: str, settings: ops.TopicSettings = SETTINGS) -> str:
+    """Train on ``docs`` and publish the model as the new latest under ``model_home_dir``, together
+    with the proportions of every post. Returns the model folder."""
     model = ops.train(docs, settings)
+
+    def write(folder: str) -> None:
+        ops.save(model, folder)
+        ops.topic_proportions(model, docs, ["doc_id"], all_known=True).write.parquet(f"{folder}/{PROPORTIONS}")
+
     published = Published(spark, model_home_dir)
-    published.publish(lambda folder: ops.save(model, folder))
-    ops.topic_proportions(model, docs, ["doc_id"], all_known=True).write.mode("errorifexists").parquet(dist_out)
+    published.publish(write)
     return published.folder()
 
 
-def topic_train_job(spark: SparkSession, tables_dir: str, output: str | None = None,
-                    settings: ops.TopicSettings = SETTINGS) -> DataFrame:
+def saved_proportions(spark: SparkSession, model_path: str) -> DataFrame:
+    """``doc_id, topic_dist`` of every post that the model was trained on, as saved beside it."""
+    return spark.read.parquet(f"{model_path}/{PROPORTIONS}").select("doc_id", "topic_dist")
+
+
+def topic_train_job(spark: SparkSession, tables_dir: str, settings: ops.TopicSettings = SETTINGS) -> DataFrame:
     """Trains the 10-topic model, saves it in the corpus's model folder, and returns each
     training post's proportions as written."""
-    output = output or run_folder(spark, "topic_train_job")
-    run_topic_train(spark, posts(spark, tables_dir), model_home(spark, tables_dir, settings), f"{output}/topic_dist",
-                    settings)
-    return spark.read.parquet(f"{output}/topic_dist").select("doc_id", "topic_dist")
+    return saved_proportions(spark, run_topic_train(spark, posts(spark, tables_dir), model_home(spark, tables_dir, settings), settings))
 
 
 def topic_top_terms(spark: SparkSession, tables_dir: str, settings: ops.TopicSettings = SETTINGS) -> DataFrame:
@@ -107,8 +113,14 @@ def user_topic_profile_job(spark: SparkSession, tables_dir: str, output: str | N
                            settings: ops.TopicSettings = SETTINGS) -> DataFrame:
     """One record per user: the topic proportions of the user's posts, summed, and their total."""
     output = output or run_folder(spark, "user_topic_profile_job")
-    model = saved_model(spark, tables_dir, settings)
-    written = read_table(spark, tables_dir, "posts").select("user_id", "text")
-    shares = ops.topic_proportions(model, written, ["user_id"], all_known=True)
+    shares = saved_proportions(spark, saved_model_path(spark, tables_dir, settings))
+    shares = shares.join(read_table(spark, tables_dir, "posts").select("doc_id", "user_id"), "doc_id")
     ops.user_profiles(shares).write.mode("errorifexists").parquet(f"{output}/profiles")
     return spark.read.parquet(f"{output}/profiles")
+
+
+def word_topic_job(spark: SparkSession, tables_dir: str, output: str | None = None, settings: GibbsSettings = GibbsSettings()) -> DataFrame:
+    """Learns topics from all posts and writes the topic in which each word of each post is used."""
+    output = output or run_folder(spark, "word_topic_job")
+    word_topics(posts(spark, tables_dir), f"{output}/rounds", settings).write.mode("errorifexists").parquet(f"{output}/words")
+    return spark.read.parquet(f"{output}/words")
