@@ -11,7 +11,9 @@ from __future__ import annotations
 
 import re
 from bisect import bisect_left, bisect_right
+from collections import Counter
 from collections.abc import Iterator
+from hashlib import blake2b
 from html.parser import HTMLParser
 
 import pyarrow as pa
@@ -26,28 +28,43 @@ VOID = frozenset("area base br col embed hr img input link meta param source tra
 DROPPED = frozenset("script style noscript template head title nav header footer aside form button select textarea iframe object svg canvas dialog menu".split())
 INLINE = frozenset("a abbr b bdi bdo cite code data dfn em font i kbd mark q s samp small span strike strong sub sup time tt u var wbr ins del label big acronym".split())
 CONTAINERS = frozenset("article main section div td body".split())
-#: Words in a class, id or role that mark what surrounds an article.
-NOISE = re.compile(
-    r"(?:^|[^a-z])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|cookies?|consent|disqus|footer|header|masthead|menu|nav\w*|newsletter|notice|alert|popup|modal|promo\w*|related|"
-    r"recommend\w*|repl(?:y|ies)|responses?|share|sharing|side-?bar|social|sponsor\w*|subscribe|subscription|toolbar|widget|complementary|contentinfo|search)(?:$|[^a-z])"
-)
-#: Class names such as ``with-sidebar`` describe the layout around an article, not what they mark.
-LAYOUT = re.compile(r"(?<![a-z])(?:has|with|without|no)-[\w-]+")
-#: Containers named in a path, counted from the inside.
-PATH_LEVELS = 12
+_NAMED = r"(?:^|[^a-z])(?:%s)(?:$|[^a-z])"
+#: Words in a class, id or role that mark what readers, advertisers or the site add to an article.
+ADDED = re.compile(_NAMED % (
+    r"ads?|advert\w*|sponsor\w*|promo\w*|banner|comments?|disqus|repl(?:y|ies)|responses?|cookies?|consent|popup|modal|newsletter|subscribe|subscription"
+))
+#: Words that mark what surrounds an article, but may also be what it is about.
+AROUND = re.compile(_NAMED % (
+    r"breadcrumbs?|footer|header|masthead|menu|nav\w*|notice|alert|related|recommend\w*|share|sharing|side-?bar|social|toolbar|widget|complementary|contentinfo|search"
+))
+#: Class names such as ``with-sidebar`` or ``comments-open`` describe an element, not what it is.
+STATE = re.compile(r"(?<![\w-])(?:(?:has|with|without|no)-[\w-]+|comments?-(?:open|closed|enabled|disabled|on|off)(?![\w-]))")
+#: Posts of common blog software carry their categories and tags as class names.
+POST = re.compile(r"(?<![\w-])(?:post|entry|hentry|article)(?![\w-])")
+LABEL = re.compile(r"(?<![\w-])(?:category|tag)-[\w-]+")
+#: Levels up to which an inner container is preferred to those around it.
+PREFERRED_LEVELS = 12
 #: Text around a container belongs to it with up to this share in links: enough for an author's name under a headline, too little for a list of other pages.
 LINKED_SHARE = 0.2
 #: Opening one of these ends an open paragraph.
 ENDS_P = frozenset("address article aside blockquote div dl fieldset figure footer form h1 h2 h3 h4 h5 h6 header hr main nav ol p pre section table ul".split())
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 _REPEATED = {"li": ("ul", "ol"), "tr": ("table",), "td": ("tr",), "th": ("tr",), "dd": ("dl",), "dt": ("dl",), "option": ("select",)}
 
 
 class Page(HTMLParser):
-    """Text of a page by container: ``containers`` has each one's path, text pieces and score."""
+    """Text of a page by container: ``containers`` has each one's path and text pieces.
 
-    def __init__(self, html: str) -> None:
+    A path ends in the container's own tag and classes; the levels above are a number and a digest.
+    """
+
+    def __init__(self, html: str, around: bool = True) -> None:
         super().__init__(convert_charrefs=True)
-        self.open: list[tuple[str, str, int, bool]] = [("", "", 0, False)]  # tag, path, number of pieces at its start, whether dropped
+        self.open: list[tuple[str, str, int, bool]] = [("", "0//", 0, False)]  # tag, path, number of pieces at its start, whether dropped
+        self.n_open: Counter[str] = Counter()
+        self.around = around
+        self.lost_in = 0  # elements open inside of one that is dropped only for what surrounds articles, itself included
+        self.lost = 0
         self.links = 0
         self.pieces: list[str] = []
         self.weights = [0]
@@ -60,7 +77,9 @@ class Page(HTMLParser):
 
     def _end(self) -> None:
         tag, path, start, dropped = self.open.pop()
+        self.n_open[tag] -= 1
         self.links -= tag == "a"
+        self.lost_in -= self.lost_in > 0
         if not dropped:
             if tag in CONTAINERS:
                 self.containers.append((path, start, len(self.pieces)))
@@ -78,7 +97,7 @@ class Page(HTMLParser):
             if tag in ("br", "hr") and not self.open[-1][3]:
                 self._add(" ")
             return
-        if tag in ENDS_P and any(x[0] == "p" for x in self.open[-8:]):
+        if tag in ENDS_P and self.n_open["p"]:
             self.handle_endtag("p")
         if tag in _REPEATED:
             for back in range(len(self.open) - 1, 0, -1):
@@ -89,23 +108,44 @@ class Page(HTMLParser):
                     break
         named = {k: (v or "").lower() for k, v in attrs if k in ("class", "id", "role", "hidden", "style")}
         parent = self.open[-1]
-        about = LAYOUT.sub("", " ".join(named.get(k, "") for k in ("class", "id", "role")))
         unseen = "hidden" in named or "display:none" in named.get("style", "").replace(" ", "")
-        dropped = parent[3] or tag in DROPPED or unseen or (tag not in ("main", "body", "html") and bool(NOISE.search(about)))
+        dropped = parent[3] or tag in DROPPED or unseen
+        if not dropped and tag not in ("main", "body", "html"):
+            dropped = self._named_like_surroundings(tag, named)
+        if self.lost_in:
+            self.lost_in += 1
         if tag not in INLINE and not parent[3]:
             self._add(" ")
         path = parent[1]
         if tag in CONTAINERS:
-            classes = sorted(re.sub(r"\d+", "", named.get("class", "")).split())
-            path = "/".join([*path.split("/")[1 - PATH_LEVELS :], ".".join([tag, *classes])])
+            own = ".".join([tag, *sorted(re.sub(r"\d+", "", named.get("class", "")).split())])
+            path = f"{int(path.partition('/')[0]) + 1}/{blake2b(path.encode(), digest_size=8).hexdigest()}/{own}"
         self.links += tag == "a"
+        self.n_open[tag] += 1
         self.open.append((tag, path, len(self.pieces), dropped))
 
+    def _named_like_surroundings(self, tag: str, named: dict[str, str]) -> bool:
+        """Whether class, id or role say that an element isn't part of an article.
+
+        Ids of headings, and of sections inside an article, name what the text is about.
+        """
+        classes = STATE.sub("", named.get("class", ""))
+        if tag == "article" or POST.search(classes):
+            classes = LABEL.sub("", classes)
+        anchor = tag in HEADINGS or tag == "section" and self.n_open["article"] > 0
+        marks = f"{classes} {named.get('role', '')}"
+        if ADDED.search(marks) or tag not in HEADINGS and ADDED.search(named.get("id", "")):
+            return True
+        if self.around and AROUND.search(marks if anchor else f"{marks} {named.get('id', '')}"):
+            self.lost_in = 1
+            return True
+        return False
+
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self.handle_starttag(tag, attrs)
 
     def handle_endtag(self, tag: str) -> None:
-        if any(x[0] == tag for x in self.open[1:]):
+        if self.n_open[tag]:
             while self.open[-1][0] != tag:
                 self._end()
             self._end()
@@ -113,6 +153,12 @@ class Page(HTMLParser):
     def handle_data(self, data: str) -> None:
         if not self.open[-1][3]:
             self._add(data)
+        elif self.lost_in and not self.links and not self._unread():
+            self.lost += len(data.strip())
+
+    def _unread(self) -> bool:
+        """Whether an open element never holds an article's text."""
+        return any(self.n_open[tag] for tag in DROPPED)
 
     def best(self) -> tuple[str, float]:
         """Path and score of the container with the most text outside of links.
@@ -124,8 +170,8 @@ class Page(HTMLParser):
         found = ("", 0.0)
         for path, start, end in self.containers:
             own = self.weights[end] - self.weights[start]
-            names_itself = path.rpartition("/")[2].partition(".")[0] in ("article", "main")
-            score = own * (2 if names_itself else 1) * (1 + 0.02 * path.count("/")) if own > 0.3 * total or names_itself else 0
+            names_itself = path.split("/", 2)[2].partition(".")[0] in ("article", "main")
+            score = own * (2 if names_itself else 1) * (1 + 0.02 * min(int(path.partition("/")[0]), PREFERRED_LEVELS)) if own > 0.3 * total or names_itself else 0
             if score > found[1]:
                 found = path, float(score)
         return found
@@ -173,6 +219,12 @@ class Page(HTMLParser):
         return " ".join("".join(x for a, b in spans for x in self.pieces[a:b]).split())
 
 
+def read_page(html: str | None) -> Page:
+    """The page, without what its names mark as surroundings, unless that is all of its text outside of links."""
+    page = Page(html or "")
+    return page if page.weights[-1] + page.linked[-1] or not page.lost else Page(html or "", around=False)
+
+
 def host(url: str) -> F.Column:
     """Host part of a url column in lower case; empty without one."""
     return F.coalesce(F.lower(F.regexp_extract(url, r"://([^/?#]*)", 1)), F.lit(""))
@@ -191,12 +243,12 @@ def extract_articles(pages: DataFrame, url: str = "url", html: str = "html") ->
 
     def vote(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            best = [Page(x.as_py() or "").best() for x in batch["html"]]
+            best = [read_page(x.as_py()).best() for x in batch["html"]]
             yield pa.record_batch([batch["host"], pa.array([p for p, _ in best], pa.string()), pa.array([s for _, s in best], pa.float64())], ["host", "path", "score"])
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = [Page(h.as_py() or "").text(p.as_py()) for h, p in zip(batch["html"], batch["path"], strict=True)]
+            texts = [read_page(h.as_py()).text(p.as_py()) for h, p in zip(batch["html"], batch["path"], strict=True)]
             kept = [*(f"c{i}" for i in range(len(names)))]
             yield pa.record_batch([*(batch[c] for c in kept), pa.array(texts, pa.string())], [*kept, "text"])
 

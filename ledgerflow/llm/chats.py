@@ -2,16 +2,16 @@
 
 A legal conversation may begin with a system turn; then user and assistant take turns, the user
 first. Dynamic programming finds the cheapest way to make a conversation legal by merging a turn
-into the one before, relabelling it, or inserting an empty turn. Conversations are handled in parts
-of up to ``PART_TURNS`` turns: each part gives the cost of every change between last roles, the
-cheapest sequence of last roles is chosen from those, and each part is repaired on its own. Parts are
-cut by turn number; where numbers are missing or repeat so often that one would be longer, its turns
-are counted in order and cut again.
+into the one before, relabelling it, or inserting an empty turn. Conversations of
+more than ``PART_TURNS`` turns are handled in parts: each part gives the cost of every change between
+last roles, the cheapest sequence of last roles is chosen from those, and each part is repaired on its
+own.
 """
 
 from __future__ import annotations
 
 import math
+import re
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -29,6 +29,18 @@ PART_TURNS = 512
 #: Sorted rows are dealt to tasks by this much of their text, so that the sample of keys behind it stays small.
 KEY_CHARS = 256
 OPEN, CLOSE = "<|{}|>\n", "<|end|>\n"
+_MARK = re.compile(r"<(\\*)\|")
+_ESCAPED = re.compile(r"<(\\*)\\\|")
+
+
+def escape(text: str) -> str:
+    """``text`` with a backslash more before the bar of each ``<|``, so that it holds no marker."""
+    return _MARK.sub(r"<\1\\|", text)
+
+
+def unescape(text: str) -> str:
+    """The text that ``escape`` was given."""
+    return _ESCAPED.sub(r"<\1|", text)
 
 
 def steps(role: str | None) -> list[tuple[str, str, int, str | None]]:
@@ -61,9 +73,10 @@ def cheapest(roles: list[str | None], start: str) -> tuple[dict[str, float], lis
     return cost, trail
 
 
-def render(turns: list[dict], start: str, end: str) -> tuple[str, float]:
-    """Text of some turns between two last roles, and the cost of their repair."""
+def render(turns: list[dict], start: str = START, end: str | None = None) -> tuple[str, float]:
+    """Text of some turns between two last roles (by default, the cheapest at the end), and the cost of their repair."""
     cost, trail = cheapest([t["role"] for t in turns], start)
+    end = end or min(STATES, key=cost.get)
     state, path = end, []
     for how in reversed(trail):
         before, extra = how[state]
@@ -77,13 +90,13 @@ def render(turns: list[dict], start: str, end: str) -> tuple[str, float]:
             for role in filter(None, (extra, given)):
                 out.append(OPEN.format(role) if before == START else CLOSE + OPEN.format(role))
                 before = role
-        out.append(turn["text"] or "")
+        out.append(escape(turn["text"] or ""))
     return "".join(out), cost[end]
 
 
 def _choose(table: pa.Table) -> pa.Table:
     """Last roles between the parts of one conversation, from their cost tables."""
-    table = table.sort_by([("block", "ascending"), ("piece", "ascending")])
+    table = table.sort_by("part")
     cost, came = {s: 0.0 if s == START else math.inf for s in STATES}, []
     for prices in table["costs"].to_pylist():
         ways = {s: min((cost[b] + prices[i * len(STATES) + j], b) for i, b in enumerate(STATES)) for j, s in enumerate(STATES)}
@@ -94,7 +107,7 @@ def _choose(table: pa.Table) -> pa.Table:
         ends.append(how[ends[-1]])
     ends.reverse()
     last = [i == len(came) - 1 for i in range(len(came))]
-    return pa.table({**{c: table[c] for c in ("conv", "block", "piece")}, "part": range(len(came)), "begin": ends[:-1], "end": ends[1:], "last": last})
+    return pa.table({"conv": table["conv"], "part": table["part"], "begin": ends[:-1], "end": ends[1:], "last": last})
 
 
 def _stored(df: DataFrame, name: str) -> DataFrame:
@@ -104,49 +117,40 @@ def _stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(folder)
 
 
-def _cut(rows: DataFrame) -> DataFrame:
-    """``rows`` without exact repeats, and the ``piece`` of its block that each belongs to.
+def _parts(rows: DataFrame) -> DataFrame:
+    """``rows`` without exact repeats, and the ``part`` of its conversation that each belongs to.
 
-    Only blocks with more than ``PART_TURNS`` rows have several pieces. Their rows are sorted over all
-    tasks and counted there, so that no task has to hold a block.
+    The rows are sorted over all tasks and counted there, so that no task has to hold a conversation.
     """
-    block = ["conv", "block"]
-    crowded = _stored(rows.groupBy(block).count().where(F.col("count") > PART_TURNS).select(block), "crowded_turns")
-    if crowded.isEmpty():
-        return rows.distinct().withColumn("piece", F.lit(0).cast("long"))
-    order = [*block, "turn", "role"]
-    dealt = rows.join(crowded, block, "left_semi").distinct().repartitionByRange(*order, F.substring("text", 1, KEY_CHARS))
+    order = ["conv", "turn", "role"]
+    dealt = rows.distinct().repartitionByRange(*order, F.substring("text", 1, KEY_CHARS))
     # The id has the number of the task in its upper bits and the row's place in that task in the lower 33.
     placed = _stored(dealt.sortWithinPartitions(*order, "text").withColumn("at", F.monotonically_increasing_id()).withColumn("task", F.shiftright("at", 33)), "sorted_turns")
-    runs = placed.groupBy(*block, "task").agg(F.min("at").alias("first"), F.count("*").alias("n"))
-    before = F.coalesce(F.sum("n").over(Window.partitionBy(block).orderBy("task").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
-    shifts = _stored(runs.select(*block, "task", (before - F.col("first")).alias("shift")), "turn_counts")
-    pieces = placed.join(shifts, [*block, "task"]).withColumn("piece", F.floor((F.col("at") + F.col("shift")) / PART_TURNS))
-    usual = rows.join(crowded, block, "left_anti").distinct().withColumn("piece", F.lit(0).cast("long"))
-    return usual.unionByName(pieces.select(usual.columns))
+    runs = placed.groupBy("conv", "task").agg(F.min("at").alias("first"), F.count("*").alias("n"))
+    before = F.coalesce(F.sum("n").over(Window.partitionBy("conv").orderBy("task").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    shifts = _stored(runs.select("conv", "task", (before - F.col("first")).alias("shift")), "turn_counts")
+    return placed.join(shifts, ["conv", "task"]).select(*rows.columns, F.floor((F.col("at") + F.col("shift")) / PART_TURNS).alias("part"))
 
 
 def format_chats(turns: DataFrame) -> DataFrame:
     """Repaired conversations as text: ``conv_id``, ``part``, ``n_turns``, ``cost`` and ``text``.
 
     ``turns`` has ``conv_id``, ``turn``, ``role`` and ``text``; other columns are ignored. A
-    conversation has one row unless it is long or its turn numbers lie far apart; the texts of its parts
-    then join to the whole in order of ``part``, which counts from 0. Turns go by number, then role and text; null numbers come
+    conversation of up to ``PART_TURNS`` turns has one row; the texts of a longer one's parts
+    join to the whole in order of ``part``, which counts from 0. Turns go by number, then role and text; null numbers come
     first. Rows that repeat exactly count once. A null or unknown role is named as fits best; a null
-    text is empty. Turns without ``conv_id`` form one conversation. An empty table gives an empty result.
+    text is empty. Markers inside a text are escaped; :func:`unescape` gives the text back. Turns without
+    ``conv_id`` form one conversation. An empty table gives an empty result.
     """
     id_type = turns.schema["conv_id"].dataType.simpleString()
     conv = F.xxhash64(F.array("conv_id"), F.col("conv_id").isNull())
-    block = F.coalesce(F.floor(F.col("turn") / PART_TURNS), F.lit(-(2**62)))
-    rows = turns.select("conv_id", "turn", "role", "text", conv.alias("conv"), block.alias("block"))
-    parts = _cut(rows).groupBy("conv_id", "conv", "block", "piece").agg(F.sort_array(F.collect_list(F.struct("turn", "role", "text"))).alias("turns"))
-
-    key = ["conv", "block", "piece"]
+    rows = turns.select("conv_id", "turn", "role", "text", conv.alias("conv"))
+    in_order = F.sort_array(F.collect_list(F.struct("turn", "role", "text"))).alias("turns")
 
     def price(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             costs = [[cheapest(roles, b)[0][s] for b in STATES for s in STATES] for roles in batch["roles"].to_pylist()]
-            yield pa.record_batch([*(batch[c] for c in key), pa.array(costs, pa.list_(pa.float64()))], [*key, "costs"])
+            yield pa.record_batch([batch["conv"], batch["part"], pa.array(costs, pa.list_(pa.float64()))], ["conv", "part", "costs"])
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -158,10 +162,16 @@ def format_chats(turns: DataFrame) -> DataFrame:
             sizes = pa.compute.list_value_length(batch["turns"]).cast(pa.int64())
             yield pa.record_batch([batch["conv_id"], batch["part"], sizes, pa.array(costs, pa.float64()), pa.array(texts, pa.string())], ["conv_id", "part", "n_turns", "cost", "text"])
 
-    key_type = "conv long, block long, piece long"
-    costs = parts.select(*key, F.col("turns.role").alias("roles")).mapInArrow(price, f"{key_type}, costs array<double>")
-    chosen = costs.groupBy("conv").applyInArrow(_choose, f"{key_type}, part long, begin string, end string, last boolean")
-    return parts.join(chosen, key).mapInArrow(write, f"conv_id {id_type}, part long, n_turns long, cost double, text string")
+    columns = ["conv_id", "part", "turns", "begin", "end", "last"]
+    long = _stored(rows.groupBy("conv").count().where(F.col("count") > PART_TURNS).select("conv"), "long_conversations")
+    whole = rows.join(long, "conv", "left_anti").distinct().groupBy("conv_id", "conv").agg(in_order)
+    ready = whole.withColumns({"part": F.lit(0).cast("long"), "begin": F.lit(START), "end": F.lit(None).cast("string"), "last": F.lit(True)}).select(columns)
+    if not long.isEmpty():
+        parts = _parts(rows.join(long, "conv", "left_semi")).groupBy("conv_id", "conv", "part").agg(in_order)
+        costs = parts.select("conv", "part", F.col("turns.role").alias("roles")).mapInArrow(price, "conv long, part long, costs array<double>")
+        chosen = costs.groupBy("conv").applyInArrow(_choose, "conv long, part long, begin string, end string, last boolean")
+        ready = ready.unionByName(parts.join(chosen, ["conv", "part"]).select(columns))
+    return ready.mapInArrow(write, f"conv_id {id_type}, part long, n_turns long, cost double, text string")
 
 
 def formatted_conversations(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -12,6 +12,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from ledgerflow.llm.columns import put_back, set_aside
+from ledgerflow.session import run_folder
+
 #: Weights of the sources in code-point order, repeating.
 WEIGHTS = (1, 2, 3)
 #: Times that a source, and so any document, may be repeated.
@@ -86,7 +89,10 @@ def plan_mix(docs: DataFrame, block_words: int = BLOCK_WORDS, seed: int = 0) ->
     order = F.xxhash64(F.lit(seed), "doc_id", "text")
     sized = docs.withColumns({"size": n_words("text"), "order": order})
     counted = sized.select("source", "size", "order").checkpoint()
-    sources = source_targets(counted.groupBy("source").agg(F.sum("size").alias("source_size"), F.ceil(F.count("*") / SHARD_DOCS).alias("n_shards"))).checkpoint()
+    # Written out, the sources have a known size: Spark then sends them to the documents instead of shuffling by source.
+    folder = run_folder(docs.sparkSession, "mixed_sources")
+    source_targets(counted.groupBy("source").agg(F.sum("size").alias("source_size"), F.ceil(F.count("*") / SHARD_DOCS).alias("n_shards"))).write.parquet(folder)
+    sources = docs.sparkSession.read.parquet(folder)
     all_words = Window.partitionBy(F.lit(0))
     blocks = F.round(F.sum("source_size").over(all_words) / block_words)
     quotas = highest_quotients(sources.withColumns({"all": F.lit(0), "seats": blocks}), "target", "seats", "source_no", ["all"])
@@ -119,19 +125,20 @@ def plan_mix(docs: DataFrame, block_words: int = BLOCK_WORDS, seed: int = 0) ->
 def mix_documents(docs: DataFrame, block_words: int = BLOCK_WORDS, seed: int = 0) -> DataFrame:
     """The mix itself: rows like those of ``docs``, repeated or left out as ``plan_mix`` decides.
 
-    Where a block ends inside a document, the row holds only the words taken, joined by one space.
+    Where a block ends inside a document, the row holds only the words taken, joined by one space. Other
+    columns are returned unchanged, whatever their names.
     """
     first = F.col("place") + F.col("pass") * F.col("shard_size")
     cut = F.array_join(F.slice(F.regexp_extract_all("text", F.lit(WORD), F.lit(0)), F.col("from") + 1, F.col("to") - F.col("from")), " ")
     parts = (
-        plan_mix(docs, block_words, seed)
+        plan_mix(set_aside(docs, "doc_id", "text", "source"), block_words, seed)
         .where("taken > 0")
         .withColumn("pass", F.explode(F.sequence(F.lit(0), F.lit(MOST_PASSES))))
         .withColumns({"from": F.greatest(F.col("begin") - first, F.lit(0)).cast("int"), "to": F.least(F.col("end") - first, "size").cast("int")})
         .where("from < to")
     )
     whole = (F.col("from") == 0) & (F.col("to") == F.col("size"))
-    return parts.withColumn("text", F.when(whole, F.col("text")).otherwise(cut)).select(*docs.columns)
+    return put_back(parts.withColumn("text", F.when(whole, F.col("text")).otherwise(cut)), docs.columns, "doc_id", "text", "source")
 
 
 def mix_report(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -17,6 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerflow.llm.columns import put_back, set_aside
 from ledgerflow.llm.components import connected_components
 from ledgerflow.llm.words import Words, mix, word_slices
 
@@ -215,18 +216,19 @@ def near_copies(docs: DataFrame, similarity: float = SIMILARITY, ngram: int = NG
 def drop_near_copies(docs: DataFrame, similarity: float = SIMILARITY, ngram: int = NGRAM) -> DataFrame:
     """``docs`` with one document of each class of near copies, the one with the smallest id.
 
-    Rows equal in id and text count as one. Texts without words are no copies and stay.
+    Rows equal in id and text count as one. Texts without words, null included, are no copies and stay.
+    Other columns are returned unchanged, whatever their names. An empty table gives an empty result.
     """
     found = near_copies(docs, similarity, ngram).where("root is not null")
     chosen = found.groupBy("root").agg(F.min(F.struct("doc_id", "t")).alias("one")).select("one.*")
     row = F.xxhash64("doc_id", "t")
-    marked = docs.withColumn("t", F.xxhash64("text")).withColumn("row", row)
-    return (
+    marked = set_aside(docs, "doc_id", "text").withColumn("t", F.xxhash64("text")).withColumn("row", row)
+    kept = (
         marked.join(chosen.select(row.alias("row"), F.lit(True).alias("chosen")), "row", "left")
         .where(F.col("chosen") | F.col("text").isNull() | ~F.col("text").rlike(r"[^\x20\x09-\x0D]"))
         .dropDuplicates(["row"])
-        .select(*docs.columns)
     )
+    return put_back(kept, docs.columns, "doc_id", "text")
 
 
 def near_copy_classes(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -3,7 +3,9 @@
 import html
 import random
 
-from ledgerflow.llm.articles import Page, extract_articles
+import pytest
+
+from ledgerflow.llm.articles import Page, extract_articles, read_page
 
 
 def made_up_page(rng, template, paragraphs):
@@ -79,4 +81,19 @@ def test_two_texts_of_like_size():
     """A made-up page where the usual block is a little shorter than another one: neither is lost."""
     links = '<p><a href="/1">a list of other pages</a></p>' * 50
     page = Page(f'<body><div class="text">{"usual text " * 90}</div>{links}<div class="talk">{"other text " * 110}</div></body>')
-    assert page.text("/body/div.text").split() == ["usual", "text"] * 90 + ["other", "text"] * 110
+    (usual,) = (path for path, _, _ in page.containers if path.endswith("/div.text"))
+    assert page.text(usual).split() == ["usual", "text"] * 90 + ["other", "text"] * 110
+
+
+@pytest.mark.parametrize("html, text", [
+    ('<article class="post comments-open"><h1>Title</h1><p>Long text.</p></article>', "Title Long text."),
+    ('<article class="post category-social tag-search"><p>Long text of the article.</p></article><aside>Teaser</aside>', "Long text of the article."),
+    ('<article><h2 id="related-work">Related work</h2><section id="search"><p>On search.</p></section></article>', "Related work On search."),
+    ('<article><p>Text.</p><section id="comments"><p>Me too!</p></section><div class="ad-slot">Buy</div></article>', "Text."),
+    ('<div class="social-story"><p>' + "All there is. " * 9 + "</p></div>", " ".join(["All there is."] * 9)),
+    ("<div>" * 40 + "<p>One<b>" * 1 + "<i>" * 12 + " two" + "<p>three" + "</div>" * 40, "One two three"),
+])
+def test_names_that_only_look_like_surroundings(html, text):
+    """Made-up pages whose classes and ids name states, labels or subjects; real surroundings still go."""
+    page = read_page(f"<html><body>{html}</body></html>")
+    assert page.text(page.best()[0]) == text

@@ -34,6 +34,23 @@ def test_stages_take_effect(spark, tmp_path):
     assert all(kept["repeated passages"][i] == texts[i] for i in [*range(30), 100])
 
 
+def test_other_columns_and_empty_tables(spark, tmp_path):
+    """Made-up documents with columns named like those that the stages use themselves."""
+    rng = random.Random(2)
+    names = ["order", "shard", "end", "size", "place", "t", "row", "chosen", "n_words", "n_removed", "kept", "others", "c0", "a.b"]
+    rows = [(i, " ".join(rng.choices([f"w{i}" for i in range(900)], k=90)), "en", f"s{i % 2}", 0, *(f"{n}{i}" for n in names)) for i in range(20)]
+    schema = "doc_id long, text string, lang string, source string, n_chars long, " + ", ".join(f"`{n}` string" for n in names)
+    docs = spark.createDataFrame(rows, schema)
+    spark.createDataFrame([(0, 1, 0)], "doc_id long, quality int, toxic int").write.parquet(str(tmp_path / "labels.parquet"))
+    for _, stage in corpus_pipeline.STAGES[:4]:
+        found = stage(spark, docs, str(tmp_path))
+        assert found.columns == docs.columns
+        kept = found.collect()
+        assert len({r.doc_id for r in kept}) > 10
+        assert all(r[n] == f"{n}{r.doc_id}" for r in kept for n in names)
+        assert stage(spark, docs.limit(0), str(tmp_path)).collect() == []
+
+
 def test_run(spark, tables_small):
     pytest.importorskip("sentencepiece")
     rows = corpus_pipeline.run(spark, tables_small)
