@@ -18,6 +18,9 @@ from ledgerflow.schemas import BAR_COLUMNS
 # The only run of eight digits in a tick file's name is its trading day.
 FILE_DAY_PATTERN = r"(?<![0-9])([0-9]{8})(?![0-9])"
 
+# Prices that a summary keeps at its finest level; ranks are then off by about 0.2 percent.
+PRICE_SUMMARY_SIZE = 1600
+
 
 def daily_bars(ticks: DataFrame) -> DataFrame:
     """One bar per ``symbol, day``; every tick counted, repeated lines included."""
@@ -63,6 +66,23 @@ def price_history(ticks: DataFrame) -> DataFrame:
     )
 
 
+def price_summaries(ticks: DataFrame, k: int = PRICE_SUMMARY_SIZE) -> DataFrame:
+    """``symbol, day, ticks, prices``: a quantile sketch (KLL) of each day's trade prices, small and mergeable."""
+    return ticks.groupBy("symbol", "day").agg(F.count("*").alias("ticks"), F.kll_sketch_agg_double("trade_price", k).alias("prices"))
+
+
+def month_quantiles(summaries: DataFrame, k: int = PRICE_SUMMARY_SIZE) -> DataFrame:
+    """``symbol, month, ticks, p05, p25, p50, p75, p95`` from daily :func:`price_summaries`, merged in any order.
+
+    Each quantile is a price that was paid. Its rank is off by well under one percent of the month's ticks.
+    """
+    months = summaries.groupBy("symbol", F.substring("day", 1, 6).alias("month")).agg(
+        F.sum("ticks").alias("ticks"), F.kll_merge_agg_double("prices", k).alias("prices")
+    )
+    quantiles = [F.kll_sketch_get_quantile_double("prices", F.lit(q / 100)).alias(f"p{q:02}") for q in (5, 25, 50, 75, 95)]
+    return months.select("symbol", "month", "ticks", *quantiles)
+
+
 def file_day(src_file):
     """The trading day named by a tick file: its only run of eight digits."""
     return F.regexp_extract(src_file, FILE_DAY_PATTERN, 1)

@@ -10,12 +10,13 @@ from pyspark.sql import functions as F
 from ledgerflow.functions.dates import mdy_date, mdy_text
 from ledgerflow.operators import formats
 from ledgerflow.operators import loans as ops
-from ledgerflow.schemas import PACKED_LOAN_JSON_FIELDS, to_json_fields
+from ledgerflow.operators import repayments
+from ledgerflow.schemas import BILL_JSON_SCHEMA, PACKED_LOAN_JSON_FIELDS, to_json_fields
 from ledgerflow.session import run_folder
 from ledgerflow.sinks.writers import run_subfolder, write_json_records, write_text_lines
 from ledgerflow.sources.lines import read_line_table
 from ledgerflow.sources.loans import loan_lines_to_loans
-from ledgerflow.sources.records import read_bills_json, read_bills_json_inferred, read_packed_loans_json
+from ledgerflow.sources.records import read_bills_json, read_bills_json_inferred, read_packed_loans_json, read_variant_records
 from ledgerflow.plans.tables import table_path
 
 
@@ -121,6 +122,16 @@ def loan_unpack_bills(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ops.unpack_bills(packed, "bills_text")
 
 
+def early_repayments(spark: SparkSession, tables_dir: str, extra: float = 20000) -> DataFrame:
+    """Every loan's plan, and what it becomes when ``extra`` is repaid each year."""
+    return repayments.with_extra_repayments(_loans(spark, tables_dir), extra)
+
+
+def cohort_yields(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The yearly return of the loans started in each calendar month."""
+    return repayments.cohort_yields(_loans(spark, tables_dir))
+
+
 # ---------------------------------------------------------------- file jobs
 
 def bills_json_lines(bills: DataFrame, *more: Column) -> DataFrame:
@@ -172,6 +183,28 @@ def read_written_bills(spark: SparkSession, bills_dir: str) -> DataFrame:
     return _typed_bills(read_bills_json(spark, bills_dir))
 
 
+def read_mixed_bills(spark: SparkSession, path: str) -> DataFrame:
+    """All bills of a folder into which jobs wrote different JSON records: ``due_date, principal, payment, interest``.
+
+    A record with ``monthOnBill`` is a bill, whose amounts may be numbers or text. One with ``bills`` is a loan with
+    its packed schedule. Other fields don't matter, and neither does the file.
+    """
+    def field(name: str, kind: str) -> Column:
+        return F.try_variant_get("record", f"$.{name}", kind).alias(name)
+
+    kinds = {f.name: f.dataType.simpleString() for f in BILL_JSON_SCHEMA} | {"bills": "string"}
+    records = read_variant_records(spark, path).select(*(field(name, kind) for name, kind in kinds.items()))
+
+    def bill(due: Column, principal: Column, payment: Column, interest: Column) -> Column:
+        amounts = principal.cast("double").alias("principal"), payment.cast("double").alias("payment"), interest.cast("double").alias("interest")
+        return F.struct(F.to_date(due, "MM-dd-yyyy").alias("due_date"), *amounts)
+
+    own = F.array(bill(*(F.col(f.name) for f in BILL_JSON_SCHEMA)))
+    packed = F.filter(F.split("bills", "!"), lambda text: text != "")
+    packed = F.transform(packed, lambda text: bill(*(F.split_part(text, F.lit("|"), F.lit(i)) for i in range(1, 5))))
+    return records.select(F.inline(F.when(F.col("monthOnBill").isNotNull(), own).otherwise(packed)))
+
+
 def find_month_bills(spark: SparkSession, bills_dir: str, month: str) -> DataFrame:
     """Archived bills due in one calendar month, given as ``yyyy-MM``; only that year's folder is read."""
     first = _dt.datetime.strptime(month, "%Y-%m").date()

@@ -128,6 +128,14 @@ def stock_day_search_job(spark: SparkSession, tables_dir: str, day: str = "20180
     return run_stock_day_search(spark, f"{output}/bars", day, f"{output}/found")
 
 
+def price_quantile_job(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
+    """Writes a price summary per symbol and day, then monthly price quantiles made from these summaries."""
+    output = output or run_folder(spark, "price_quantile_job")
+    ops.price_summaries(tick_csv_ingest(spark, tables_dir)).write.mode("errorifexists").parquet(f"{output}/days")
+    ops.month_quantiles(spark.read.parquet(f"{output}/days")).write.mode("errorifexists").parquet(f"{output}/months")
+    return spark.read.parquet(f"{output}/months")
+
+
 def run_price_history_job(lines: DataFrame, history_out: str, rejects_out: str) -> None:
     """Tick lines to the price history as Parquet; rejects quarantined. Fails if either folder exists."""
     ticks, rejects = tick_lines_to_ticks(lines)
