@@ -46,6 +46,21 @@ def url_tokens(url: Column, host: Column, path: Column) -> Column:
     return F.array_distinct(F.concat(words(host, r"[^.:]*[^.:\d][^.:]*", "host "), words(path, r"[^/.\d]+", "path "), words(query, r"[^&=]+(?==)", "query ")))
 
 
+def alike_tokens(labelled: DataFrame, min_support: float = MIN_SUPPORT) -> Column:
+    """A map from frequent tokens that occur in exactly the same URLs to one that stands for them all.
+
+    Any selection of such tokens makes the same rule, so their number would double the rules each time.
+    """
+    url = F.xxhash64("tokens").alias("url")
+    seen = labelled.select(F.explode("tokens").alias("token"), url).groupBy("token").agg(
+        F.count("*").alias("n"), *(F.sum(F.xxhash64("url", F.lit(i)).cast("decimal(38,0)")).alias(f"urls{i}") for i in (1, 2))
+    )
+    frequent = seen.where(F.col("n") >= min_support * labelled.agg(F.count("*")).scalar())
+    groups = frequent.groupBy("n", "urls1", "urls2").agg(F.min("token").alias("one"), F.collect_list("token").alias("tokens"))
+    pairs = groups.where(F.size("tokens") > 1).select(F.explode("tokens").alias("token"), "one")
+    return pairs.agg(F.map_from_entries(F.collect_list(F.struct("token", "one")))).scalar()
+
+
 def mine_rules(labelled: DataFrame, min_support: float = MIN_SUPPORT, min_confidence: float = MIN_CONFIDENCE) -> DataFrame:
     """Rules (``tokens``, ``verdict``, ``confidence``, ``support``) from URLs with ``tokens`` and ``verdict``."""
     mark = "verdict "
@@ -68,7 +83,10 @@ def judge_urls(pages: DataFrame, rules: tuple[tuple[str, str, str], ...] = RULES
     kept = [F.col(f"`{c}`") for c in pages.columns if c not in ("host", "path", "rule", "verdict")]
     parsed = pages.select(F.struct(*kept).alias("row"), F.col(url).alias("url")).withColumns({"host": host, "path": path})
     parsed = parsed.withColumns({"listed": listed_rule(F.col("host"), F.col("path"), rules), "tokens": url_tokens(F.col("url"), F.col("host"), F.col("path"))})
-    mined = mine_rules(parsed.where("listed is not null").select("tokens", F.col("listed.verdict").alias("verdict")))
+    labelled = lambda: parsed.where("listed is not null").select("tokens", F.col("listed.verdict").alias("verdict"))
+    parsed = parsed.withColumn("alike", alike_tokens(labelled()))
+    parsed = parsed.withColumn("tokens", F.array_distinct(F.transform("tokens", lambda t: F.coalesce(F.element_at("alike", t), t))))
+    mined = mine_rules(labelled())
     # The support limit bounds the rules, whatever the number of URLs. A rule is filed under its first token.
     filed = mined.groupBy(F.col("tokens")[0].alias("token")).agg(F.collect_list(F.struct("confidence", "support", "verdict", "tokens")).alias("rules"))
     index = filed.agg(F.map_from_entries(F.collect_list(F.struct("token", "rules")))).scalar()
