@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ledgerflow.schemas import LOG_LINE_SCHEMA
-from ledgerflow.session import epoch_millis
+from ledgerflow.session import epoch_millis, estimated_bytes
 
 TRIGGER = "1 second"
 PREVIEW_ROWS = 10
@@ -120,54 +120,104 @@ BATCH_LOG_SCHEMA = T.StructType(
 LOG_ENTRY_SCHEMA = T.StructType(BATCH_LOG_SCHEMA.fields[:2])
 
 
+SEGMENT_SCHEMA = T.StructType(
+    [
+        T.StructField("last_batch", T.LongType()),
+        T.StructField("folder", T.StringType()),
+    ]
+)
+
+# Bytes of batches that are put together into one file.
+SEGMENT_FILE_BYTES = 256 << 20
+# Consecutive batches whose folders lie together; a read lists at most two such groups if the output is compacted.
+BATCHES_PER_GROUP = 1000
+
+
 class BatchFolders:
     """Exactly-once micro-batch output without overwriting anything.
 
-    Batch ``n`` is written to ``<output>/batch=<n>/attempt=<id>`` and then logged in
-    ``<output>/_batches/batch=<n>``. A batch replayed after a restart finds its log folder and
+    Batch ``n`` is written to ``<output>/group=<g>/batch=<n>/attempt=<id>`` and then logged in
+    ``<output>/_batches/group=<g>/batch=<n>``. A batch replayed after a restart finds its log folder and
     writes nothing (checking reads only that batch's folder, so the cost does not grow with the
     stream's age); a batch whose writer died before logging is written again under a new
     attempt, and readers only take logged attempts (the first logged one per batch).
+
+    :meth:`compact` copies the batches since the last time into one folder of large files and logs it as a
+    segment. Readers take the segments and the batches after them, so old batch folders are no longer listed;
+    whoever owns the table may retire them. One compaction runs at a time, beside the stream or not.
     """
 
-    def __init__(self, spark: SparkSession, output: str):
+    def __init__(self, spark: SparkSession, output: str, batches_per_group: int = BATCHES_PER_GROUP):
         self.spark = spark
         self.output = output.rstrip("/")
-        self.log_path = f"{self.output}/_batches"
+        self.batches_per_group = batches_per_group
 
-    def log(self) -> DataFrame:
+    def _read(self, schema: T.StructType, path: str) -> DataFrame | None:
+        """The rows under ``path``, or None if it doesn't exist."""
         try:
-            return self.spark.read.schema(BATCH_LOG_SCHEMA).parquet(self.log_path)
+            return self.spark.read.schema(schema).parquet(path)
         except AnalysisException:
-            return self.spark.createDataFrame([], BATCH_LOG_SCHEMA)
+            return None
+
+    def _folder(self, batch_id: int) -> str:
+        return f"group={batch_id // self.batches_per_group}/batch={batch_id}"
 
     def is_logged(self, batch_id: int) -> bool:
-        try:
-            entry = self.spark.read.schema(LOG_ENTRY_SCHEMA).parquet(f"{self.log_path}/batch={batch_id}")
-        except AnalysisException:
-            return False
-        return not entry.isEmpty()
+        entry = self._read(LOG_ENTRY_SCHEMA, f"{self.output}/_batches/{self._folder(batch_id)}")
+        return entry is not None and not entry.isEmpty()
 
     def write(self, batch: DataFrame, batch_id: int) -> bool:
         """Write and log one micro-batch unless it is logged already; True when written."""
         if self.is_logged(batch_id):
             return False
         attempt = uuid.uuid4().hex[:12]
-        batch.write.mode("errorifexists").parquet(f"{self.output}/batch={batch_id}/attempt={attempt}")
+        batch.write.mode("errorifexists").parquet(f"{self.output}/{self._folder(batch_id)}/attempt={attempt}")
         self.spark.createDataFrame([(attempt, epoch_millis())], LOG_ENTRY_SCHEMA) \
-            .coalesce(1).write.mode("append").parquet(f"{self.log_path}/batch={batch_id}")
+            .coalesce(1).write.mode("append").parquet(f"{self.output}/_batches/{self._folder(batch_id)}")
         return True
 
+    def segments(self) -> tuple[int, list[str]]:
+        """The last batch that has been compacted (-1 for none), and the folders of all segments."""
+        log = self._read(SEGMENT_SCHEMA, f"{self.output}/_segments")
+        rows = [] if log is None else log.collect()
+        return max((r["last_batch"] for r in rows), default=-1), [r["folder"] for r in rows]
+
+    def _recent(self, schema: T.StructType, after: int) -> tuple[DataFrame, DataFrame]:
+        """Logged rows of the batches after ``after``, with their ``batch``, and the log itself."""
+        full = T.StructType([*schema.fields, T.StructField("batch", T.LongType()), T.StructField("attempt", T.StringType())])
+        rows, log = self.spark.createDataFrame([], full), self.spark.createDataFrame([], BATCH_LOG_SCHEMA)
+        group = (after + 1) // self.batches_per_group
+        while (logged := self._read(BATCH_LOG_SCHEMA, f"{self.output}/_batches/group={group}")) is not None:
+            log = log.unionByName(logged)
+            rows = rows.unionByName(self.spark.read.schema(full).parquet(f"{self.output}/group={group}"))
+            group += 1
+        log = log.where(F.col("batch") > after).groupBy("batch").agg(F.min_by("attempt", "logged_ms").alias("attempt"))
+        return rows.join(log, ["batch", "attempt"], "left_semi").select(*schema.fieldNames(), "batch"), log
+
     def read(self, schema: T.StructType) -> DataFrame:
-        """Rows of every logged attempt, with their ``batch`` number."""
-        full = T.StructType(list(schema.fields) + [
-            T.StructField("batch", T.LongType()), T.StructField("attempt", T.StringType())])
-        logged = self.log().groupBy("batch").agg(F.min_by("attempt", "logged_ms").alias("attempt"))
-        try:
-            rows = self.spark.read.schema(full).parquet(self.output)
-        except AnalysisException:
-            return self.spark.createDataFrame([], full).drop("attempt")
-        return rows.join(logged, ["batch", "attempt"], "left_semi").drop("attempt")
+        """Rows of every logged batch, with their ``batch`` number."""
+        compacted, folders = self.segments()
+        recent, _ = self._recent(schema, compacted)
+        if not folders:
+            return recent
+        whole = T.StructType([*schema.fields, T.StructField("batch", T.LongType())])
+        return recent.unionByName(self.spark.read.schema(whole).parquet(*folders))
+
+    def compact(self, schema: T.StructType) -> bool:
+        """Copy the batches logged since the last compaction into one segment; False if there are none.
+
+        If it dies on the way, its folder is never read and the next one starts again.
+        """
+        compacted, _ = self.segments()
+        recent, log = self._recent(schema, compacted)
+        last = log.agg(F.max("batch")).first()[0]
+        if last is None:
+            return False
+        folder = f"{self.output}/_compacted/{uuid.uuid4().hex[:12]}"
+        rows = recent.where(F.col("batch") <= last)
+        rows.repartition(max(1, (estimated_bytes(rows) or 0) // SEGMENT_FILE_BYTES)).write.mode("errorifexists").parquet(folder)
+        self.spark.createDataFrame([(last, folder)], SEGMENT_SCHEMA).coalesce(1).write.mode("append").parquet(f"{self.output}/_segments")
+        return True
 
 
 def run_error_watch(spark: SparkSession, source: str, output: str, checkpoint: str,

@@ -1,5 +1,6 @@
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 
 from ledgerflow.schemas import LOG_LINE_SCHEMA
@@ -79,12 +80,44 @@ def test_batch_folders_ignore_unlogged_attempts(spark, out):
     assert folders.write(first, 0) is True
     assert folders.write(first, 0) is False
     # an attempt whose writer died before logging it
-    spark.createDataFrame(log_rows(1, ["error b"]), LOG_LINE_SCHEMA).write.parquet(f"{out}/o/batch=1/attempt=dead")
+    spark.createDataFrame(log_rows(1, ["error b"]), LOG_LINE_SCHEMA).write.parquet(f"{out}/o/group=0/batch=1/attempt=dead")
     assert [r["line_id"] for r in folders.read(LOG_LINE_SCHEMA).collect()] == [0]
     assert folders.write(spark.createDataFrame(log_rows(1, ["error b"]), LOG_LINE_SCHEMA), 1) is True
     assert sorted(r["line_id"] for r in folders.read(LOG_LINE_SCHEMA).collect()) == [0, 1]
 
 
+def test_compaction_keeps_reads_short(spark, out, monkeypatch):
+    def folders():
+        return stream.BatchFolders(spark, f"{out}/o", batches_per_group=3)
+
+    def line(number):
+        return spark.createDataFrame(log_rows(number, ["error"]), LOG_LINE_SCHEMA).coalesce(1)
+
+    def found():
+        rows = folders().read(LOG_LINE_SCHEMA)
+        return sorted((r["line_id"], r["batch"]) for r in rows.collect()), len(rows.inputFiles())
+
+    assert folders().compact(LOG_LINE_SCHEMA) is False
+    for number in range(7):
+        folders().write(line(number), number)
+    before, files = found()
+    assert before == [(i, i) for i in range(7)] and files == 14  # a data file and a log entry each
+    # A compaction that dies before it is logged changes nothing.
+    with monkeypatch.context() as broken:
+        broken.setattr(stream, "SEGMENT_SCHEMA", "no schema")
+        with pytest.raises(Exception):
+            folders().compact(LOG_LINE_SCHEMA)
+    assert found() == (before, 14)
+    assert folders().compact(LOG_LINE_SCHEMA) is True and folders().compact(LOG_LINE_SCHEMA) is False
+    assert found() == (before, 3)  # one segment, and the newest group, whose batch is skipped
+    assert folders().write(line(99), 6) is False  # a replayed batch is still known
+    for number in range(7, 10):
+        folders().write(line(number), number)
+    assert found()[0] == [(i, i) for i in range(10)]
+    assert folders().compact(LOG_LINE_SCHEMA) is True
+    assert found() == ([(i, i) for i in range(10)], 4)
+
+
 def test_watch_reads_a_table_folder(spark, out):
     from ledgerflow.plans import logs as log_plans
     rows = log_rows(0, ["error 1", "ok", "terrors", "Error"])
