@@ -37,7 +37,7 @@ FILTER_BITS = 1 << 26
 #: Bits in one page of Spark's bitmap functions.
 PAGE_BITS = 1 << 15
 #: Bytes of text whose phrases are counted at a time.
-CHUNK_BYTES = 4 << 20
+CHUNK_BYTES = 2 << 20
 
 LOWER = np.arange(256, dtype=np.uint8)
 LOWER[ord("A") : ord("Z") + 1] += 32
