@@ -348,6 +348,52 @@ def apply_mutations(cells: DataFrame, valid: DataFrame) -> DataFrame:
     )
 
 
+def _latest_before(rows: DataFrame, keys: list[str], order: list[Column], slice_micros: int, what: Column) -> DataFrame:
+    """``rows`` with ``found``: the last non-null ``what`` of the same keys that stands strictly before each row in ``order``.
+
+    The first of ``order`` is a number of microseconds. Rows are merged in slices of that time by different tasks, and
+    each slice gets what the ones before it end with, so keys with very many rows are shared by several tasks.
+    """
+    rows = rows.withColumn("_slice", F.floor(order[0] / slice_micros)).withColumn("_what", what)
+    last = F.max(F.when(F.col("_what").isNotNull(), F.struct(*order, F.col("_what").alias("what")))).alias("last")
+    slices = rows.groupBy(*keys, "_slice").agg(last)
+    earlier = Window.partitionBy(*keys).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+    opening = slices.select(*keys, "_slice", F.last("last", ignorenulls=True).over(earlier)["what"].alias("_opening"))
+    inside = Window.partitionBy(*keys, "_slice").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    found = F.coalesce(F.last("_what", ignorenulls=True).over(inside), F.col("_opening"))
+    return rows.join(opening, [*keys, "_slice"]).withColumn("found", found).drop("_slice", "_what", "_opening")
+
+
+def change_history(cells: DataFrame, valid: DataFrame, slice_length: dt.timedelta = dt.timedelta(days=1)) -> DataFrame:
+    """What every valid mutation changed: ``mut_id, mut_ts, row_key, family, qualifier, old_value, new_value``.
+
+    ``cells`` holds the latest cells before the log, which is applied in ``mut_ts, mut_id`` order. A put gives one row, a
+    delete one for each cell that it removes; ``old_value`` is null for a cell that didn't exist, ``new_value`` for a
+    deleted one. A row delete isn't compared with every cell of its row: each value looks for the next delete of
+    its row, which is the only one that can remove it.
+    """
+    micros = slice_length // dt.timedelta(microseconds=1)
+    at, number = F.col("at"), F.col("mut_id")
+    timed = valid.withColumn("at", F.unix_micros("mut_ts"))
+    stored = cells.join(valid.select("row_key").distinct(), "row_key", "left_semi").select(
+        *CELL_KEY, "value", F.lit(-(2**63)).cast("long").alias("at"))
+    new_value = F.when(F.col("op") == PUT, F.col("value")).alias("value")
+    written = timed.where(F.col("op").isin(PUT, DELETE_COLUMN)).select(*CELL_KEY, "op", new_value, "at", "mut_id", "mut_ts")
+    events = written.unionByName(stored, allowMissingColumns=True)
+
+    deletes = timed.where(F.col("op") == DELETE_ROW).select("row_key", "op", "at", "mut_id", "mut_ts")
+    values = events.where("value IS NOT NULL").join(deletes.select("row_key").distinct(), "row_key", "left_semi")
+    backwards = [F.bitwise_not(at), F.bitwise_not(number)]
+    delete = F.when(F.col("op") == DELETE_ROW, F.struct("op", "at", "mut_id", "mut_ts"))
+    ended = _latest_before(values.unionByName(deletes, allowMissingColumns=True), ["row_key"], backwards, micros, delete)
+    removed = ended.where("value IS NOT NULL AND found IS NOT NULL").select(*CELL_KEY, "found.*").distinct()
+
+    ordered = events.unionByName(removed, allowMissingColumns=True)
+    changes = _latest_before(ordered, CELL_KEY, [at, number], micros, F.struct("value"))
+    return changes.where("op = 'put' OR (op IS NOT NULL AND found.value IS NOT NULL)").select(
+        "mut_id", "mut_ts", *CELL_KEY, F.col("found.value").alias("old_value"), F.col("value").alias("new_value"))
+
+
 def integer_text_total(values: DataFrame, label_col: str, value_col: str = "value") -> DataFrame:
     """Per label: cell count, count of values that are not integers, and the 64-bit sum.
 

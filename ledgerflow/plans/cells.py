@@ -135,6 +135,14 @@ def cell_mutation_apply_job(spark: SparkSession, tables_dir: str, output: str |
     return read_snapshot(spark, f"{output}/snapshot")
 
 
+def cell_history_job(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
+    """Writes what every valid mutation of the change log changed, with values before and after; returns it read back."""
+    output = output or run_folder(spark, "cell_history_job")
+    valid = ops.valid_mutations(classified_mutations(spark, tables_dir))
+    ops.change_history(latest(spark, tables_dir), valid).write.mode("errorifexists").parquet(f"{output}/history")
+    return spark.read.parquet(f"{output}/history")
+
+
 def cell_compaction_job(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
     """Rewrites the people table without the versions that its families no longer keep; returns it read back."""
     output = output or run_folder(spark, "cell_compaction_job")

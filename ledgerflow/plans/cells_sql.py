@@ -92,6 +92,24 @@ LEFT JOIN last e ON e.row_key = k.row_key AND e.family = k.family AND e.qualifie
 LEFT JOIN latest s ON s.row_key = k.row_key AND s.family = k.family AND s.qualifier = k.qualifier
 WHERE (e.op IS NULL AND s.row_key IS NOT NULL) OR e.op = 'put'"""
 
+CELL_HISTORY_SQL = "WITH " + MUTATIONS_CTE + """,
+keys AS (
+    SELECT row_key, family, qualifier FROM latest
+    UNION SELECT row_key, family, qualifier FROM valid WHERE op = 'put'
+),
+events AS (
+    SELECT v.mut_id, v.mut_ts, k.row_key, k.family, k.qualifier, v.op, CASE WHEN v.op = 'put' THEN v.value END AS value
+    FROM keys k JOIN valid v ON v.row_key = k.row_key
+     AND (v.op = 'delete_row' OR (v.family = k.family AND v.qualifier = k.qualifier))
+    UNION ALL SELECT NULL, NULL, row_key, family, qualifier, 'stored', value FROM latest
+),
+changes AS (
+    SELECT *, lag(value) OVER (PARTITION BY row_key, family, qualifier ORDER BY mut_ts NULLS FIRST, mut_id) AS old_value
+    FROM events
+)
+SELECT mut_id, mut_ts, row_key, family, qualifier, old_value, value AS new_value
+FROM changes WHERE op = 'put' OR (op <> 'stored' AND old_value IS NOT NULL)"""
+
 CELL_TOTALS_JOB_SQL = "WITH " + LATEST_CTE + """
 SELECT '1' AS row_key, 'people' AS family, 'total_' || qualifier AS qualifier,
        CAST(sum(CAST(trim(value) AS BIGINT)) AS VARCHAR) AS value

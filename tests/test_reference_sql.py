@@ -47,6 +47,7 @@ CASES = {
     "cell_get_rows": (cells.cell_get_rows, cells_sql.CELL_GET_ROWS_SQL),
     "cell_table_extend": (cells.cell_table_extend, cells_sql.CELL_TABLE_EXTEND_SQL),
     "cell_mutation_apply_job": (cells.cell_mutation_apply_job, cells_sql.CELL_MUTATION_APPLY_JOB_SQL),
+    "cell_history_job": (cells.cell_history_job, cells_sql.CELL_HISTORY_SQL),
     "cell_compaction_job": (cells.cell_compaction_job, cells_sql.CELL_COMPACTION_SQL),
     "cell_upsert": (cells.cell_upsert, cells_sql.CELL_UPSERT_SQL),
     "cell_delete_rows": (cells.cell_delete_rows, cells_sql.CELL_DELETE_ROWS_SQL),
@@ -115,7 +116,7 @@ ODD_CASES = [
     "loan_text_ingest", "loan_line_rejects", "loan_date_normalize", "bills_due_on", "loan_balance_asof",
     "tick_csv_ingest", "tick_line_rejects", "tick_late_lines", "stock_bar_job", "stock_bar_incremental_merge",
     "cell_table_scan", "cell_row_page", "cell_mutation_apply_job", "cell_upsert", "cell_mutation_quarantine",
-    "cell_compaction_job", "price_history_job", "bill_month_search_job", "error_incidents",
+    "cell_history_job", "cell_compaction_job", "price_history_job", "bill_month_search_job", "error_incidents",
     "cell_totals_job", "error_log_stream_job", "stream_batch_preview", "corpus_vocabulary", "infer_text_split",
 ]
 
