@@ -11,6 +11,7 @@ from pyspark.sql import types as T
 
 from ledgerflow.operators import formats
 from ledgerflow.operators import stocks as ops
+from ledgerflow.operators.correlations import price_correlations
 from ledgerflow.schemas import BAR_COLUMNS, BAR_JSON_FIELDS, from_json_fields, to_json_fields
 from ledgerflow.session import epoch_millis, run_folder
 from ledgerflow.sinks.versioned import Published
@@ -150,6 +151,15 @@ def price_history_job(spark: SparkSession, tables_dir: str, output: str | None =
     return spark.read.parquet(f"{output}/history")
 
 
+def price_correlation_job(spark: SparkSession, tables_dir: str, min_days: int = 10, output: str | None = None) -> DataFrame:
+    """Writes the price history, then how closely each pair of symbols moves together; returns these pairs read back."""
+    output = output or run_folder(spark, "price_correlation_job")
+    run_price_history_job(tick_lines(spark, tables_dir), f"{output}/history", f"{output}/rejects")
+    pairs = price_correlations(spark.read.parquet(f"{output}/history"), min_days)
+    pairs.write.mode("errorifexists").parquet(f"{output}/pairs")
+    return spark.read.parquet(f"{output}/pairs")
+
+
 class BarStore:
     """Daily bars kept current as tick files arrive; a merge reads nothing but the new files.
 

@@ -67,3 +67,12 @@ days AS (
 SELECT symbol, day, open_price, high_price, low_price, close_price,
        close_price - lag(close_price) OVER (PARTITION BY symbol ORDER BY day) AS price_change, volume, turnover
 FROM days"""
+
+PRICE_CORRELATION_SQL = f"""
+WITH history AS ({PRICE_HISTORY_SQL}),
+changes AS (SELECT symbol, day, price_change FROM history WHERE price_change IS NOT NULL)
+SELECT a.symbol AS first_symbol, b.symbol AS second_symbol, count(*) AS days,
+       CASE WHEN max(a.price_change) - min(a.price_change) > 1e-9 AND max(b.price_change) - min(b.price_change) > 1e-9
+            THEN corr(a.price_change, b.price_change) END AS correlation
+FROM changes a JOIN changes b ON a.day = b.day AND a.symbol < b.symbol
+GROUP BY ALL HAVING count(*) >= 10"""

@@ -36,6 +36,7 @@ CASES = {
     "stock_bars_for_symbol": (stocks.stock_bars_for_symbol, stocks_sql.STOCK_BARS_FOR_SYMBOL_SQL),
     "stock_bar_incremental_merge": (stocks.stock_bar_incremental_merge, stocks_sql.STOCK_BAR_JOB_SQL),
     "price_history_job": (stocks.price_history_job, stocks_sql.PRICE_HISTORY_SQL),
+    "price_correlation_job": (stocks.price_correlation_job, stocks_sql.PRICE_CORRELATION_SQL),
     "tick_late_lines": (stocks.tick_late_lines, stocks_sql.TICK_LATE_LINES_SQL),
     "tick_header_lines": (stocks.tick_header_lines, stocks_sql.TICK_HEADER_LINES_SQL),
     "cell_totals_job": (cells.cell_totals_job, cells_sql.CELL_TOTALS_JOB_SQL),
@@ -116,7 +117,7 @@ ODD_CASES = [
     "loan_text_ingest", "loan_line_rejects", "loan_date_normalize", "bills_due_on", "loan_balance_asof",
     "tick_csv_ingest", "tick_line_rejects", "tick_late_lines", "stock_bar_job", "stock_bar_incremental_merge",
     "cell_table_scan", "cell_row_page", "cell_mutation_apply_job", "cell_upsert", "cell_mutation_quarantine",
-    "cell_history_job", "cell_compaction_job", "price_history_job", "bill_month_search_job", "error_incidents",
+    "cell_history_job", "cell_compaction_job", "price_history_job", "price_correlation_job", "bill_month_search_job", "error_incidents",
     "cell_totals_job", "error_log_stream_job", "stream_batch_preview", "corpus_vocabulary", "infer_text_split",
 ]
 
