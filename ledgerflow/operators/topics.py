@@ -1,57 +1,40 @@
-"""Topic models over short texts with MLlib's LDA (Blei, Ng and Jordan, 2003).
+"""Topic models over short texts: latent Dirichlet allocation (Blei, Ng and Jordan, 2003).
 
 Texts are tokenised by splitting at runs of whitespace, keeping case and Unicode; texts without
-tokens are left out of training. Terms are counted in hash buckets, so the model's size is fixed and
-every term of every text counts; the vocabulary itself is a table saved beside the model. The model
-is an online variational LDA. Per-document topic proportions are arrays of doubles summing to 1.
+tokens are left out of training. Topics are learned by Gibbs sampling over partitioned counts, and
+the model is a table with one row per term. So every term has weights of its own, and neither the
+vocabulary nor the corpus has to fit in one place. Per-document topic proportions are arrays of
+doubles summing to 1.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.ml import PipelineModel
-from pyspark.ml.clustering import LDA
-from pyspark.ml.feature import CountVectorizerModel
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerflow.functions.text import split_segments, tokens
-from ledgerflow.session import task_count
+from ledgerflow.operators.word_topics import GibbsSettings, word_topics
+from ledgerflow.session import run_folder
 
 TOKENS = "tokens"
-BUCKETS = "buckets"
-BUCKETS_PER_TERM = 4
-COUNTS = "term_counts"
-DIST = "topicDistribution"
-# Bytes of texts for each task of a training step; a step costs far more than reading its texts.
-TEXT_BYTES_PER_TASK = 16 << 20
+# Steps in which the proportions of a new text are found; they hardly move after about ten.
+INFERENCE_STEPS = 30
 
 
 @dataclass(frozen=True)
-class TopicSettings:
-    """Training settings. Each iteration draws ``subsampling_rate`` times as many texts as there are.
+class TopicModel:
+    """``terms`` has ``term, weights``: the term's share of each topic, which sum to 1 over all terms.
 
-    So few, but large, iterations need long steps: a small ``learning_offset`` lengthens the first.
-    ``buckets`` is the most buckets that terms are counted in; fewer terms get fewer.
+    ``post_prior`` is added to each topic's words when proportions are found.
     """
 
-    k: int = 10
-    max_iter: int = 25
-    seed: int = 42
-    buckets: int = 1 << 16
-    subsampling_rate: float = 1.0
-    learning_offset: float = 8.0
-    optimizer: str = "online"
-
-
-@dataclass(frozen=True)
-class TopicModel:
-    """The fitted stages and the vocabulary table: ``term, bucket, occurrences``."""
-
-    stages: PipelineModel
-    vocabulary: DataFrame
+    k: int
+    post_prior: float
+    terms: DataFrame
 
 
 def tokenized(docs: DataFrame, text_col: str = "text") -> DataFrame:
@@ -71,81 +54,59 @@ def vocabulary_counts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     return rows.groupBy("x.term").agg(F.sum("x.n").alias("occurrences"), F.sum("x.d").alias("docs"))
 
 
-def bucket_of(term: Column, buckets: int) -> Column:
-    """The bucket in which a term is counted."""
-    return F.pmod(F.xxhash64(term), F.lit(buckets)).cast("int")
+def train(docs: DataFrame, settings: GibbsSettings = GibbsSettings(), folder: str | None = None) -> tuple[TopicModel, DataFrame]:
+    """Learns topics from all documents (``doc_id``, ``text``) with at least one token.
 
+    Returns the model and ``doc_id, topic_dist`` for these documents. The sampling rounds are written under
+    ``folder``, by default a new one in the session's shared folder. Reruns give the same model.
+    """
+    words = word_topics(docs, folder or run_folder(docs.sparkSession, "topic_rounds"), settings)
+    uses = [F.count_if(F.col("topic") == i).alias(f"uses_{i}") for i in range(settings.k)]
 
-def _bucketed(corpus: DataFrame, buckets: int) -> DataFrame:
-    return corpus.withColumn(BUCKETS, F.transform(TOKENS, lambda t: bucket_of(t, buckets).cast("string")))
+    terms = words.groupBy("term").agg(*uses)
+    n_terms, *totals = terms.agg(F.count("*"), *(F.sum(f"uses_{i}") for i in range(settings.k))).first()
+    weights = [(F.col(f"uses_{i}") + settings.term_prior) / ((total or 0) + n_terms * settings.term_prior) for i, total in enumerate(totals)]
+    model = TopicModel(settings.k, settings.post_prior, terms.select("term", F.array(*weights).alias("weights")))
 
+    all_uses = F.count("*") + settings.k * settings.post_prior
+    shares = words.groupBy("doc_id").agg(F.array(*((F.count_if(F.col("topic") == i) + settings.post_prior) / all_uses for i in range(settings.k))).alias("topic_dist"))
+    return model, shares
 
-def train(docs: DataFrame, settings: TopicSettings = TopicSettings(), text_col: str = "text") -> TopicModel:
-    """Fit LDA on the term counts of all documents with at least one token.
 
-    Empty buckets blur the topics, so there are about ``BUCKETS_PER_TERM`` for each term at most.
-    The counts are spread over the cluster once, and every iteration reads them from there.
-    """
-    terms = vocabulary_counts(docs, text_col=text_col)
-    buckets = min(settings.buckets, max(1, BUCKETS_PER_TERM * terms.count()))
-    counter = CountVectorizerModel.from_vocabulary([str(i) for i in range(buckets)], inputCol=BUCKETS, outputCol=COUNTS)
-    lda = LDA(k=settings.k, maxIter=settings.max_iter, seed=settings.seed, optimizer=settings.optimizer,
-              featuresCol=COUNTS, topicDistributionCol=DIST,
-              subsamplingRate=settings.subsampling_rate, learningOffset=settings.learning_offset)
-    counts = counter.transform(_bucketed(tokenized(docs, text_col).select(TOKENS), buckets)).select(COUNTS)
-    stages = PipelineModel([counter, lda.fit(counts.repartition(task_count(docs, TEXT_BYTES_PER_TASK)))])
-    return TopicModel(stages, terms.select("term", bucket_of(F.col("term"), buckets).alias("bucket"), "occurrences"))
-
-
-def _known_only(corpus: DataFrame, vocabulary: DataFrame, keep: list[str]) -> DataFrame:
-    """Each row with only those of its tokens that the vocabulary holds, possibly none."""
-    words = corpus.select(*keep, F.monotonically_increasing_id().alias("_row"), F.explode(TOKENS).alias("term"))
-    found = words.join(vocabulary.select("term", F.lit(True).alias("known")), "term", "left")
-    return found.groupBy("_row", *keep).agg(F.array_sort(F.collect_list(F.when(F.col("known"), F.col("term")))).alias(TOKENS))
-
-
-def topic_proportions(model: TopicModel, docs: DataFrame, keep: list[str], text_col: str = "text",
-                      all_known: bool = False) -> DataFrame:
-    """``*keep, topic_dist``: proportions for every document with at least one token.
-
-    Tokens outside the model's vocabulary are ignored; a document that has no others gets equal
-    proportions. ``all_known`` says that the model was trained on these documents.
-    """
-    corpus = tokenized(docs, text_col)
-    if not all_known:
-        corpus = _known_only(corpus, model.vocabulary, keep)
-    counter, lda = model.stages.stages
-    k = lda.getK()
-    scored = model.stages.transform(_bucketed(corpus, len(counter.vocabulary)))
-    dist = vector_to_array(F.col(DIST))
-    total = F.aggregate(dist, F.lit(0.0), lambda acc, x: acc + x)
-    uniform = F.array_repeat(F.lit(1.0 / k), k)
-    return scored.select(*keep, F.when((F.size(TOKENS) > 0) & (total > 0), dist).otherwise(uniform).alias("topic_dist"))
-
-
-def top_terms(spark: SparkSession, model: TopicModel, per_topic: int = 10) -> DataFrame:
-    """``topic, rank, term, weight``: each topic's highest-weighted terms.
-
-    A term has its share, by occurrences, of its bucket's weight; a topic's weights sum to 1 over
-    the vocabulary. Equal weights rank by term bytes.
+def proportions(weights: np.ndarray, prior: float) -> np.ndarray:
+    """Topic proportions of a text whose words have these ``weights``, one line per word and one column per topic."""
+    shares = np.full(weights.shape[1], 1 / weights.shape[1])
+    for _ in range(INFERENCE_STEPS if len(weights) else 0):
+        of_words = weights * shares
+        shares = (of_words / of_words.sum(axis=1, keepdims=True)).sum(axis=0) + prior
+        shares /= shares.sum()
+    return shares
+
+
+def topic_proportions(model: TopicModel, docs: DataFrame, keep: list[str], text_col: str = "text") -> DataFrame:
+    """``*keep, topic_dist``: proportions for every document with at least one token, from a trained model.
+
+    Tokens that the model doesn't know are ignored; a document that has no others gets equal
+    proportions.
     """
-    counter, lda = model.stages.stages
-    described = lda.describeTopics(maxTermsPerTopic=len(counter.vocabulary))
-    pairs = described.select(
-        F.col("topic").cast("int").alias("topic"),
-        F.explode(F.arrays_zip("termIndices", "termWeights")).alias("p"),
-    ).select("topic", F.col("p.termIndices").alias("bucket"), F.col("p.termWeights").alias("bucket_weight"))
-    held = model.vocabulary.groupBy("bucket").agg(F.sum("occurrences").alias("held"))
-    pairs = pairs.join(held, "bucket")
-    all_weight = pairs.groupBy("topic").agg(F.sum("bucket_weight").alias("all_weight"))
-    weight = F.col("bucket_weight") / F.col("all_weight") * F.col("occurrences") / F.col("held")
-    named = pairs.join(all_weight, "topic").join(model.vocabulary, "bucket").withColumn("weight", weight)
-    rank = F.row_number().over(Window.partitionBy("topic").orderBy(F.desc("weight"), F.col("term")))
-    return (
-        named.withColumn("rank", rank)
-        .where(F.col("rank") <= per_topic)
-        .select("topic", F.col("rank").cast("int").alias("rank"), "term", "weight")
-    )
+    k, prior = model.k, model.post_prior
+
+    @F.pandas_udf("array<double>")
+    def found(weights: pd.Series) -> pd.Series:
+        return pd.Series([proportions(np.asarray(w, dtype=float).reshape(-1, k), prior) for w in weights])
+
+    numbered = tokenized(docs, text_col).select(*keep, TOKENS, F.monotonically_increasing_id().alias("_row"))
+    words = numbered.select(*keep, "_row", F.explode(TOKENS).alias("term"))
+    known = words.join(model.terms, "term", "left").groupBy("_row", *keep)
+    weights = F.flatten(F.array_sort(F.collect_list("weights")))
+    return known.agg(weights.alias("weights")).select(*keep, found("weights").alias("topic_dist"))
+
+
+def top_terms(model: TopicModel, per_topic: int = 10) -> DataFrame:
+    """``topic, rank, term, weight``: each topic's highest-weighted terms; equal weights rank by term bytes."""
+    each = model.terms.select("term", F.posexplode("weights").alias("topic", "weight"))
+    rank = F.row_number().over(Window.partitionBy("topic").orderBy(F.desc("weight"), "term"))
+    return each.withColumn("rank", rank).where(F.col("rank") <= per_topic).select("topic", "rank", "term", "weight")
 
 
 def user_profiles(proportions: DataFrame) -> DataFrame:
@@ -169,11 +130,13 @@ def split_requests(requests: DataFrame, id_col: str = "req_id", payload_col: str
 
 
 def save(model: TopicModel, path: str) -> None:
-    """Save the fitted stages and the vocabulary into a new folder ``path``."""
-    model.stages.write().save(f"{path}/stages")
-    model.vocabulary.write.parquet(f"{path}/vocabulary")
+    """Save the model into a new folder ``path``."""
+    model.terms.write.parquet(f"{path}/terms")
+    spark = model.terms.sparkSession
+    spark.createDataFrame([(model.k, model.post_prior)], "k int, post_prior double").coalesce(1).write.parquet(f"{path}/settings")
 
 
 def load(spark: SparkSession, path: str) -> TopicModel:
     """Load a model saved by :func:`save`."""
-    return TopicModel(PipelineModel.load(f"{path}/stages"), spark.read.parquet(f"{path}/vocabulary"))
+    settings = spark.read.parquet(f"{path}/settings").first()
+    return TopicModel(settings["k"], settings["post_prior"], spark.read.parquet(f"{path}/terms"))

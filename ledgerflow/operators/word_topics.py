@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from ledgerflow.functions.text import tokens
 
-BLOCK_TOKENS = 1 << 18
+BLOCK_TOKENS = 1 << 16
 
 
 @dataclass(frozen=True)
@@ -49,6 +49,7 @@ def pack(k: int, seed: int) -> Callable[[pa.Table], pa.Table]:
     post and its term are in ``posts`` and ``terms``.
     """
     def block(rows: pa.Table) -> pa.Table:
+        rows = rows.sort_by("doc_id")
         words = rows["tokens"].combine_chunks()
         found = words.flatten().dictionary_encode()
         texts = found.dictionary.to_pylist()
@@ -141,7 +142,7 @@ def word_topics(posts: DataFrame, folder: str, settings: GibbsSettings = GibbsSe
     """``doc_id, position, term, topic`` for every word of ``posts`` (``doc_id``, ``text``).
 
     Words are separated by white space; positions count from 0. Posts without words give no row. Every round's
-    blocks are written under ``folder``, which must not exist. Reruns give the same topics. A post isn't divided.
+    blocks and counts are written under ``folder``, which must not exist. Reruns give the same topics. A post isn't divided.
     """
     spark = posts.sparkSession
     words = posts.select("doc_id", tokens(F.col("text")).alias("tokens")).where(F.size("tokens") > 0)
@@ -153,7 +154,8 @@ def word_topics(posts: DataFrame, folder: str, settings: GibbsSettings = GibbsSe
     for number in range(1, settings.rounds + 1):
         uses = blocks.mapInArrow(count_terms(settings.k), "block long, term string, uses array<long>")
         sums = [F.sum(F.col("uses")[topic]) for topic in range(settings.k)]
-        terms = uses.groupBy("term").agg(F.array(*sums).alias("uses"))
+        uses.groupBy("term").agg(F.array(*sums).alias("uses")).write.parquet(f"{folder}/terms-{number}")
+        terms = spark.read.parquet(f"{folder}/terms-{number}")
         *topic_uses, n_terms = terms.agg(*sums, F.count("*")).first()
         if not n_terms:
             break

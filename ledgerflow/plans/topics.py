@@ -13,11 +13,11 @@ from ledgerflow.session import run_folder, shared_root
 from ledgerflow.sinks.versioned import Published
 from ledgerflow.plans.tables import read_table
 
-SETTINGS = ops.TopicSettings()
+SETTINGS = GibbsSettings()
 PROPORTIONS = "proportions"
 
 
-def model_home(spark: SparkSession, tables_dir: str, settings: ops.TopicSettings = SETTINGS) -> str:
+def model_home(spark: SparkSession, tables_dir: str, settings: GibbsSettings = SETTINGS) -> str:
     """Where the training job publishes the models of these posts with these settings.
 
     The folder's name comes from the settings and from a fingerprint of all posts, so a model is
@@ -34,12 +34,12 @@ def latest_model_path(spark: SparkSession, home: str) -> str | None:
     return Published(spark, home).folder()
 
 
-def saved_model(spark: SparkSession, tables_dir: str, settings: ops.TopicSettings = SETTINGS):
+def saved_model(spark: SparkSession, tables_dir: str, settings: GibbsSettings = SETTINGS):
     """The saved model of ``tables_dir``'s posts; runs the training job first if there is none."""
     return ops.load(spark, saved_model_path(spark, tables_dir, settings))
 
 
-def saved_model_path(spark: SparkSession, tables_dir: str, settings: ops.TopicSettings = SETTINGS) -> str:
+def saved_model_path(spark: SparkSession, tables_dir: str, settings: GibbsSettings = SETTINGS) -> str:
     """Folder of :func:`saved_model`."""
     home = model_home(spark, tables_dir, settings)
     if latest_model_path(spark, home) is None:
@@ -62,14 +62,14 @@ def infer_text_split(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ops.split_requests(read_table(spark, tables_dir, "infer_requests"))
 
 
-def run_topic_train(spark: SparkSession, docs: DataFrame, model_home_dir: str, settings: ops.TopicSettings = SETTINGS) -> str:
+def run_topic_train(spark: SparkSession, docs: DataFrame, model_home_dir: str, settings: GibbsSettings = SETTINGS) -> str:
     """Train on ``docs`` and publish the model as the new latest under ``model_home_dir``, together
     with the proportions of every post. Returns the model folder."""
-    model = ops.train(docs, settings)
+    model, shares = ops.train(docs, settings)
 
     def write(folder: str) -> None:
         ops.save(model, folder)
-        ops.topic_proportions(model, docs, ["doc_id"], all_known=True).write.parquet(f"{folder}/{PROPORTIONS}")
+        shares.write.parquet(f"{folder}/{PROPORTIONS}")
 
     published = Published(spark, model_home_dir)
     published.publish(write)
@@ -81,15 +81,15 @@ def saved_proportions(spark: SparkSession, model_path: str) -> DataFrame:
     return spark.read.parquet(f"{model_path}/{PROPORTIONS}").select("doc_id", "topic_dist")
 
 
-def topic_train_job(spark: SparkSession, tables_dir: str, settings: ops.TopicSettings = SETTINGS) -> DataFrame:
+def topic_train_job(spark: SparkSession, tables_dir: str, settings: GibbsSettings = SETTINGS) -> DataFrame:
     """Trains the 10-topic model, saves it in the corpus's model folder, and returns each
     training post's proportions as written."""
     return saved_proportions(spark, run_topic_train(spark, posts(spark, tables_dir), model_home(spark, tables_dir, settings), settings))
 
 
-def topic_top_terms(spark: SparkSession, tables_dir: str, settings: ops.TopicSettings = SETTINGS) -> DataFrame:
+def topic_top_terms(spark: SparkSession, tables_dir: str, settings: GibbsSettings = SETTINGS) -> DataFrame:
     """Describes every topic of the saved model by its ten highest-weighted terms."""
-    return ops.top_terms(spark, saved_model(spark, tables_dir, settings))
+    return ops.top_terms(saved_model(spark, tables_dir, settings))
 
 
 def run_topic_infer(spark: SparkSession, requests: DataFrame, model_path: str, out: str) -> None:
@@ -101,7 +101,7 @@ def run_topic_infer(spark: SparkSession, requests: DataFrame, model_path: str, o
 
 
 def topic_infer_job(spark: SparkSession, tables_dir: str, output: str | None = None,
-                    settings: ops.TopicSettings = SETTINGS) -> DataFrame:
+                    settings: GibbsSettings = SETTINGS) -> DataFrame:
     """Theta for the requests from the model the training job saved (trained first if absent)."""
     output = output or run_folder(spark, "topic_infer_job")
     model_path = saved_model_path(spark, tables_dir, settings)
@@ -110,7 +110,7 @@ def topic_infer_job(spark: SparkSession, tables_dir: str, output: str | None = N
 
 
 def user_topic_profile_job(spark: SparkSession, tables_dir: str, output: str | None = None,
-                           settings: ops.TopicSettings = SETTINGS) -> DataFrame:
+                           settings: GibbsSettings = SETTINGS) -> DataFrame:
     """One record per user: the topic proportions of the user's posts, summed, and their total."""
     output = output or run_folder(spark, "user_topic_profile_job")
     shares = saved_proportions(spark, saved_model_path(spark, tables_dir, settings))

@@ -50,7 +50,7 @@ def test_reruns_agree_and_no_posts(spark, out, posts):
 
 def test_profiles_read_the_saved_proportions(spark, out, posts):
     spark.createDataFrame([(i, i % 7, t) for i, t in posts], "doc_id long, user_id long, text string").write.parquet(f"{out}/posts.parquet")
-    settings = plans.ops.TopicSettings(k=2, max_iter=2)
+    settings = GibbsSettings(k=2, rounds=2)
     shares = {r.doc_id: r.topic_dist for r in plans.topic_train_job(spark, out, settings).collect()}
     found = plans.user_topic_profile_job(spark, out, settings=settings).collect()
     for r in found:
