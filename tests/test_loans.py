@@ -1,4 +1,5 @@
 import datetime as dt
+import pathlib
 
 import pytest
 from pyspark.sql import functions as F
@@ -290,3 +291,13 @@ def test_bad_dates_and_huge_terms(spark):
 def test_inferred_search_without_any_loan(spark, out):
     plans.run_loan_schedule_job(lines_df(spark, ["no loan"]), f"{out}/bills", f"{out}/rejects")
     assert plans.run_bill_due_search(spark, f"{out}/bills", "05-31-2011", f"{out}/found", infer_schema=True).count() == 0
+
+
+@pytest.mark.parametrize("job, folder", [
+    (plans.bill_month_search_job, "bills"),
+])
+def test_large_outputs_are_compressed(spark, out, job, folder):
+    lines_df(spark, SAMPLE).write.parquet(f"{out}/tables/loan_lines.parquet")
+    job(spark, f"{out}/tables", output=f"{out}/job")
+    files = list(pathlib.Path(f"{out}/job/{folder}").rglob("part-*"))
+    assert files and all(f.suffix == ".gz" for f in files)
