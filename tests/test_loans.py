@@ -300,6 +300,7 @@ def test_inferred_search_without_any_loan(spark, out):
     (plans.loan_packed_schedule_job, "loans"),
     (plans.borrower_report_job, "loans"),
     (plans.borrower_statement_job, "statements"),
+    (plans.loan_schedule_job, "bills"),
 ])
 def test_large_outputs_are_compressed(spark, out, job, folder):
     lines_df(spark, SAMPLE).write.parquet(f"{out}/tables/loan_lines.parquet")
