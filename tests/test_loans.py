@@ -1,9 +1,12 @@
 import datetime as dt
 import pathlib
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from ledgerflow.functions.dates import mdy_dates, mdy_texts
+from ledgerflow.functions.numbers import java_double_text, java_double_texts
 from ledgerflow.operators import loans as ops
 from ledgerflow.plans import loans as plans
 from ledgerflow.sources.loans import loan_lines_to_loans, parse_loans
@@ -307,3 +310,23 @@ def test_large_outputs_are_compressed(spark, out, job, folder):
     job(spark, f"{out}/tables", output=f"{out}/job")
     files = list(pathlib.Path(f"{out}/job/{folder}").rglob("part-*"))
     assert files and all(f.suffix == ".gz" for f in files)
+
+
+def test_packed_text_is_the_pipe_text_of_every_bill(spark):
+    loans, _ = loans_of(spark, SAMPLE + ["a 1e308 5000 1 1-31-2016", "b 3e9 1e-9 3 12-31-9999", "c -5 0 1 2-29-2016", "d 7 7 0 1-1-2000", "e 1e-5 3 2 1-1-0001"])
+    bills = ops.amortize(loans, keep=("loan_id",))
+    lines = bills.select("loan_id", "period", ops.pipe_text(F.struct(*ops.BILL_COLUMNS)).alias("line")).orderBy("period").collect()
+    packed = ops.with_schedule(loans).select("loan_id", ops.packed_text(F.col("bills")).alias("t"))
+    for r in packed.collect():
+        assert r["t"] == "".join(f"{x['line']}!" for x in lines if x["loan_id"] == r["loan_id"])
+    unpacked = ops.unpack_bills(packed, "t")
+    assert unpacked.exceptAll(bills).count() == 0 == bills.exceptAll(unpacked).count()
+
+
+def test_number_and_date_texts_of_whole_columns(spark):
+    numbers = [0.0, -0.0, 1.0, 1e7, 9999999.0, -1.5e-4, 1e-3, 1e22, float("inf"), None]
+    rows = spark.createDataFrame([(x,) for x in numbers], "x double").select(java_double_text(F.col("x")).alias("t")).collect()
+    assert java_double_texts(pa.array(numbers, pa.float64())).to_pylist() == [r["t"] for r in rows]
+    days = pa.array([D(2016, 2, 29), D(1, 1, 1), D(2016, 2, 29)])
+    assert mdy_texts(days).to_pylist() == ["02-29-2016", "01-01-0001", "02-29-2016"]
+    assert mdy_dates(mdy_texts(days)) == days
