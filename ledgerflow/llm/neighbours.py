@@ -97,6 +97,15 @@ def neighbour_cosine(vectors: np.ndarray, k: int) -> float:
     return float(np.clip(np.quantile(np.partition(cosines, -k, axis=1)[:, -k], 0.1), 0, 1))
 
 
+def together(vectors: DataFrame, queries: DataFrame) -> DataFrame:
+    """Every block of a bucket's vectors with every block of queries that visit the bucket.
+
+    A block is one row of up to megabytes, which Spark's size estimates don't see. The join is
+    therefore always done by shuffling, so that the blocks never gather on the driver.
+    """
+    return vectors.hint("merge").join(queries, ["place", "bucket"])
+
+
 def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 5, vector: str = "embedding", recall: float = RECALL) -> DataFrame:
     """The ``k`` vectors of largest cosine for every query: ``query_id``, ``rank``, ``vec_id``, ``score``.
 
@@ -145,7 +154,7 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 5, vecto
     def blocks(rows: DataFrame, ids: str, values: str) -> DataFrame:
         """Rows of a bucket gathered in blocks of about BLOCK, dealt by a hash of the id."""
         sizes = rows.groupBy("place", "bucket").agg(F.ceil(F.count("*") / BLOCK).alias("n"))
-        dealt = rows.join(sizes, ["place", "bucket"]).groupBy("place", "bucket", F.pmod(F.xxhash64("id"), "n").alias("block"))
+        dealt = rows.join(F.broadcast(sizes), ["place", "bucket"]).groupBy("place", "bucket", F.pmod(F.xxhash64("id"), "n").alias("block"))
         return dealt.agg(F.collect_list(F.struct("id", "v")).alias("all")).select("place", "bucket", F.col("all.id").alias(ids), F.col("all.v").alias(values))
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -161,7 +170,7 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 5, vecto
 
     def search(these: DataFrame, every_bucket: bool) -> DataFrame:
         wanted = blocks(these.mapInArrow(place(every_bucket), placed), "query_ids", "queries")
-        met = indexed.join(wanted, ["place", "bucket"]).mapInArrow(compare, "query_id long, vec_id long, score double")
+        met = together(indexed, wanted).mapInArrow(compare, "query_id long, vec_id long, score double")
         order = Window.partitionBy("query_id").orderBy(F.col("score").desc(), "vec_id")
         return met.distinct().withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
 

@@ -5,7 +5,7 @@ import os
 import numpy as np
 import pytest
 
-from ledgerflow.llm.neighbours import embedding_neighbours, nearest_neighbours
+from ledgerflow.llm.neighbours import embedding_neighbours, nearest_neighbours, together
 
 
 def test_recall_and_exact_scores(spark, data_root):
@@ -35,3 +35,12 @@ def test_ties_odd_vectors_and_small_tables(spark):
     copies = spark.createDataFrame([(i, [0.3, 0.7, 0.1]) for i in range(300)], "vec_id long, embedding array<float>")
     assert [r.vec_id for r in nearest_neighbours(copies, copies.where("vec_id = 2")).orderBy("rank").collect()] == [0, 1, 3, 4, 5]
     assert nearest_neighbours(df.limit(0), df).collect() == [] == nearest_neighbours(df, df.limit(0)).collect()
+
+
+def test_blocks_of_vectors_are_not_broadcast(spark, capsys):
+    blocks = spark.createDataFrame([(0, 1, [bytes(8)])], "place int, bucket long, vectors array<binary>")
+    met = together(blocks, blocks.withColumnRenamed("vectors", "queries"))
+    assert met.count() == 1
+    met.explain()
+    plan = capsys.readouterr().out
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
