@@ -93,21 +93,38 @@ def counts(owner: np.ndarray, topic: np.ndarray, n_owners: int, k: int) -> np.nd
 
 def sample(post: np.ndarray, term: np.ndarray, topic: np.ndarray, term_uses: np.ndarray, topic_uses: np.ndarray, n_terms: int,
            settings: GibbsSettings, random: np.random.Generator) -> np.ndarray:
-    """New topics for all words of a block, each drawn given the others' topics."""
-    k, topic = settings.k, topic.copy()
-    post_uses = counts(post, topic, int(post.max(initial=-1)) + 1, k)
+    """New topics for all words of a block, each drawn given the others' topics.
+
+    Counts have a line per topic, and each turn goes through them topic by topic, which is much faster than word by word.
+    """
+    k, topic, post, term = settings.k, topic.astype(np.intp), post.astype(np.intp), term.astype(np.intp)
+    post_uses = np.ascontiguousarray(counts(post, topic, int(post.max(initial=-1)) + 1, k).T, float)
+    term_uses, topic_uses = np.ascontiguousarray(term_uses.T, float), topic_uses.astype(float)
+    room = np.empty((k, -(-len(topic) // settings.turns)))
     for _ in range(settings.sweeps):
         for turn in np.array_split(random.permutation(len(topic)), settings.turns):
             p, t, old = post[turn], term[turn], topic[turn]
-            own = old[:, None] == np.arange(k)
-            weight = (post_uses[p] - own + settings.post_prior) * (term_uses[t] - own + settings.term_prior)
-            weight = np.cumsum(weight / (topic_uses - own + n_terms * settings.term_prior), axis=1)
-            new = np.minimum((weight <= random.random(len(turn))[:, None] * weight[:, -1:]).sum(axis=1), k - 1).astype(topic.dtype)
-            post_uses = post_uses + counts(p, new, len(post_uses), k) - counts(p, old, len(post_uses), k)
-            term_uses = term_uses + counts(t, new, len(term_uses), k) - counts(t, old, len(term_uses), k)
-            topic_uses = topic_uses + np.bincount(new, minlength=k) - np.bincount(old, minlength=k)
+            in_post, in_term, in_topic = post_uses + settings.post_prior, term_uses + settings.term_prior, topic_uses + n_terms * settings.term_prior
+            weight = room[:, :len(turn)]
+            for i in range(k):
+                np.multiply(in_post[i][p], in_term[i][t], out=weight[i])
+                weight[i] /= in_topic[i]
+            # A word doesn't count for its own topic.
+            at_post, at_term = old * post_uses.shape[1] + p, old * term_uses.shape[1] + t
+            own = (post_uses.ravel()[at_post] - 1 + settings.post_prior) * (term_uses.ravel()[at_term] - 1 + settings.term_prior)
+            weight[old, np.arange(len(turn))] = own / (topic_uses[old] - 1 + n_terms * settings.term_prior)
+            for i in range(1, k):
+                weight[i] += weight[i - 1]
+            drawn, new = random.random(len(turn)) * weight[-1], np.zeros(len(turn), np.intp)
+            for i in range(k - 1):
+                new += weight[i] <= drawn
+            np.subtract.at(post_uses.ravel(), at_post, 1.0)
+            np.add.at(post_uses.ravel(), new * post_uses.shape[1] + p, 1.0)
+            np.subtract.at(term_uses.ravel(), at_term, 1.0)
+            np.add.at(term_uses.ravel(), new * term_uses.shape[1] + t, 1.0)
+            topic_uses += np.bincount(new, minlength=k) - np.bincount(old, minlength=k)
             topic[turn] = new
-    return topic
+    return topic.astype(np.int32)
 
 
 def sampler(settings: GibbsSettings, topic_uses: list[int], n_terms: int, number: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
