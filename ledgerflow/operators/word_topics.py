@@ -18,8 +18,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerflow.functions.text import tokens
+from ledgerflow.session import default_parallelism
 
 BLOCK_TOKENS = 1 << 16
+# Blocks that a task samples, unless there are too few to keep all cores busy.
+BLOCKS_PER_TASK = 8
 
 
 @dataclass(frozen=True)
@@ -164,6 +167,8 @@ def word_topics(posts: DataFrame, folder: str, settings: GibbsSettings = GibbsSe
     spark = posts.sparkSession
     words = posts.select("doc_id", tokens(F.col("text")).alias("tokens")).where(F.size("tokens") > 0)
     n_blocks = (words.agg(F.sum(F.size("tokens"))).first()[0] or 0) // block_tokens + 1
+    # Blocks are small but take long to sample, so their size says too little about the tasks they need.
+    n_tasks = min(n_blocks, max(4 * default_parallelism(spark), n_blocks // BLOCKS_PER_TASK))
     in_blocks = words.withColumn("block", F.pmod(F.xxhash64("doc_id"), F.lit(n_blocks)))
     packed = in_blocks.groupBy("block").applyInArrow(pack(settings.k, settings.seed), BLOCKS)
     packed.write.parquet(f"{folder}/round-0")
@@ -177,7 +182,7 @@ def word_topics(posts: DataFrame, folder: str, settings: GibbsSettings = GibbsSe
         if not n_terms:
             break
         known = uses.select("block", "term").join(terms, "term").groupBy("block").agg(F.sort_array(F.collect_list(F.struct("term", "uses"))).alias("uses"))
-        current = blocks.join(known.select("block", "uses.uses"), "block")
+        current = blocks.join(known.select("block", "uses.uses"), "block").repartition(n_tasks, "block")
         current.mapInArrow(sampler(settings, topic_uses, n_terms, number), BLOCKS).write.parquet(f"{folder}/round-{number}")
         blocks = spark.read.parquet(f"{folder}/round-{number}")
     return blocks.mapInArrow(unpack, "doc_id long, position int, term string, topic int")

@@ -48,6 +48,12 @@ def test_reruns_agree_and_no_posts(spark, out, posts):
     assert word_topics(df.limit(0), f"{out}/none", settings).collect() == []
 
 
+def test_sampling_is_spread_over_tasks(spark, out, posts):
+    df = spark.createDataFrame(posts, "doc_id long, text string")
+    word_topics(df, f"{out}/rounds", GibbsSettings(k=2, rounds=1, sweeps=1), 900)
+    assert len(spark.read.parquet(f"{out}/rounds/round-1").inputFiles()) > 2
+
+
 def test_profiles_read_the_saved_proportions(spark, out, posts):
     spark.createDataFrame([(i, i % 7, t) for i, t in posts], "doc_id long, user_id long, text string").write.parquet(f"{out}/posts.parquet")
     settings = GibbsSettings(k=2, rounds=2)
