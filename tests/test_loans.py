@@ -302,6 +302,7 @@ def test_inferred_search_without_any_loan(spark, out):
     (plans.bill_due_search_job, "bills"),
     (plans.loan_packed_schedule_job, "loans"),
     (plans.borrower_report_job, "loans"),
+    (plans.borrower_report_job, "report"),
     (plans.borrower_statement_job, "statements"),
     (plans.loan_schedule_job, "bills"),
 ])
