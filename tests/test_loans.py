@@ -331,3 +331,21 @@ def test_number_and_date_texts_of_whole_columns(spark):
     days = pa.array([D(2016, 2, 29), D(1, 1, 1), D(2016, 2, 29)])
     assert mdy_texts(days).to_pylist() == ["02-29-2016", "01-01-0001", "02-29-2016"]
     assert mdy_dates(mdy_texts(days)) == days
+
+
+def test_bills_dealt_by_year_are_those_of_the_schedule(spark):
+    # Made-up loans: year ends, short months, repeated lines and terms without bills.
+    loans, _ = loans_of(spark, SAMPLE + ["a 1200 12 1 12-31-2015", "a 1200 12 1 12-31-2015", "b 1200 12 1 1-31-2016", "c 5 1 0 1-1-2016", "d 5 1 -3 1-1-2016", "e 7 1 2 11-30-1"])
+    expected = ops.amortize(loans)
+    for partitions in (None, 0, 3):
+        bills = ops.amortize_by_year(loans, partitions=partitions)
+        assert bills.exceptAll(expected).count() == 0 == expected.exceptAll(bills).count()
+    assert ops.amortize_by_year(loans.where("false")).count() == 0
+
+
+def test_archive_tasks_share_the_years(spark, out):
+    # If every task held bills of all 25 years, there would be about 200 files.
+    lines = lines_df(spark, [f"b{i} {1000 + i} 5 25 12-15-1999" for i in range(60)])
+    plans.run_loan_schedule_job(lines, f"{out}/bills", f"{out}/rejects", partitions=8)
+    assert len(list(pathlib.Path(f"{out}/bills").rglob("part-*"))) <= 25 + 7
+    assert plans.read_written_bills(spark, f"{out}/bills").count() == 60 * 300
